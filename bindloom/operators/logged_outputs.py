@@ -1,0 +1,240 @@
+"""Masked AUROC, class weights and focal losses over logged model outputs.
+
+The weighted losses need class frequencies per mini-batch. Their terms are summed per class first
+and weighted afterwards, so no frequency is ever joined back to the rows of a batch.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import add, and_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from bindloom.functions.labels import is_binary, is_scored
+from bindloom.functions.losses import (
+    EPSILON,
+    FOCAL_GAMMA,
+    balanced_weight,
+    clipped_prob,
+    focal_loss,
+    inverse_root_weight,
+    true_class_prob,
+)
+from bindloom.functions.scalars import ratio
+from bindloom.functions.tokens import MASK_ID, PAD_ID
+from bindloom.operators.grouping import for_every_class, with_macro_mean
+from bindloom.operators.ranking import Ranking
+
+# The label_no of results over all labels together.
+POOLED = -1
+
+
+def label_cells(outputs: DataFrame, labels: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row (position, label, prob) per entry of ``labels`` and ``probs`` that is usable."""
+    pairs = F.arrays_zip(F.col(labels).alias("label"), F.col("probs").alias("prob"))
+    cells = outputs.select(*keep, F.posexplode(pairs).alias("position", "cell"))
+    return cells.select(*keep, "position", "cell.*").where(is_scored("label", "prob"))
+
+
+def _labels_and_probs(n_labels: int) -> list[tuple[Column, Column]]:
+    return [(F.get("binds", place), F.get("probs", place)) for place in range(n_labels)]
+
+
+def fully_labelled(outputs: DataFrame, n_labels: int) -> DataFrame:
+    """The rows in which every label and every prob is usable."""
+    return outputs.where(reduce(and_, (is_scored(*cell) for cell in _labels_and_probs(n_labels))))
+
+
+def label_auroc(outputs: DataFrame, n_labels: int, pooled: bool = False) -> DataFrame:
+    """AUROC per ``label_no`` over the usable cells; ``pooled`` adds one over all of them."""
+    cells = label_cells(outputs, "binds")
+    label_nos = F.array("position", F.lit(n_labels)) if pooled else F.array("position")
+    grouped = cells.withColumn("label_no", F.explode(label_nos))
+    per_label = Ranking.of(grouped, ["label_no"], "label", ranges_from=cells).auroc()
+    complete = for_every_class(
+        per_label, "label_no", n_labels + pooled, ["sample_size", "n_positive"]
+    )
+    return complete.replace(n_labels, POOLED, "label_no")
+
+
+def label_weights(outputs: DataFrame, n_labels: int) -> DataFrame:
+    """Frequency and balanced weight of the classes 0 and 1 in each batch, per label and pooled."""
+    counts = outputs.groupBy("batch_id").agg(
+        *[
+            F.count_if(F.get("binds", place) == value).alias(f"n_{place}_{value}")
+            for place in range(n_labels)
+            for value in (0, 1)
+        ]
+    )
+    frequencies = {p: [F.col(f"n_{p}_{value}") for value in (0, 1)] for p in range(n_labels)}
+    frequencies[POOLED] = [reduce(add, column) for column in zip(*frequencies.values())]
+    rows = [
+        F.struct(
+            F.lit(label_no).alias("label_no"),
+            F.lit(value).alias("class_no"),
+            pair[value].alias("freq"),
+            pair[1 - value].alias("other"),
+        )
+        for label_no, pair in frequencies.items()
+        for value in (0, 1)
+    ]
+    return (
+        counts.select("batch_id", F.inline(F.array(*rows)))
+        .withColumn("weight", balanced_weight(F.col("freq"), F.col("other")))
+        .drop("other")
+    )
+
+
+def _label_terms(n_labels: int, epsilon: float, gamma: float) -> list[Column]:
+    """The unweighted focal term of each cell of a row; null where the cell is not usable."""
+    return [
+        F.when(
+            is_scored(label, prob),
+            focal_loss(true_class_prob(label, clipped_prob(prob, epsilon)), 1.0, gamma),
+        )
+        for label, prob in _labels_and_probs(n_labels)
+    ]
+
+
+def micro_focal_loss(
+    outputs: DataFrame, epsilon: float = EPSILON, gamma: float = FOCAL_GAMMA
+) -> DataFrame:
+    """Per batch, the mean of all cells' terms, weighted by the pooled frequency of their class."""
+    label, prob = F.col("binds"), F.col("probs")
+    usable = is_scored(label, prob)
+    term = focal_loss(true_class_prob(label, clipped_prob(prob, epsilon)), 1.0, gamma)
+    weighted_terms, weights = [], []
+    for value in (0, 1):
+        weight = inverse_root_weight(F.count_if(label == value))
+        weighted_terms.append(weight * F.sum(F.when(usable & (label == value), term).otherwise(0)))
+        weights.append(weight * F.count_if(usable & (label == value)))
+    return (
+        outputs.select("batch_id", F.inline_outer(F.arrays_zip("binds", "probs")))
+        .groupBy("batch_id")
+        .agg(
+            F.count_if(usable).alias("n_cells"),
+            ratio(add(*weighted_terms), add(*weights)).alias("loss"),
+        )
+    )
+
+
+def macro_focal_loss(
+    outputs: DataFrame, n_labels: int, epsilon: float = EPSILON, gamma: float = FOCAL_GAMMA
+) -> DataFrame:
+    """Per batch, the mean over samples of their terms' mean, weighted per label and class.
+
+    Samples with the same labels and the same usable cells share their weights, so a batch is
+    reduced to its few patterns before any weight is known.
+    """
+    cells = _labels_and_probs(n_labels)
+    patterns = outputs.groupBy(
+        "batch_id",
+        *[F.when(is_binary(label), label).alias(f"label{i}") for i, (label, _) in enumerate(cells)],
+        *[is_scored(*cell).alias(f"usable{i}") for i, cell in enumerate(cells)],
+    ).agg(
+        F.count("*").alias("n"),
+        *[F.sum(t).alias(f"terms{i}") for i, t in enumerate(_label_terms(n_labels, epsilon, gamma))],
+    )
+
+    batch, weights = Window.partitionBy("batch_id"), {}
+    for i in range(n_labels):
+        label = F.col(f"label{i}")
+        zeros, ones = (F.sum(F.when(label == v, F.col("n")).otherwise(0)).over(batch) for v in (0, 1))
+        weight = F.when(label == 1, balanced_weight(ones, zeros))
+        weights[f"weight{i}"] = F.when(
+            F.col(f"usable{i}"), weight.otherwise(balanced_weight(zeros, ones))
+        ).otherwise(0.0)
+
+    total_weight = reduce(add, map(F.col, weights))
+    weighted_terms = reduce(
+        add, (F.coalesce(F.col(f"weight{i}") * F.col(f"terms{i}"), F.lit(0)) for i in range(n_labels))
+    )
+    n_samples = F.sum(F.when(total_weight > 0, F.col("n")).otherwise(0))
+    return (
+        patterns.withColumns(weights)
+        .groupBy("batch_id")
+        .agg(
+            n_samples.alias("n_samples"),
+            ratio(F.sum(ratio(weighted_terms, total_weight)), n_samples).alias("loss"),
+        )
+    )
+
+
+def _is_hidden(target: Column, probs: Column, vocabulary_size: int) -> Column:
+    # array_contains is null, not false, for a list that has a null and no NaN.
+    is_complete = (F.size(probs) == vocabulary_size) & ~F.array_contains(
+        probs, F.lit(float("nan")).cast("float")
+    )
+    return target.between(0, vocabulary_size - 1) & is_complete
+
+
+def hidden_positions(
+    outputs: DataFrame, vocabulary_size: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row (pos, target_id, probs) per hidden token that has a complete prediction."""
+    pairs = F.arrays_zip(F.col("targets").alias("target_id"), "probs")
+    positions = outputs.select(*keep, F.posexplode(pairs).alias("pos", "hidden"))
+    return positions.select(*keep, "pos", "hidden.*").where(
+        _is_hidden(F.col("target_id"), F.col("probs"), vocabulary_size)
+    )
+
+
+def token_auroc(outputs: DataFrame, vocabulary_size: int) -> DataFrame:
+    """One-against-rest AUROC of every ``token_id`` over the hidden positions, and their mean."""
+    cells = (
+        hidden_positions(outputs, vocabulary_size)
+        .select("target_id", F.posexplode("probs").alias("token_id", "prob"))
+        .withColumn("label", (F.col("target_id") == F.col("token_id")).cast("int"))
+    )
+    per_token = Ranking.of(cells, ["token_id"], "label").auroc().drop("sample_size")
+    complete = for_every_class(per_token, "token_id", vocabulary_size, ["n_positive"])
+    return with_macro_mean(complete, "auroc")
+
+
+def _token_weight() -> Column:
+    is_special = F.col("token_id").isin(PAD_ID, MASK_ID)
+    return F.when(is_special, 0.0).otherwise(inverse_root_weight("freq"))
+
+
+def token_weights(outputs: DataFrame, vocabulary_size: int) -> DataFrame:
+    """Frequency and inverse-root weight of every token id in each batch."""
+    known = F.col("token_id").between(0, vocabulary_size - 1)
+    entries = F.collect_list(F.when(known, F.struct("token_id", "count")))
+    return (
+        outputs.select("batch_id", F.explode_outer("token_ids").alias("token_id"))
+        .groupBy("batch_id", "token_id")
+        .count()
+        .groupBy("batch_id")
+        .agg(F.map_from_entries(entries).alias("counts"))
+        .withColumn("token_id", F.explode(F.sequence(F.lit(0), F.lit(vocabulary_size - 1))))
+        .withColumn("freq", F.coalesce(F.col("counts")[F.col("token_id")], F.lit(0)))
+        .select("batch_id", "token_id", "freq", _token_weight().alias("weight"))
+    )
+
+
+def token_focal_loss(
+    outputs: DataFrame, vocabulary_size: int, epsilon: float = EPSILON, gamma: float = FOCAL_GAMMA
+) -> DataFrame:
+    """Per batch, the mean of the hidden tokens' terms, weighted as in ``token_weights``."""
+    target, probs = F.col("targets"), F.col("probs")
+    term = focal_loss(clipped_prob(F.get(probs, target), epsilon), 1.0, gamma)
+    use = F.struct(F.col("token_ids").alias("token_id"), F.lit(None).cast("double").alias("term"))
+    guess = F.struct(target.alias("token_id"), term.alias("term"))
+    facts = F.when(_is_hidden(target, probs, vocabulary_size), F.array(use, guess))
+    weight = _token_weight()
+    return (
+        outputs.select("batch_id", F.inline_outer(F.arrays_zip("token_ids", "targets", "probs")))
+        .select("batch_id", F.inline(facts.otherwise(F.array(use))))
+        .groupBy("batch_id", "token_id")
+        .agg(
+            F.count_if(F.col("term").isNull()).alias("freq"),
+            F.count("term").alias("n_hidden"),
+            F.sum("term").alias("terms"),
+        )
+        .groupBy("batch_id")
+        .agg(
+            F.sum("n_hidden").alias("n_hidden"),
+            ratio(F.sum(weight * F.col("terms")), F.sum(weight * F.col("n_hidden"))).alias("loss"),
+        )
+    )
