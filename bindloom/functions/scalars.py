@@ -1,6 +1,7 @@
 """General-purpose expressions."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,19 @@ def ratio(part: ColumnOrName, whole: ColumnOrName, undefined: float | None = Non
     return F.when(whole != 0, as_column(part).cast("double") / whole).otherwise(undefined)
 
 
+def count_reached(value: ColumnOrName, bounds: Sequence[int]) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, by binary search."""
+    value = as_column(value)
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value < bounds[middle], search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(bounds))
+
+
 def one_hot(class_id: ColumnOrName, n_classes: int) -> Column:
     """``n_classes`` tinyints that are 0 but for a 1 at ``class_id``. An id out of range fails."""
     class_id = as_column(class_id).cast("int")

@@ -2,8 +2,8 @@
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.losses import EPSILON, clipped_prob, log_loss, true_class_prob
 from bindloom.functions.scalars import constant, logistic
+from bindloom.operators.parallel import cached, concurrently
 from bindloom.schemas import FINGERPRINT_BITS
 
+# A fit takes dozens of passes, and on fewer examples than this a task costs more than its work.
+_EXAMPLES_PER_TASK = 50_000
 
-def with_bit_vectors(rows: DataFrame) -> DataFrame:
+
+def _with_bit_vectors(rows: DataFrame) -> DataFrame:
     """Add ``features``: the ``fp_bits`` as the sparse vector that MLlib models take."""
     positions = [str(bit) for bit in range(FINGERPRINT_BITS)]
     vectorizer = CountVectorizerModel.from_vocabulary(positions, "bit_names", "features")
@@ -35,17 +39,18 @@ class Candidate:
 def fit_candidates(examples: DataFrame, penalties: Sequence[float]) -> list[Candidate]:
     """Fit one model per penalty, side by side, and measure them all in one pass.
 
-    Each example has ``features``, ``binds``, the flag ``is_val`` and the ``count`` of its rows.
+    Each example has ``fp_bits``, ``binds``, the flag ``is_val`` and the ``count`` of its rows.
     """
-    training = examples.where(~F.col("is_val"))
 
-    def fit(penalty: float) -> LogisticRegressionModel:
+    def fit(training: DataFrame, penalty: float) -> LogisticRegressionModel:
         return LogisticRegression(
             labelCol="binds", weightCol="count", regParam=penalty, standardization=False, tol=1e-4
         ).fit(training)
 
-    with ThreadPoolExecutor(len(penalties)) as pool:
-        models = list(pool.map(fit, penalties))
+    with cached(_with_bit_vectors(examples.where(~F.col("is_val")))) as vectors:
+        training = vectors.coalesce(1 + vectors.count() // _EXAMPLES_PER_TASK)
+        fits = [partial(fit, training, penalty) for penalty in penalties]
+        models = concurrently(examples.sparkSession, *fits)
 
     def mean(loss: str, is_val: bool) -> Column:
         weight = F.when(F.col("is_val") == is_val, F.col("count"))

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindloom.operators.parallel import cached, map_batches, shuffle_width
+from bindloom.operators.parallel import cached, shuffle_width
+from bindloom.operators.tasks import map_batches
 from bindloom.operators.random_order import DRAW, with_draw
 from bindloom.sources.tensors import Tensors
 
@@ -68,19 +69,19 @@ class Shards:
 @contextmanager
 def sharded(
     molecules: DataFrame,
-    featurize: Callable[[DataFrame], DataFrame],
+    featurize: Callable[[DataFrame], DataFrame] | None = None,
     seed: int = 0,
     n_examples: int | None = None,
 ) -> Iterator[Shards]:
-    """Deal rows with a unique ``molecule_smiles`` at random, and keep their features for the block.
+    """Deal rows with a unique ``molecule_smiles`` at random, and keep them for the block.
 
-    Give the rough ``n_examples`` if shards are to take steps of their own, so that small inputs
-    get few shards.
+    ``featurize`` adds columns that take the place of the string. Give the rough ``n_examples`` if
+    shards are to take steps of their own, so that small inputs get few shards.
     """
     count = shuffle_width(molecules.sparkSession)
     if n_examples is not None:
         count = min(count, max(1, n_examples // _MIN_SHARD_EXAMPLES))
     drawn = with_draw(molecules, seed, key=["molecule_smiles"])
     dealt = drawn.repartition(count, DRAW).sortWithinPartitions(DRAW)
-    with cached(featurize(dealt).drop("molecule_smiles")) as examples:
+    with cached(featurize(dealt).drop("molecule_smiles") if featurize else dealt) as examples:
         yield Shards(examples, count)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.tokens import MASK_ID
 from bindloom.models.arrays import to_lists, to_matrix
-from bindloom.operators.parallel import batch_function
+from bindloom.operators.tasks import batch_function
 from bindloom.sources.tensors import read_checkpoint, write_checkpoint
 
 # How many observations the estimate from a shorter context is worth.

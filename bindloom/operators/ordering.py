@@ -1,76 +1,84 @@
-"""Running totals and row numbers over groups that are too large for one task.
+"""Window functions over groups that are too large for one task.
 
 A plain window gives each group to one task. Here the caller also supplies a ``bucket`` that never
 falls along the order, which cuts every group into slices. The window runs inside each slice, and
-what came before the slice is added from a table with one row per slice.
+what it needs from the other slices comes from a table with one row per slice.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _SLICE = "_slice"
 
 
 @dataclass(frozen=True)
-class SlicedOrder:
-    """Ascending ``key`` within ``groups``. Rows with equal keys must share their bucket."""
+class Ordered:
+    """Rows in order within their groups. However many steps are chained, they are shuffled once."""
 
-    groups: Sequence[str]
-    bucket: Column
-    key: Sequence[Column]
+    _sliced: DataFrame
+    _key: Sequence[Column]
 
-    def _sliced(self, df: DataFrame) -> DataFrame:
+    @classmethod
+    def of(cls, df: DataFrame, groups: Sequence[str], bucket: Column, *key: Column) -> "Ordered":
+        """Ascending ``key`` within ``groups``. Rows with equal keys must share their bucket."""
         # Structs compare null fields as equal, so the joins below keep groups with null names
         # and can reuse the partitioning of the window.
-        group = F.struct(*self.groups).alias("group")
-        return df.withColumn(_SLICE, F.struct(group, self.bucket.alias("bucket")))
+        slices = F.struct(F.struct(*groups).alias("group"), bucket.alias("bucket"))
+        return cls(df.withColumn(_SLICE, slices), key)
 
-    def running_totals(self, df: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    @property
+    def rows(self) -> DataFrame:
+        return self._sliced.drop(_SLICE)
+
+    def _windows(self) -> tuple[WindowSpec, WindowSpec]:
+        """The rows of a slice, and the slices of a group."""
+        in_slice = Window.partitionBy(_SLICE).orderBy(*self._key)
+        return in_slice, Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.bucket")
+
+    def running_totals(self, **amounts: Column) -> "Ordered":
         """Add each amount's sum up to the row as ``<name>``, and its group's ``<name>_total``."""
-        sliced = self._sliced(df)
-        group = Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.bucket")
-        whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        in_slice, in_group = self._windows()
+        whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         offsets = (
-            sliced.groupBy(_SLICE)
+            self._sliced.groupBy(_SLICE)
             .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
             .select(
                 _SLICE,
-                *[(F.sum(n).over(group) - F.col(n)).alias(f"_{n}_before") for n in amounts],
+                *[(F.sum(n).over(in_group) - F.col(n)).alias(f"_{n}_before") for n in amounts],
                 *[F.sum(n).over(whole_group).alias(f"{n}_total") for n in amounts],
             )
         )
-        so_far = (
-            Window.partitionBy(_SLICE)
-            .orderBy(*self.key)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return (
-            sliced.withColumns({n: F.sum(amount).over(so_far) for n, amount in amounts.items()})
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totalled = (
+            self._sliced.withColumns({n: F.sum(value).over(so_far) for n, value in amounts.items()})
             .join(offsets.hint("merge"), _SLICE)
             .withColumns({n: F.col(n) + F.col(f"_{n}_before") for n in amounts})
-            .drop(_SLICE, *[f"_{n}_before" for n in amounts])
+            .drop(*[f"_{n}_before" for n in amounts])
         )
+        return replace(self, _sliced=totalled)
 
-    def row_numbers(self, df: DataFrame, name: str) -> DataFrame:
-        """Add ``<name>``, counting each group's rows from 1, and its size as ``<name>_total``."""
-        return self.running_totals(df, {name: F.lit(1)})
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with ``<name>``, counting each group's from 1, and its size ``<name>_total``."""
+        return self.running_totals(**{name: F.lit(1)}).rows
 
-    def following(self, df: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``<name>``, the non-null ``value`` of the group's next row; null in its last."""
-        sliced = self._sliced(df)
-        group = Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.bucket")
-        openings = (
-            sliced.groupBy(_SLICE)
-            .agg(F.min_by(value, F.struct(*self.key)).alias("_opening"))
-            .withColumn("_opening", F.lead("_opening").over(group))
-        )
-        within = Window.partitionBy(_SLICE).orderBy(*self.key)
-        return (
-            sliced.withColumn(name, F.lead(value).over(within))
-            .join(openings.hint("merge"), _SLICE)
-            .withColumn(name, F.coalesce(name, "_opening"))
-            .drop(_SLICE, "_opening")
+    def looking_ahead(self, name: str, value: Column) -> "Ordered":
+        """Add ``<name>``, the non-null ``value`` of the group's next row, and ``is_first``."""
+        in_slice, in_group = self._windows()
+        borders = (
+            self._sliced.groupBy(_SLICE)
+            .agg(F.min_by(value, F.struct(*self._key)).alias("opening"))
+            .select(
+                _SLICE,
+                F.lead("opening").over(in_group).alias("_next_opening"),
+                (F.row_number().over(in_group) == 1).alias("_opens_group"),
+            )
         )
+        neighbours = {
+            name: F.coalesce(F.lead(value).over(in_slice), "_next_opening"),
+            "is_first": F.col("_opens_group") & (F.row_number().over(in_slice) == 1),
+        }
+        joined = self._sliced.join(borders.hint("merge"), _SLICE).withColumns(neighbours)
+        return replace(self, _sliced=joined.drop("_next_opening", "_opens_group"))

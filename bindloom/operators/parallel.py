@@ -1,28 +1,14 @@
-"""Spreading work over the cluster, and running this package's Python code in tasks."""
+"""Spreading work over the cluster."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import islice
-from pathlib import Path
-from weakref import WeakSet
 
-import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-import bindloom
 from bindloom.functions.scalars import ColumnOrName
-from bindloom.sources.scratch import scratch_path
-from bindloom.sources.storage import Location
-
-_ROWS_PER_BATCH = 10_000
-
-_supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -55,82 +41,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in tasks, whether or not the executors have it installed."""
-    context, package = spark.sparkContext, Path(bindloom.__file__).parent
-    if context in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Location(spark, f"{scratch_path(spark, 'bindloom')}.zip")
-    target.create([content.getvalue()])
-    context.addPyFile(target.qualified())
-    _supplied_contexts.add(context)
-
-
-def batch_function(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], return_type: str | DataType
-) -> Callable[[ColumnOrName], Column]:
-    """A column function that runs ``function`` on whole Arrow batches."""
-    ship_package(spark)
-    # Marked so that the optimiser never copies the call into a filter or a second projection.
-    return F.arrow_udf(lambda values: function(values), return_type).asNondeterministic()
-
-
-def map_batches(
-    df: DataFrame,
-    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str | DataType,
-) -> DataFrame:
-    """``mapInArrow`` for a function that uses this package."""
-    ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
-
-
-def flat_map(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows that ``function`` yields when tasks call it with the columns of each row."""
-    row_type = to_arrow_type(DataType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (out for batch in batches for row in batch.to_pylist() for out in function(**row))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
-
-    return map_batches(df, run, schema)
-
-
-def map_with_default(
-    df: DataFrame, column: str, function: Callable, return_type: str, default: object
-) -> DataFrame:
-    """Add ``result``, a Python function of one column, and ``failed``.
-
-    Where the function raises, or returns what does not fit ``return_type``, the result is
-    ``default`` and ``failed`` is true, so one bad row never stops a job.
-    """
-    outcome_type = DataType.fromDDL(f"result {return_type}, failed boolean")
-    arrow_type = to_arrow_type(outcome_type)
-
-    def attempt(value: object) -> tuple[object, bool]:
-        try:
-            return function(value), False
-        except Exception:
-            return default, True
-
-    def fitting(outcome: tuple[object, bool]) -> tuple[object, bool]:
-        try:
-            pa.scalar(outcome, arrow_type)
-        except (ValueError, TypeError, OverflowError):
-            return default, True
-        return outcome
-
-    def run(values: pa.Array) -> pa.Array:
-        outcomes = [attempt(value) for value in values.to_pylist()]
-        try:
-            return pa.array(outcomes, arrow_type)
-        except (ValueError, TypeError, OverflowError):
-            return pa.array(map(fitting, outcomes), arrow_type)
-
-    outcome = batch_function(df.sparkSession, run, outcome_type)(column)
-    return df.withColumn("_outcome", outcome).select(*df.columns, "_outcome.*")
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, in the caller's job group; return the results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

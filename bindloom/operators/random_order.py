@@ -11,8 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bindloom.functions.scalars import constant, row_hash
-from bindloom.operators.ordering import SlicedOrder
+from bindloom.functions.scalars import ColumnOrName, constant, count_reached, row_hash
+from bindloom.operators.ordering import Ordered
 from bindloom.operators.parallel import shuffle_width, spread
 from bindloom.sources.datasets import small_frame
 
@@ -56,9 +56,9 @@ def draw_bucket(spark: SparkSession) -> Column:
     return F.shiftright(DRAW, 64 - bits)
 
 
-def drawn_order(spark: SparkSession, groups: Sequence[str] = ()) -> SlicedOrder:
-    """The random order within each group, for frames that have a draw."""
-    return SlicedOrder(groups, draw_bucket(spark), [F.col(DRAW)])
+def in_drawn_order(drawn: DataFrame, groups: Sequence[str] = ()) -> Ordered:
+    """The rows of each group in the order of their draws."""
+    return Ordered.of(drawn, groups, draw_bucket(drawn.sparkSession), F.col(DRAW))
 
 
 class DrawCensus:
@@ -70,15 +70,14 @@ class DrawCensus:
         self._buckets = [bucket for bucket, _ in counts]
         *self._starts, self.n_rows = accumulate((count for _, count in counts), initial=0)
 
-    def section(self, starts: Sequence[int]) -> Column:
+    def section(self, starts: Sequence[int], draw: ColumnOrName = DRAW) -> Column:
         """For each row, how many of the ranks in ``starts`` its own rank, from 0, has reached.
 
         Only the ranges that hold one of these ranks are sorted. A cut could be off by a row only
         if two rows had the very draw at which it falls, a chance of ``n_rows`` in 2**64.
         """
         first_draws = self._draws_at([rank for rank in starts if rank < self.n_rows])
-        reached = F.filter(constant(first_draws, "array<bigint>"), lambda d: d <= F.col(DRAW))
-        return F.size(reached)
+        return count_reached(draw, sorted(first_draws))
 
     def _draws_at(self, ranks: Sequence[int]) -> list[int]:
         if not ranks:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bindloom.functions import classification
 from bindloom.functions.scalars import ratio
-from bindloom.operators.ordering import SlicedOrder
+from bindloom.operators.ordering import Ordered
 from bindloom.operators.parallel import shuffle_width
 from bindloom.sources.scratch import materialize
 
@@ -66,8 +66,9 @@ class Ranking:
         """The ranking of the groups that meet ``condition``."""
         return replace(self, counts=self.counts.where(condition))
 
-    def _best_first(self) -> SlicedOrder:
-        return SlicedOrder(self.groups, -F.col("score_range").cast("int"), [-F.col("score")])
+    def _best_first(self) -> Ordered:
+        bucket = -F.col("score_range").cast("int")
+        return Ordered.of(self.counts, self.groups, bucket, -F.col("score"))
 
     def auroc(self, **sums: Column) -> DataFrame:
         """Per group ``sample_size``, ``n_positive`` and ``auroc``, which needs both classes.
@@ -95,8 +96,8 @@ class Ranking:
         ``point_no`` counts a group's scores from 1, highest first; ``tp_total`` and ``fp_total``
         are the sizes of its classes.
         """
-        amounts = {"tp": F.col("pos"), "fp": F.col("neg"), "point_no": F.lit(1)}
-        return self._best_first().running_totals(self.counts, amounts)
+        order = self._best_first()
+        return order.running_totals(tp=F.col("pos"), fp=F.col("neg"), point_no=F.lit(1)).rows
 
     def metrics(self, threshold: float = classification.DEFAULT_THRESHOLD) -> DataFrame:
         """Per group: sizes, class shares, AUROC, AUPRC and the metrics of calls at ``threshold``.
@@ -139,12 +140,14 @@ class Ranking:
 
     def roc_curve(self) -> DataFrame:
         """The ROC curve from (0, 0) at an infinite threshold, without the points on even steps."""
-        order, step = self._best_first(), F.struct("pos", "neg")
-        steps = materialize(order.following(self.counts, "next_step", step))
-        bends = (~step.eqNullSafe(F.col("next_step"))).cast("int")
-        points = order.running_totals(steps, {"tp": F.col("pos"), "fp": F.col("neg")})
-        is_first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
-        kept = order.row_numbers(points.where(is_first | (bends == 1)), "point_no")
+        step, is_first = F.struct("pos", "neg"), F.col("is_first")
+        is_kept = is_first | ~step.eqNullSafe(F.col("next_step"))
+        kept = (
+            self._best_first()
+            .looking_ahead("next_step", step)
+            .running_totals(tp=F.col("pos"), fp=F.col("neg"), point_no=is_kept.cast("int"))
+            .rows.where(is_kept)
+        )
 
         def point(number: Column, threshold: Column, fp: Column, tp: Column) -> Column:
             return F.struct(

@@ -89,9 +89,11 @@ def estimate_roc_curves(
 ) -> DataFrame:
     """Per group with both classes, the ``tpr`` reached at each ``fpr_percent`` from 0 to 100.
 
-    Each point lies within ``tolerance`` of the exact curve along one of the two axes.
+    Along one of the two axes, each point lies within ``tolerance`` plus one row of the smaller
+    class from the exact curve.
     """
-    lost_share = F.least(ratio("pos", "tp_total"), ratio("neg", "fp_total"))
+    one_row = ratio(F.lit(1), F.least("tp_total", "fp_total"))
+    lost_share = F.least(ratio("pos", "tp_total"), ratio("neg", "fp_total")) - one_row
     blur = F.max(F.when(F.col("is_mixed"), lost_share).otherwise(0.0))
     cells = _grid(scored, groups).withColumn("max_error", blur.over(Window.partitionBy(*groups)))
     return _within_tolerance(

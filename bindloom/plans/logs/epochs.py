@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bindloom.functions.losses import focal_loss, true_class_prob
+from bindloom.models.trainer import PLATEAU_THRESHOLD
 from bindloom.operators.logged_outputs import label_cells
 from bindloom.operators.parallel import widen
 from bindloom.operators.ranking import Ranking
@@ -63,6 +64,27 @@ def apply_early_stopping(losses: DataFrame, patience: int) -> DataFrame:
     )
 
 
+def apply_plateau_schedule(losses: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """Add the ``next_learning_rate`` that each epoch's loss leads to, and the ``n_plateaus`` so far."""
+
+    def step(state: Column, loss: Column) -> Column:
+        stalled = state.withField("waited", state["waited"] + 1)
+        lowered = state.withField("waited", F.lit(0)).withField("n", state["n"] + 1)
+        improved = state.withField("waited", F.lit(0)).withField("best", loss)
+        return (
+            F.when(loss < state["best"] * (1 - PLATEAU_THRESHOLD), improved)
+            .when(state["waited"] < settings.plateau_patience, stalled)
+            .otherwise(lowered)
+        )
+
+    start = F.struct(F.lit(float("inf")).alias("best"), F.lit(0).alias("waited"), F.lit(0).alias("n"))
+    so_far = F.collect_list("val_loss").over(Window.partitionBy(*RUN).orderBy("epoch_no"))
+    rate = settings.learning_rate * F.pow(F.lit(settings.plateau_factor), "n_plateaus")
+    return losses.withColumn("n_plateaus", F.aggregate(so_far, start, step)["n"]).withColumn(
+        "next_learning_rate", rate
+    )
+
+
 def epoch_validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation loss of every run, phase and epoch."""
     return validation_losses(read_table(spark, data_dir, "epoch_outputs"))
@@ -73,6 +95,12 @@ def select_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_early_stopping(epoch_validation_loss(spark, data_dir), TrainingSettings.patience)
 
 
+def learning_rate_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the plateau schedule halves the learning rate of each run and phase."""
+    losses = epoch_validation_loss(spark, data_dir).select(*EPOCH, "val_loss")
+    return apply_plateau_schedule(losses, TrainingSettings())
+
+
 def epoch_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUROC over all cells of every run, phase and epoch."""
     cells = label_cells(widen(read_table(spark, data_dir, "epoch_outputs")), "targets", EPOCH)

@@ -12,9 +12,9 @@ from bindloom.functions.tokens import encode
 from bindloom.models.arrays import to_lists, to_matrix
 from bindloom.models.examples import count_labels
 from bindloom.models.linear_heads import HeadEpoch, Scaling, fit_heads
-from bindloom.models.network import BINDING_HEAD, Network
+from bindloom.models.network import Network
 from bindloom.models.shards import sharded
-from bindloom.operators.parallel import batch_function
+from bindloom.operators.tasks import batch_function
 from bindloom.schemas import TARGETS, VOCABULARY_SIZE
 from bindloom.sources.datasets import read_table, small_frame
 from bindloom.sources.scratch import output_folder
@@ -77,8 +77,7 @@ def finetune_binding_head(
     def featurize(dealt: DataFrame) -> DataFrame:
         return dealt.withColumn("features", features).where(F.col("features").isNotNull())
 
-    head = np.append(network.weights[f"{BINDING_HEAD}.bias"], network.weights[f"{BINDING_HEAD}.weight"])
-    heads = np.tile(head.astype(float), (len(TARGETS), 1))
+    heads = np.tile(network.binding_head, (len(TARGETS), 1))
     molecules = _target_molecules(read_table(spark, data_dir, "pair_scores"))
     checkpoint_dir = f"{output_folder(spark, out_dir)}/binding_heads"
     with sharded(molecules, featurize) as shards:

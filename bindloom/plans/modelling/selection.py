@@ -1,15 +1,16 @@
 """Choosing each protein's regularised fingerprint classifier on held-out rows."""
 
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindloom.functions.labels import is_measurement
-from bindloom.models.regularized import constant_log_loss, fit_candidates, with_bit_vectors
+from bindloom.models.regularized import constant_log_loss, fit_candidates
 from bindloom.operators.molecules import with_ngram_fingerprint
-from bindloom.operators.parallel import spread
+from bindloom.operators.parallel import concurrently, spread
 from bindloom.operators.random_order import with_draw
 from bindloom.operators.split import mark_share
 from bindloom.schemas import ASSAY_COLUMNS, TARGETS
@@ -54,7 +55,7 @@ def select_model_by_validation(
     folder = output_folder(spark, out_dir)
     assays = read_table(spark, data_dir, "assay_results").select(*ASSAY_COLUMNS)
     measurements = assays.where(is_measurement() & F.col("protein_name").isin(*TARGETS))
-    examples = with_bit_vectors(_weighted_examples(measurements, val_share, seed))
+    examples = _weighted_examples(measurements, val_share, seed)
     cells = Counter({tuple(c): n for *c, n in examples.groupBy(*_CELL).sum("count").collect()})
 
     def select(protein: str) -> list[tuple]:
@@ -63,16 +64,16 @@ def select_model_by_validation(
         )
         if not (train_0 + val_0 and train_1 + val_1):
             return []
+        n_train, n_val = train_0 + train_1, val_0 + val_1
         candidates = fit_candidates(examples.where(F.col("protein_name") == protein), PENALTIES)
         best = min(candidates, key=lambda candidate: candidate.val_loss)
         with staged(spark, f"{folder}/models/{protein}") as path:
             best.model.save(path)
-        n_train, n_val = train_0 + train_1, val_0 + val_1
         baseline = constant_log_loss(train_1 / n_train, val_1 / n_val)
         return [
             (protein, number, n_train, n_val, fit.train_loss, fit.val_loss, baseline, fit is best)
             for number, fit in enumerate(candidates, start=1)
         ]
 
-    with ThreadPoolExecutor(len(TARGETS)) as pool:
-        return small_frame(spark, [row for rows in pool.map(select, TARGETS) for row in rows], _RESULT)
+    per_protein = concurrently(spark, *[partial(select, protein) for protein in TARGETS])
+    return small_frame(spark, chain.from_iterable(per_protein), _RESULT)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindloom.operators.joins import Lookup, salted_join
-from bindloom.operators.ordering import SlicedOrder
+from bindloom.operators.ordering import Ordered
 from bindloom.operators.random_order import DRAW, draw_bucket, with_draw
 from bindloom.sources.datasets import read_table, write_dataset
 from bindloom.sources.scratch import output_folder
@@ -32,13 +32,13 @@ class IdMapping:
             .join(known, ["kind", "text_value"], "left_anti")
         )
         bucket = F.struct("first_batch", draw_bucket(assays.sparkSession).alias("range"))
-        order = SlicedOrder(["kind"], bucket, [F.col(DRAW), F.col("text_value")])
-        numbered = order.row_numbers(with_draw(new, seed=0, key=["text_value"]), "place")
+        drawn = with_draw(new, seed=0, key=["text_value"])
+        order = Ordered.of(drawn, ["kind"], bucket, F.col(DRAW), F.col("text_value"))
 
         used = dict(known.groupBy("kind").count().collect())
         first_free = F.coalesce(*[F.when(F.col("kind") == k, used.get(k, 0)) for k in KINDS])
-        mapped_id = first_free + F.col("place") - 1
-        return self.table.append(numbered.select(*new.columns, mapped_id.alias("mapped_id")))
+        mapped_id = (first_free + F.col("place") - 1).alias("mapped_id")
+        return self.table.append(order.numbered("place").select(*new.columns, mapped_id))
 
     def _ids(self, kind: str) -> DataFrame:
         entries = self.table.read().where(F.col("kind") == kind)

@@ -88,6 +88,8 @@ def _read_csv_text(spark: SparkSession, path: str, header: Sequence[str] = ()) -
     # A single file has to be split at line ends instead.
     multi_line = Location(spark, path).is_folder()
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line, enforceSchema=False)
+    # With any null value but the empty string, only a bare empty field is null and "" is text.
+    reader = reader.option("nullValue", "\0")
     if header:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in header]))
     return reader.csv(path)

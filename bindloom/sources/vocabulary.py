@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindloom.functions.tokens import SPECIAL_TOKENS
-from bindloom.operators.ordering import SlicedOrder
+from bindloom.operators.ordering import Ordered
 from bindloom.sources.datasets import read_table, small_frame
 from bindloom.sources.storage import Location, staged
 
@@ -54,8 +54,8 @@ class Vocabulary:
             self.lines.sparkSession, enumerate(listed), "token_id bigint, token string"
         )
         if not self.is_inline:
-            order = SlicedOrder([], F.shiftright("line_no", 20), [F.col("line_no")])
-            numbered = order.row_numbers(self.lines, "place")
+            order = Ordered.of(self.lines, [], F.shiftright("line_no", 20), F.col("line_no"))
+            numbered = order.numbered("place")
             entries = entries.union(numbered.select(F.col("place") + len(listed) - 1, "token"))
         return entries.groupBy("token").agg(F.max("token_id").cast("int").alias("token_id"))
 

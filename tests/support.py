@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -39,7 +40,7 @@ def run_sql(data_dir: str, query: str, **frames: pa.Table) -> pa.Table:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         for name, frame in frames.items():
             connection.register(name, frame)
-        return connection.execute(query).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -101,6 +102,17 @@ def average_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean(precisions)) if precisions else 0.0
 
 
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of all rows that the busiest task ends up with."""
+    tasks = df.select(F.spark_partition_id(), "*").toArrow().column(0).to_numpy()
+    return np.bincount(tasks).max() / len(tasks)
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    """The files that Spark wrote into a folder, in the order of their partitions."""
+    return sorted(Path(folder).glob("part-*"))
+
+
 def executed_plan(df: DataFrame) -> str:
     """The physical plan as text, without adaptive changes."""
     return df._jdf.queryExecution().executedPlan().toString()

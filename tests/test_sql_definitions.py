@@ -1,25 +1,17 @@
 """Every plan that has a .sql file beside it returns what that SQL does."""
 
-import importlib
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 from bindloom import plans
+from bindloom.plans.catalog import data_folder_plans
 from tests.support import assert_matches_sql
 
 SQL_FILES = sorted(Path(plans.__file__).parent.glob("*/*.sql"))
 
 
-def plan_beside(sql_file: Path):
-    package = f"{plans.__name__}.{sql_file.parent.name}"
-    names = (found.name for found in pkgutil.iter_modules([str(sql_file.parent)]))
-    modules = (importlib.import_module(f"{package}.{name}") for name in names)
-    return next(getattr(m, sql_file.stem) for m in modules if hasattr(m, sql_file.stem))
-
-
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
 def test_plan_matches_its_sql(spark, data_dir, sql_file):
-    result = plan_beside(sql_file)(spark, data_dir)
+    result = data_folder_plans()[sql_file.stem](spark, data_dir)
     assert_matches_sql(result, data_dir, sql_file.read_text())
