@@ -43,7 +43,8 @@ def count_reached(value: ColumnOrName, bounds: Sequence[int]) -> Column:
         if low == high:
             return F.lit(low)
         middle = (low + high) // 2
-        return F.when(value < bounds[middle], search(low, middle)).otherwise(search(middle + 1, high))
+        below, above = search(low, middle), search(middle + 1, high)
+        return F.when(value < bounds[middle], below).otherwise(above)
 
     return search(0, len(bounds))
 

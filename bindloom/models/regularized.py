@@ -39,13 +39,13 @@ class Candidate:
 def fit_candidates(examples: DataFrame, penalties: Sequence[float]) -> list[Candidate]:
     """Fit one model per penalty, side by side, and measure them all in one pass.
 
+    The penalties apply to standardised bits, as is usual in MLlib and converges far sooner.
     Each example has ``fp_bits``, ``binds``, the flag ``is_val`` and the ``count`` of its rows.
     """
 
     def fit(training: DataFrame, penalty: float) -> LogisticRegressionModel:
-        return LogisticRegression(
-            labelCol="binds", weightCol="count", regParam=penalty, standardization=False, tol=1e-4
-        ).fit(training)
+        learner = LogisticRegression(labelCol="binds", weightCol="count", tol=1e-4)
+        return learner.setRegParam(penalty).fit(training)
 
     with cached(_with_bit_vectors(examples.where(~F.col("is_val")))) as vectors:
         training = vectors.coalesce(1 + vectors.count() // _EXAMPLES_PER_TASK)

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindloom.operators.parallel import cached, shuffle_width
-from bindloom.operators.tasks import map_batches
+from bindloom.operators.parallel import cached, task_count
 from bindloom.operators.random_order import DRAW, with_draw
+from bindloom.operators.tasks import map_batches
 from bindloom.sources.tensors import Tensors
 
 # A shard with fewer examples takes too few steps for the average of all shards to learn much.
@@ -78,7 +78,7 @@ def sharded(
     ``featurize`` adds columns that take the place of the string. Give the rough ``n_examples`` if
     shards are to take steps of their own, so that small inputs get few shards.
     """
-    count = shuffle_width(molecules.sparkSession)
+    count = task_count(molecules)
     if n_examples is not None:
         count = min(count, max(1, n_examples // _MIN_SHARD_EXAMPLES))
     drawn = with_draw(molecules, seed, key=["molecule_smiles"])

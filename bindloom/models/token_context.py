@@ -39,7 +39,7 @@ class TokenContextModel:
     @classmethod
     def fit(cls, sequences: DataFrame, ids: str, n_ids: int) -> "TokenContextModel":
         """Learn from lists of ids in which the hidden ones have been replaced by the mask id."""
-        run = [_neighbour(ids, F.col("pos") - back, n_ids).alias(f"back{back}") for back in (2, 1, 0)]
+        run = [_neighbour(ids, F.col("pos") - back, n_ids).alias(f"id{back}") for back in (2, 1, 0)]
         # At most (n_ids + 1) ** 3 rows, however many sequences there are.
         runs = sequences.select(ids, F.posexplode(ids)).groupBy(*run).count().toArrow()
         *places, n_uses = (column.to_numpy() for column in runs.columns)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.scalars import ColumnOrName
 
+_BYTES_PER_COSTLY_TASK = 2**20
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a wide stage should have: as configured, and at least one per core."""
@@ -17,13 +19,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def task_count(df: DataFrame) -> int:
+    """Tasks for costly work on each row: one per core, and more for a large input."""
+    spark = df.sparkSession
+    cores, width = spark.sparkContext.defaultParallelism, shuffle_width(spark)
+    if width == cores:
+        return cores
+    estimated_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return min(width, max(cores, estimated_bytes // _BYTES_PER_COSTLY_TASK))
+
+
 def spread(df: DataFrame, *unique_key: ColumnOrName) -> DataFrame:
-    """Deal rows evenly to all tasks ahead of costly work on each row.
+    """Deal rows evenly to tasks ahead of costly work on each row.
 
     Adaptive execution sizes tasks by bytes, which leaves most cores idle when the rows are small
     and the work on each is not.
     """
-    return df.repartition(shuffle_width(df.sparkSession), F.xxhash64(*unique_key))
+    return df.repartition(task_count(df), F.xxhash64(*unique_key))
 
 
 def widen(scan: DataFrame) -> DataFrame:

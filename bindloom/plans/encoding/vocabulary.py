@@ -41,4 +41,5 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("token")
         .agg(*[F.sum(count).alias(count) for count in counts])
     )
-    return Vocabulary.from_table(spark, data_dir).ids().join(uses, "token", "full").fillna(0, counts)
+    known = Vocabulary.from_table(spark, data_dir).ids()
+    return known.join(uses, "token", "full").fillna(0, counts)

@@ -21,7 +21,9 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_verdicts(parse_pieces(pieces, ASSAY_COLUMNS), ASSAY_COLUMNS, FILE_KEY)
 
 
-def triage_events(deliveries: DataFrame, verdicts: DataFrame, settings: IngestSettings) -> DataFrame:
+def triage_events(
+    deliveries: DataFrame, verdicts: DataFrame, settings: IngestSettings
+) -> DataFrame:
     """The ``outcome`` of each event. Of the events for one valid file, the earliest loads it."""
     arrival = F.struct("event_time", "event_id")
     events = materialize(

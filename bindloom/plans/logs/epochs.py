@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.losses import focal_loss, true_class_prob
 from bindloom.models.trainer import PLATEAU_THRESHOLD
-from bindloom.operators.logged_outputs import label_cells
+from bindloom.operators.label_outputs import label_cells
 from bindloom.operators.parallel import widen
 from bindloom.operators.ranking import Ranking
 from bindloom.settings import TrainingSettings
@@ -65,7 +65,7 @@ def apply_early_stopping(losses: DataFrame, patience: int) -> DataFrame:
 
 
 def apply_plateau_schedule(losses: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """Add the ``next_learning_rate`` that each epoch's loss leads to, and the ``n_plateaus`` so far."""
+    """Add the ``n_plateaus`` up to each epoch, and the ``next_learning_rate`` they lead to."""
 
     def step(state: Column, loss: Column) -> Column:
         stalled = state.withField("waited", state["waited"] + 1)
@@ -77,12 +77,12 @@ def apply_plateau_schedule(losses: DataFrame, settings: TrainingSettings) -> Dat
             .otherwise(lowered)
         )
 
-    start = F.struct(F.lit(float("inf")).alias("best"), F.lit(0).alias("waited"), F.lit(0).alias("n"))
+    zero = F.lit(0)
+    start = F.struct(F.lit(float("inf")).alias("best"), zero.alias("waited"), zero.alias("n"))
     so_far = F.collect_list("val_loss").over(Window.partitionBy(*RUN).orderBy("epoch_no"))
+    counted = losses.withColumn("n_plateaus", F.aggregate(so_far, start, step)["n"])
     rate = settings.learning_rate * F.pow(F.lit(settings.plateau_factor), "n_plateaus")
-    return losses.withColumn("n_plateaus", F.aggregate(so_far, start, step)["n"]).withColumn(
-        "next_learning_rate", rate
-    )
+    return counted.withColumn("next_learning_rate", rate)
 
 
 def epoch_validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:

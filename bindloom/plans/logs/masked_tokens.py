@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.losses import clipped_prob, focal_loss
 from bindloom.functions.scalars import one_hot
-from bindloom.operators import logged_outputs
+from bindloom.operators import token_outputs
 from bindloom.operators.parallel import widen
 from bindloom.schemas import VOCABULARY_SIZE
 from bindloom.sources.datasets import read_table
@@ -17,20 +17,20 @@ from bindloom.sources.datasets import read_table
 def masked_token_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-against-rest AUROC of every token id over the hidden positions, and their mean."""
     outputs = widen(read_table(spark, data_dir, "token_scores"))
-    per_token = logged_outputs.token_auroc(outputs, VOCABULARY_SIZE)
+    per_token = token_outputs.token_auroc(outputs, VOCABULARY_SIZE)
     return per_token.withColumnRenamed("n_positive", "n_targets")
 
 
 def token_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mini-batch's token frequencies, and the weights that they give the tokens' losses."""
     outputs = read_table(spark, data_dir, "token_scores")
-    return logged_outputs.token_weights(outputs, VOCABULARY_SIZE)
+    return token_outputs.token_weights(outputs, VOCABULARY_SIZE)
 
 
 def masked_token_focal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mini-batch's class-weighted focal loss over its hidden tokens."""
     outputs = read_table(spark, data_dir, "token_scores")
-    return logged_outputs.token_focal_loss(outputs, VOCABULARY_SIZE)
+    return token_outputs.token_focal_loss(outputs, VOCABULARY_SIZE)
 
 
 def masked_token_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def masked_token_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = read_table(spark, data_dir, "token_scores")
     target_prob = clipped_prob(F.get("probs", "target_id"))
     best_guess = F.array_position("probs", F.array_max("probs")) - 1
-    return logged_outputs.hidden_positions(outputs, VOCABULARY_SIZE, ["sample_id"]).select(
+    return token_outputs.hidden_positions(outputs, VOCABULARY_SIZE, ["sample_id"]).select(
         "sample_id",
         "pos",
         "target_id",

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bindloom.operators import logged_outputs
-from bindloom.operators.grouping import with_macro_mean
+from bindloom.operators import label_outputs
 from bindloom.schemas import TARGETS
 from bindloom.sources.datasets import read_table
 
@@ -12,28 +11,28 @@ N_LABELS = len(TARGETS)
 
 def multilabel_auroc_row_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUROC per label and its mean, over the samples whose labels are all known."""
-    samples = logged_outputs.fully_labelled(read_table(spark, data_dir, "label_scores"), N_LABELS)
-    per_label = logged_outputs.label_auroc(samples, N_LABELS)
-    return with_macro_mean(per_label.withColumnRenamed("sample_size", "n_samples"), "auroc")
+    samples = label_outputs.fully_labelled(read_table(spark, data_dir, "label_scores"), N_LABELS)
+    per_label = label_outputs.label_auroc(samples, N_LABELS)
+    return per_label.withColumnRenamed("sample_size", "n_samples")
 
 
 def multilabel_auroc_cell_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUROC per label and pooled (-1) over every known label, so partly labelled samples count."""
     outputs = read_table(spark, data_dir, "label_scores")
-    per_label = logged_outputs.label_auroc(outputs, N_LABELS, pooled=True)
+    per_label = label_outputs.label_auroc(outputs, N_LABELS, pooled=True)
     return per_label.withColumnRenamed("sample_size", "n_cells")
 
 
 def label_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mini-batch's class frequencies and balanced weights, per label and pooled (-1)."""
-    return logged_outputs.label_weights(read_table(spark, data_dir, "label_scores"), N_LABELS)
+    return label_outputs.label_weights(read_table(spark, data_dir, "label_scores"), N_LABELS)
 
 
 def multilabel_focal_macro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mini-batch's focal loss with class weights per label, averaged over samples."""
-    return logged_outputs.macro_focal_loss(read_table(spark, data_dir, "label_scores"), N_LABELS)
+    return label_outputs.macro_focal_loss(read_table(spark, data_dir, "label_scores"), N_LABELS)
 
 
 def multilabel_focal_micro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mini-batch's focal loss with pooled class weights, averaged over known labels."""
-    return logged_outputs.micro_focal_loss(read_table(spark, data_dir, "label_scores"))
+    return label_outputs.micro_focal_loss(read_table(spark, data_dir, "label_scores"))

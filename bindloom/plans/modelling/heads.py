@@ -55,7 +55,8 @@ def fit_token_model(
         counts[:, 0] = 1  # The intercept takes the place of padding.
         return to_lists(counts.astype(np.int16))
 
-    features = batch_function(spark, count_ids, "array<smallint>")(encode("molecule_smiles", tokens))
+    counted = batch_function(spark, count_ids, "array<smallint>")
+    features = counted(encode("molecule_smiles", tokens))
     molecules = _target_molecules(read_table(spark, data_dir, "library_train"))
     checkpoint_dir = f"{output_folder(spark, out_dir)}/token_model"
     with sharded(molecules, lambda dealt: dealt.withColumn("features", features)) as shards:

@@ -20,7 +20,9 @@ def score_test_library(
     return write_dataset(scored.select("id", "protein_name", "prob"), target).read()
 
 
-def evaluate_checkpoint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def evaluate_checkpoint(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score the labelled pairs anew and write the test report; return the metrics per protein."""
     pairs = read_table(spark, data_dir, "pair_scores").where(is_binary("binds"))
     scored = Network.stored(spark, data_dir).score_pairs(pairs.select(*ASSAY_COLUMNS))

@@ -32,12 +32,9 @@ def _weighted_examples(measurements: DataFrame, val_share: float, seed: int) ->
     marked = mark_share(with_draw(measurements, seed), "is_val", val_share, ["protein_name"])
     counted = marked.groupBy("molecule_smiles", *_CELL).count()
     # A molecule has at most four cells per protein, and is fingerprinted once for all of them.
-    molecules = (
-        spread(counted, "molecule_smiles")
-        .groupBy(F.xxhash64("molecule_smiles"), "molecule_smiles")
-        .agg(F.collect_list(F.struct(*_CELL, "count")).alias("cells"))
-    )
-    fingerprints = with_ngram_fingerprint(molecules.select("molecule_smiles", "cells"), "molecule_smiles")
+    cells = F.collect_list(F.struct(*_CELL, "count")).alias("cells")
+    molecules = spread(counted.groupBy("molecule_smiles").agg(cells), "molecule_smiles")
+    fingerprints = with_ngram_fingerprint(molecules, "molecule_smiles")
     return materialize(fingerprints.select("fp_bits", F.inline("cells")))
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from bindloom.functions.labels import is_measurement
 from bindloom.functions.scalars import ratio, row_hash
 from bindloom.operators.grouping import with_overall
+from bindloom.operators.joins import salted_join
 from bindloom.schemas import ASSAY_COLUMNS
 from bindloom.sources.datasets import read_table
+from bindloom.sources.scratch import materialize
 
 BATCH = "experimental_batch"
 
@@ -90,14 +92,14 @@ def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(row_hash(seed, *ASSAY_COLUMNS).cast("decimal(28,0)")).alias(f"digest{seed}")
         for seed in (1, 2)
     ]
-    loads = (
+    loads = materialize(
         read_table(spark, data_dir, "assay_results")
         .groupBy(BATCH, "time_ingested")
         .agg(F.struct(BATCH, F.count("*").alias("n_rows"), *digests).alias("content"))
     )
     originals = loads.groupBy("content").agg(F.min("time_ingested").alias("first_ingested"))
     return (
-        loads.join(originals, "content")
+        salted_join(loads, originals, ["content"])
         .where(F.col("time_ingested") > F.col("first_ingested"))
         .select(BATCH, "time_ingested", "first_ingested", "content.n_rows")
     )

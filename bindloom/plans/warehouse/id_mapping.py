@@ -24,7 +24,7 @@ class IdMapping:
         """Give the next free ids to the new strings, earlier batches first; return how many."""
         known = self.table.read()
         new = (
-            assays.select(*[F.col(c).alias(kind) for kind, c in KINDS.items()], "experimental_batch")
+            assays.withColumnsRenamed({column: kind for kind, column in KINDS.items()})
             .unpivot("experimental_batch", list(KINDS), "kind", "text_value")
             .where(F.col("text_value").isNotNull())
             .groupBy("kind", "text_value")

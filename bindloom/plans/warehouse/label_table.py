@@ -43,9 +43,8 @@ class LabelTable:
             .otherwise("updated")
         )
         merged = self.table.read().join(newest, PAIR, "full")
-        self.table.replace(
-            merged.select(*PAIR, F.coalesce(measured, stored).alias("binds"), outcome.alias("outcome"))
-        )
+        label = F.coalesce(measured, stored).alias("binds")
+        self.table.replace(merged.select(*PAIR, label, outcome.alias("outcome")))
 
 
 def merge_new_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -44,7 +44,8 @@ def read_checkpoint(spark: SparkSession, path: str) -> tuple[Tensors, dict]:
         raise ValueError(f"{path} is too large for a checkpoint")
     files = [location]
     if location.is_folder():
-        files = [Location(spark, f"{path}/{name}") for name in location.names() if name[0] not in "._"]
+        visible = [name for name in location.names() if not name.startswith((".", "_"))]
+        files = [Location(spark, f"{path}/{name}") for name in visible]
 
     tensors, metadata = {}, {}
     for file in files:

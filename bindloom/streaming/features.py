@@ -14,14 +14,14 @@ from bindloom.streaming.job import StreamJob, upserting_job
 
 
 def encoded_assays(assays: DataFrame, vocabulary: Vocabulary, folder: str) -> StreamJob:
-    """Append every complete assay row with its ``token_ids`` to the Parquet table ``folder/table``."""
+    """Append every complete assay row with its ``token_ids`` to the Parquet ``folder/table``."""
+    spark, table = assays.sparkSession, f"{folder}/table"
     token_ids = encode("molecule_smiles", vocabulary.tokens).alias("token_ids")
     encoded = complete_rows(assays).select(*ASSAY_COLUMNS, "time_ingested", token_ids)
-    table = f"{folder}/table"
     writer = encoded.writeStream.format("parquet").options(
         path=table, checkpointLocation=f"{folder}/progress"
     )
-    return StreamJob(writer, lambda: assays.sparkSession.read.schema(encoded.schema).parquet(table))
+    return StreamJob(spark, writer, lambda: spark.read.schema(encoded.schema).parquet(table))
 
 
 def molecule_predictions(requests: DataFrame, network: Network, folder: str) -> StreamJob:

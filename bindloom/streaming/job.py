@@ -1,7 +1,7 @@
 """What all streaming jobs share: their input, how they are run, and exactly-once upserts."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,38 +9,52 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from bindloom.schemas import TABLES
 from bindloom.sources.tables import KeyedTable
 
+# By default Spark passes over files that are a week older than the newest. Here none is too late.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
+# Every state partition writes its own files in every micro-batch, so a small state needs few.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def arriving_rows(
     spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 2**38
 ) -> DataFrame:
     """The rows of one of the known tables, as Parquet files appear anywhere below ``folder``."""
     reader = spark.readStream.schema(TABLES[table])
-    return reader.options(
-        recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d"
-    ).parquet(folder)
+    return reader.options(**WATCH_OPTIONS, maxBytesPerTrigger=max_batch_bytes).parquet(folder)
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that saves its progress, and the stored ``result`` that it keeps current."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    conf: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run in the background until stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(self.writer.trigger(processingTime=interval))
 
     def catch_up(self) -> None:
         """Process whatever has arrived since the last run, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A stream copies the session's settings as it starts, so ``conf`` is set only then."""
+        before = {key: self.spark.conf.get(key) for key in self.conf}
+        try:
+            for key, value in self.conf.items():
+                self.spark.conf.set(key, value)
+            return writer.start()
+        finally:
+            for key, value in before.items():
+                self.spark.conf.set(key, value)
 
 
 def upserting_job(
-    stream: DataFrame,
-    folder: str,
-    table: KeyedTable,
-    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    stream: DataFrame, folder: str, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]
 ) -> StreamJob:
     """Upsert the ``changes`` of every micro-batch into a table that only this stream writes.
 
@@ -54,11 +68,12 @@ def upserting_job(
             # The table has these rows, but the stream's own state advances only if they are read.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    return StreamJob(writer.option("checkpointLocation", f"{folder}/progress"), table.read)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
+    return StreamJob(table.spark, writer.outputMode("update").foreachBatch(apply), table.read)
 
 
-def aggregating_job(totals: DataFrame, keys: list[str], folder: str) -> StreamJob:
-    """Keep a streaming aggregate as the table ``folder/table``."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema.toNullable().toDDL(), keys)
-    return upserting_job(totals, folder, table)
+def summarizing_job(totals: DataFrame, keys: list[str], folder: str) -> StreamJob:
+    """Keep a streaming aggregate with few keys as the table ``folder/table``."""
+    schema = totals.schema.toNullable().toDDL()
+    table = KeyedTable(totals.sparkSession, f"{folder}/table", schema, keys)
+    return replace(upserting_job(totals, folder, table, lambda batch: batch), conf=_SMALL_STATE)

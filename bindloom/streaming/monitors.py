@@ -13,14 +13,14 @@ from bindloom.functions.scalars import constant, utc_date
 from bindloom.functions.tokens import tokenize
 from bindloom.plans.warehouse.audits import binder_shares
 from bindloom.sources.vocabulary import Vocabulary
-from bindloom.streaming.job import StreamJob, aggregating_job
+from bindloom.streaming.job import StreamJob, summarizing_job
 
 
 def daily_binder_ratios(assays: DataFrame, folder: str) -> StreamJob:
     """Measurements, binders and their share per UTC day of loading and protein."""
     keys = ["load_day", "protein_name"]
     measurements = assays.where(is_measurement()).withColumn("load_day", utc_date("time_ingested"))
-    return aggregating_job(binder_shares(measurements, *keys), keys, folder)
+    return summarizing_job(binder_shares(measurements, *keys), keys, folder)
 
 
 def daily_confusion_metrics(scores: DataFrame, folder: str) -> StreamJob:
@@ -33,7 +33,7 @@ def daily_confusion_metrics(scores: DataFrame, folder: str) -> StreamJob:
         .withColumn("f1", classification.f1_score())
         .withColumn("mcc", classification.matthews_correlation())
     )
-    return aggregating_job(metrics, ["score_day", "protein_name"], folder)
+    return summarizing_job(metrics, ["score_day", "protein_name"], folder)
 
 
 def unknown_tokens(assays: DataFrame, vocabulary: Vocabulary, folder: str) -> StreamJob:
@@ -51,4 +51,4 @@ def unknown_tokens(assays: DataFrame, vocabulary: Vocabulary, folder: str) -> St
             F.max("time_ingested").alias("last_seen"),
         )
     )
-    return aggregating_job(sightings, ["token"], folder)
+    return summarizing_job(sightings, ["token"], folder)

@@ -1,5 +1,6 @@
 """Following uploads as they happen: by their arrival events, or by watching the folders."""
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from bindloom.settings import IngestSettings
 from bindloom.sources.object_store import FILE_KEY
 from bindloom.sources.storage import Location
 from bindloom.sources.tables import AppendTable, KeyedTable
-from bindloom.streaming.job import StreamJob, upserting_job
+from bindloom.streaming.job import WATCH_OPTIONS, StreamJob, upserting_job
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE = "bucket_name string, file_name string"
@@ -67,16 +68,16 @@ def watch_uploads(
     '_'; ``loader.ingest_announced`` has none of these limits.
     """
     spark, settings = loader.spark, loader.settings
+    inboxes = inboxes or sorted(set(loader.store.buckets()) - {settings.archive_bucket})
+    any_inbox = "{" + ",".join(inboxes) + "}" if inboxes else "*"
     root = Location(spark, loader.store.uri).qualified()
-    inboxes = inboxes or [name for name in loader.store.buckets() if name != settings.archive_bucket]
-    folders = f"{root}/{{{','.join(inboxes) or '*'}}}/{settings.upload_prefix.rpartition('/')[0]}"
     bucket_and_name = F.split(F.substr("path", F.lit(len(root) + 2)), "/", 2)
     files = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING)
         # The files of a micro-batch that is replayed may be in the archive by now.
-        .options(recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge="36500d")
-        .load(folders)
+        .options(**WATCH_OPTIONS, ignoreMissingFiles=True)
+        .load(f"{root}/{any_inbox}/{posixpath.dirname(settings.upload_prefix)}")
         .select(*[bucket_and_name[place].alias(name) for place, name in enumerate(FILE_KEY)])
     )
 
@@ -84,4 +85,4 @@ def watch_uploads(
         loader.ingest(batch)
 
     writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", progress_dir)
-    return StreamJob(writer, loader.table.read)
+    return StreamJob(spark, writer, loader.table.read)

@@ -1,6 +1,6 @@
 """Small tables that are dense with edge cases.
 
-All of it is made up for the tests, and the broken strings, files and payloads are broken on purpose.
+All of it is made up for the tests; strings, files and payloads are broken on purpose.
 """
 
 import json
@@ -32,13 +32,13 @@ LABELS = [0, 0, 0, 1, 1, None, 2, -1]
 BLOCKS = [None, "", "NCC", "NCC ", "Nc1ccccc1", "OC(=O)CN"]
 SCORES = [None, NAN, -0.1, 1.5, 0.0, 0.0, 0.5, 0.5, 1.0, 0.25, 0.75, 1e-300]
 CHANCES = [NAN, 0.0, 1.0, 0.5, 0.5, 0.25, 0.125, 0.9, 0.7]
-VOCABULARY = ["C", "O ", "\tN", "", "[Dy]\r", "Cl", "(", ")", " c ", "1", " Cl", "[Te]"]
+VOCABULARY = ["C", "O ", "\tN", "", "[Dy]\r", "Cl", "(", ")", "\u00a0c\u2003", "1", " Cl", "[Te]"]
 
 HEADER = "molecule_smiles,protein_name,binds"
 CSV_FILES = {
     "uploads/plain.csv": f"{HEADER}\nCCO,HSA,1\nCCO,HSA,1\nCCN,sEH,0\n",
     "uploads/crlf.csv": f"\r\n{HEADER}\r\nCCO,HSA,1.0\r\n\r\n CC\\ ,BRD4,-1",
-    "uploads/deep/résultats (1).csv": 'binds,note,protein_name,molecule_smiles,binds\n0,"a,b",HSA,C,x',
+    "uploads/deep/été (1).csv": 'binds,note,protein_name,molecule_smiles,binds\n0,"a,b",HSA,C,x',
     "uploads/quotes.csv": f'{HEADER}\n"C,""x"""y"z,"NA",""\nC"C,"HSA"A,"1"\n"open,HSA,1\n"a""',
     "uploads/short.csv": f"{HEADER}\nCCO\n,,\n \nNone,n/a,NaN\nC\rC,HSA,007",
     "uploads/header_only.csv": HEADER,
@@ -134,9 +134,7 @@ def _pair_scores(rng: random.Random) -> list[tuple]:
     def score() -> float | None:
         return rng.choice(SCORES) if rng.random() < 0.5 else rng.random()
 
-    rows = [
-        (rng.choice(MOLECULES), rng.choice(PROTEINS), rng.choice(LABELS), score()) for _ in range(300)
-    ]
+    rows = [(*map(rng.choice, (MOLECULES, PROTEINS, LABELS)), score()) for _ in range(300)]
     rows += [("CCO", "only binders", 1, 0.4), ("CCO", "no binders", 0, 0.6)]
     return [(number, *row, moment(12 * rng.randrange(5))) for number, row in enumerate(rows)]
 
@@ -146,7 +144,8 @@ def _label_scores(rng: random.Random) -> list[tuple]:
         (rng.randrange(4), rng.choices([0, 0, 1, 2], k=3), rng.choices(CHANCES, k=3))
         for _ in range(80)
     ]
-    rows += [(7, [2, 2, 2], [0.5] * 3), (8, [0, 1, 0], [NAN] * 3), (9, [0, None, 0], [0.5, 0.5, None])]
+    rows += [(7, [2, 2, 2], [0.5] * 3), (8, [0, 1, 0], [NAN] * 3)]
+    rows += [(9, [0, None, 0], [0.5, 0.5, None])]
     return [(number, *row) for number, row in enumerate(rows)]
 
 
@@ -171,7 +170,8 @@ def _epoch_outputs(rng: random.Random) -> list[tuple]:
         cells = rng.choices([0, 1], k=width), rng.choices(CHANCES, k=width)
         rows.append((rng.randrange(2), phase, rng.randrange(6), rng.randrange(2), *cells))
     # A tie with the best epoch, a better epoch after the stop, and a stop at the last epoch.
-    for run_id, probs in {5: [0.5, 0.75, 0.75, 0.5, 0.25, 1.0], 6: [0.75, 0.5, NAN, 0.5, 0.5]}.items():
+    runs = {5: [0.5, 0.75, 0.75, 0.5, 0.25, 1.0], 6: [0.75, 0.5, NAN, 0.5, 0.5]}
+    for run_id, probs in runs.items():
         rows += [(run_id, "clf", 2 + epoch, 0, [1], [prob]) for epoch, prob in enumerate(probs)]
     return [(number, *row) for number, row in enumerate(rows)]
 

@@ -44,7 +44,8 @@ def pooled(ids: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
             heads.append(shares / shares.sum(1, keepdims=True) @ value)
         x = x + linear(f"{layer}.out", np.hstack(heads))
         hidden = linear(f"{layer}.dense1", norm(f"{layer}.norm2", x))
-        x = x + linear(f"{layer}.dense2", hidden * (1 + np.vectorize(math.erf)(hidden / 2**0.5)) / 2)
+        activated = hidden * (1 + np.vectorize(math.erf)(hidden / 2**0.5)) / 2
+        x = x + linear(f"{layer}.dense2", activated)
     return x.mean(0)
 
 

@@ -78,7 +78,7 @@ def assert_rows(
     actual_rows, expected_rows = rows_of(actual), in_order(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert _close(got, wanted, tolerance), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)}"
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, query: str) -> None:

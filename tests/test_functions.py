@@ -38,7 +38,8 @@ def test_one_hot(spark):
 
 
 def test_row_hash_knows_where_the_null_is(spark):
-    rows = small_frame(spark, [("a", None), (None, "a"), ("a", ""), ("", "a")], "x string, y string")
+    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a")]
+    rows = small_frame(spark, pairs, "x string, y string")
     assert rows.select(scalars.row_hash(1, "x", "y")).distinct().count() == 4
 
 
@@ -54,7 +55,8 @@ def test_decoding_undoes_encoding_up_to_the_length(spark):
     def there_and_back(smiles):
         return tokens.decode(tokens.encode(smiles, vocabulary, 3), vocabulary)
 
-    assert applied(spark, there_and_back, ["ClC", "CN", "CCCC"], "string") == ["ClC", "C[UNK]", "CCC"]
+    decoded = applied(spark, there_and_back, ["ClC", "CN", "CCCC"], "string")
+    assert decoded == ["ClC", "C[UNK]", "CCC"]
 
 
 def test_a_failing_row_function_gives_the_default(spark):

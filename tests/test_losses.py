@@ -1,13 +1,14 @@
 """The losses reward good predictions, and masked labels play no part in losses or AUROC."""
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from bindloom.functions.losses import focal_loss, true_class_prob
 from bindloom.models.trainer import next_learning_rate
-from bindloom.operators import logged_outputs
+from bindloom.operators import label_outputs, token_outputs
 from bindloom.plans.logs import epochs
 from bindloom.settings import TrainingSettings
 from bindloom.sources.datasets import small_frame
@@ -20,13 +21,16 @@ TOKENS = "batch_id string, token_ids array<int>, targets array<int>, probs array
 def test_binary_focal_loss(spark):
     rows = [(1, 0.99), (0, 0.01), (0, 0.99), (1, 0.0), (1, 1.0), (1, None)]
     loss = focal_loss(true_class_prob("label", "prob"))
-    losses = [row[0] for row in small_frame(spark, rows, "label int, prob double").select(loss).collect()]
+    scored = small_frame(spark, rows, "label int, prob double")
+    losses = [row[0] for row in scored.select(loss).collect()]
     good, bad = -0.25 * 0.01**2 * math.log(0.99), -0.25 * 0.99**2 * math.log(0.01)
     assert losses == pytest.approx([good, good, bad, 25, 0, None])
 
 
-@pytest.mark.parametrize("macro", [True, False])
-def test_multilabel_loss(spark, macro):
+@pytest.mark.parametrize(
+    "loss", [partial(label_outputs.macro_focal_loss, n_labels=2), label_outputs.micro_focal_loss]
+)
+def test_multilabel_loss(spark, loss):
     rows = [
         ("good", [1, 0], [0.999, 0.001]),
         ("good", [0, 1], [0.001, 0.999]),
@@ -35,9 +39,7 @@ def test_multilabel_loss(spark, macro):
         ("masked", [1, 2], [0.999, 0.5]),
         ("masked", [2, 2], [0.3, 0.7]),
     ]
-    outputs = small_frame(spark, rows, LABELS)
-    result = logged_outputs.macro_focal_loss(outputs, 2) if macro else logged_outputs.micro_focal_loss(outputs)
-    losses = dict(rows_of(result.select("batch_id", "loss")))
+    losses = dict(rows_of(loss(small_frame(spark, rows, LABELS)).select("batch_id", "loss")))
     assert losses["good"] < 0.01 < losses["bad"]
     assert losses["masked"] == pytest.approx(losses["good"], rel=1e-3)
 
@@ -47,15 +49,15 @@ def test_token_loss_and_auroc(spark):
     sure = [[0.999 * (token == target) for token in range(5)] for target in targets]
     rows = [("good", [4, 0, 2, 3], targets, sure), ("even", [4, 0, 2, 3], targets, [[0.2] * 5] * 4)]
     outputs = small_frame(spark, rows, TOKENS)
-    losses = dict(rows_of(logged_outputs.token_focal_loss(outputs, 5).select("batch_id", "loss")))
+    losses = dict(rows_of(token_outputs.token_focal_loss(outputs, 5).select("batch_id", "loss")))
     assert losses["good"] < losses["even"] == pytest.approx(-(0.8**2) * math.log(0.2))
-    aurocs = logged_outputs.token_auroc(outputs.where("batch_id = 'good'"), 5)
+    aurocs = token_outputs.token_auroc(outputs.where("batch_id = 'good'"), 5)
     assert_rows(aurocs, [(t, int(t > 1), 1.0 if t > 1 else None, 1.0) for t in range(5)])
 
 
 def test_a_label_with_one_class_has_no_auroc(spark):
     rows = [("a", [1, 0, 1], [0.9, 0.8, 0.5]), ("a", [0, 1, 1], [0.1, 0.2, 0.5])]
-    aurocs = logged_outputs.label_auroc(small_frame(spark, rows, LABELS), 3)
+    aurocs = label_outputs.label_auroc(small_frame(spark, rows, LABELS), 3)
     assert_rows(aurocs.select("label_no", "auroc"), [(0, 1.0), (1, 0.0), (2, None)])
 
 

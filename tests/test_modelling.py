@@ -38,9 +38,11 @@ def plain_adam(features, labels, weights, rate):
 
     mean = square = 0
     for step in range(1, 11):
-        gradient = np.array([loss(weights + 1e-30j * axis).imag for axis in np.eye(len(weights))]) * 1e30
+        nudged = weights + 1e-30j * np.eye(len(weights))
+        gradient = np.array([loss(own).imag for own in nudged]) * 1e30
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        weights = weights - rate * mean / (1 - 0.9**step) / ((square / (1 - 0.999**step)) ** 0.5 + 1e-7)
+        root = np.sqrt(square / (1 - 0.999**step))
+        weights = weights - rate * mean / (1 - 0.9**step) / (root + 1e-7)
         yield step - 1, weights.tolist(), float(loss(weights))
 
 
@@ -48,11 +50,12 @@ def test_fit_token_model_resumes_and_takes_exact_steps(spark, data_dir, tmp_path
     ids, expected = plain_network.read_token_ids(data_dir), []
     for protein in TARGETS:
         if rows := measurements(data_dir, "library_train", protein):
-            counts = np.array([np.bincount(plain_network.encode(m, ids), minlength=44) for m, _ in rows])
+            encoded = [plain_network.encode(smiles, ids) for smiles, _ in rows]
+            counts = np.array([np.bincount(own, minlength=44) for own in encoded])
             features = (counts - counts.mean(0)) / np.where(counts.std(0) > 0, counts.std(0), 1)
             features[:, 0] = 1
             steps = plain_adam(features, np.array([y for _, y in rows]), np.zeros(44), 0.1)
-            expected += [(protein, epoch, len(rows), weights, loss) for epoch, weights, loss in steps]
+            expected += [(protein, epoch, len(rows), *state) for epoch, *state in steps]
     heads.fit_token_model(spark, data_dir, str(tmp_path), epochs=4)
     assert_rows(heads.fit_token_model(spark, data_dir, str(tmp_path)), expected, tolerance=1e-6)
 
@@ -62,12 +65,14 @@ def test_finetune_binding_head_resumes_and_takes_exact_steps(spark, tmp_path):
     weights, ids = plain_network.read_weights(data_dir), plain_network.read_token_ids(data_dir)
     head = np.append(weights["head.weight"], weights["head.bias"])
     for protein in TARGETS:
-        encoded = [(plain_network.encode(m, ids), y) for m, y in measurements(data_dir, "pair_scores", protein)]
+        pairs = measurements(data_dir, "pair_scores", protein)
+        encoded = [(plain_network.encode(smiles, ids), label) for smiles, label in pairs]
         rows = [([*plain_network.pooled(own, weights), 1], y) for own, y in encoded if own.any()]
         steps = plain_adam(*map(np.array, zip(*rows)), head, 0.001)
         expected += [(protein, epoch, len(rows), w[:-1], w[-1], loss) for epoch, w, loss in steps]
     heads.finetune_binding_head(spark, data_dir, str(tmp_path), epochs=4)
-    assert_rows(heads.finetune_binding_head(spark, data_dir, str(tmp_path)), expected, tolerance=1e-7)
+    resumed = heads.finetune_binding_head(spark, data_dir, str(tmp_path))
+    assert_rows(resumed, expected, tolerance=1e-7)
 
 
 def test_the_binding_model_ranks_held_out_rows(spark, tmp_path):
@@ -122,10 +127,10 @@ def test_hidden_tokens_are_guessed_from_context_alone(spark, tmp_path):
     assert model.chances.sum(axis=2) == pytest.approx(1)
 
     logged = rows_of(run_sql(data_dir, "SELECT sample_id, token_ids, targets FROM token_scores"))
-    altered = [
-        (n, 0, [own if t < 0 else 9 for own, t in zip(ids, targets)], [min(t, 0) for t in targets], [])
-        for n, ids, targets in logged
-    ]
+    altered = []
+    for sample_id, ids, targets in logged:
+        is_hidden = np.array(targets) >= 0
+        altered.append((sample_id, 0, np.where(is_hidden, 9, ids), np.where(is_hidden, 9, -1), []))
     blind_dir = write_tables(tmp_path / "blind", token_scores=altered)
     blind = pretraining.train_masked_token_model(spark, blind_dir)
     assert_rows(blind.select("sample_id", "pos", "predicted_id"), [(*r[:2], r[3]) for r in rows])
@@ -133,9 +138,9 @@ def test_hidden_tokens_are_guessed_from_context_alone(spark, tmp_path):
 
 def test_the_network_learns_fingerprints(spark, tmp_path):
     data_dir = sample_dir("sf0.001")
-    first, second = sorted(rows_of(pretraining.train_fingerprint_model(spark, data_dir, str(tmp_path))))
+    first, second = pretraining.train_fingerprint_model(spark, data_dir, str(tmp_path)).collect()
     guessing = 0.25 * 0.5**2 * math.log(2)
-    assert second[3] < first[3] and second[3] < guessing / 3 and second[-1]
+    assert second.val_loss < min(first.val_loss, guessing / 3) and second.is_best
     saved = Network.load(spark, f"{tmp_path}/model.parquet", Vocabulary.from_table(spark, data_dir))
     assert saved.weights["fingerprint_head.weight"].shape == (2048, 32)
 
@@ -183,7 +188,7 @@ def test_nothing_is_published_if_a_step_fails(spark, awkward_dir, tmp_path, monk
 def test_the_workflow_can_train_the_network_in_three_phases(spark, awkward_dir, tmp_path):
     rng = np.random.default_rng(0)
     strings = ["".join(rng.choice(list("CCCCCOOON"), 7)) for _ in range(700)]
-    rows = [(smiles, "HSA", int("N" in smiles), f"plate{n % 2}") for n, smiles in enumerate(strings)]
+    rows = [(text, "HSA", int("N" in text), f"plate{n % 2}") for n, text in enumerate(strings)]
     schema = "molecule_smiles string, protein_name string, active int, plate string"
     known = write_dataset(small_frame(spark, rows[:500], schema), f"{tmp_path}/known.parquet")
     test = write_dataset(small_frame(spark, rows[500:], schema), f"{tmp_path}/test.csv")

@@ -59,7 +59,7 @@ def test_huge_attention_scores_do_not_overflow():
 def test_evaluate_checkpoint(spark, plain_prob, tmp_path):
     data_dir = sample_dir("sf0.001")
     query = "SELECT protein_name, binds, molecule_smiles FROM pair_scores WHERE binds IN (0, 1)"
-    pairs = [(p, label, plain_prob(smiles)) for p, label, smiles in rows_of(run_sql(data_dir, query))]
+    pairs = [(*rest, plain_prob(smiles)) for *rest, smiles in rows_of(run_sql(data_dir, query))]
     pairs = [pair for pair in pairs if pair[2] is not None]
     expected = []
     for protein in {None, *[pair[0] for pair in pairs]}:
@@ -86,7 +86,8 @@ def test_a_checkpoint_must_fit():
 def test_gradients_equal_finite_differences(name):
     size = NetworkSettings(6, sequence_length=7, width=4, heads=2, masking_rate=0.5)
     if name in phases.OBJECTIVES:
-        objective, shapes = partial(phases.OBJECTIVES[name], size), network.tensor_shapes(size, True)
+        objective = partial(phases.OBJECTIVES[name], size)
+        shapes = network.tensor_shapes(size, pretraining=True)
     else:
         objective, shapes = fingerprint_model.binding_loss, {"weight": (2048, 3), "bias": (3,)}
     n_heads = shapes.get("bias", (1,))[0]
@@ -113,4 +114,5 @@ def test_gradients_equal_finite_differences(name):
             nudge[0] = 0  # Padding is never trained.
         up, down = (evaluate({**weights, tensor: weights[tensor] + s * nudge}) for s in (1, -1))
         predicted = np.sum(result.gradients.get(tensor, 0) * nudge)
-        assert predicted == pytest.approx((up.total - down.total) / 2 / result.weight, rel=1e-4, abs=1e-14)
+        observed = (up.total - down.total) / 2 / result.weight
+        assert predicted == pytest.approx(observed, rel=1e-4, abs=1e-14)

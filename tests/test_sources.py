@@ -90,7 +90,8 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path)
 
 
 def test_a_vocabulary_is_one_sorted_file(spark, tmp_path):
-    tokens, path = ["c", "C", "[\U0001f9ea]", "[￮]", "[a\nb]", "[a\rb]", "\\", "C"], tmp_path / "v.txt"
+    tokens = ["c", "C", "[\U0001f9ea]", "[＝]", "[a\nb]", "[a\rb]", "\\", "C"]
+    path = tmp_path / "vocabulary.txt"
     write_vocabulary(small_frame(spark, zip(tokens), "token string"), str(path))
     assert path.read_bytes().count(b"\n") == len(set(tokens))
     assert list(Vocabulary.from_file(spark, str(path)).tokens[3:]) == sorted(set(tokens))
@@ -98,7 +99,7 @@ def test_a_vocabulary_is_one_sorted_file(spark, tmp_path):
 
 def test_every_line_of_an_edited_vocabulary_takes_an_id(spark, tmp_path):
     path = tmp_path / "vocabulary.txt"
-    path.write_bytes("C\r\n\n \tN \nC".encode())
+    path.write_bytes("C\r\n\n \tN\u00a0\nC".encode())
     vocabulary = Vocabulary.from_file(spark, str(path))
     assert vocabulary.tokens == ("[PAD]", "[MASK]", "[UNK]", "C", "", "N", "C")
     assert dict(rows_of(vocabulary.ids()))["C"] == 6

@@ -145,7 +145,8 @@ def test_shuffle_library(spark, data_dir, tmp_path):
     assert all(file_no == 20 * row_no // len(rows) for _, row_no, file_no in rows)
     files = [pq.read_table(file) for file in data_files(tmp_path / "shuffled.parquet")]
     assert [n for file in files for n in file["row_no"].to_pylist()] == list(range(len(rows)))
-    assert not rows or [file["file_no"].unique().to_pylist() for file in files] == [[n] for n in range(20)]
+    if rows:
+        assert [set(file["file_no"].to_pylist()) for file in files] == [{n} for n in range(20)]
 
 
 def test_the_order_is_unrelated_to_the_ids(spark):

@@ -1,7 +1,6 @@
 """Streams count every row once, however late it comes and wherever they stop."""
 
 import json
-import uuid
 
 import pytest
 
@@ -47,8 +46,8 @@ def replay(spark, tmp_path, monkeypatch):
         def restarted():
             return make_job(arriving_rows(spark, f"{tmp_path}/inbox", table), f"{tmp_path}/job")
 
-        for rows in waves:
-            small_frame(spark, rows, TABLES[table]).write.parquet(f"{tmp_path}/inbox/{uuid.uuid4()}")
+        for number, rows in enumerate(waves):
+            small_frame(spark, rows, TABLES[table]).write.parquet(f"{tmp_path}/inbox/{number}")
             if crash:
                 crash_once(monkeypatch, KeyedTable, "upsert", afterwards=crash == "after upsert")
                 with pytest.raises(Exception, match="made-up crash"):
@@ -75,10 +74,9 @@ def test_daily_binder_ratios(replay, crash):
 
 
 def test_daily_confusion_metrics(replay):
-    waves = [
-        [(1, "C", "HSA", 1, 0.9, LATE), (2, "C", "HSA", 1, 0.5, LATE), (3, "C", None, 1, 1.0, LATE)],
-        [(4, "C", "HSA", 0, 0.1, LATE), (5, "C", "HSA", 0, 0.6, EARLY), (6, "C", "HSA", 0, 2.0, LATE)],
-    ]
+    first = [("HSA", 1, 0.9, LATE), ("HSA", 1, 0.5, LATE), (None, 1, 1.0, LATE)]
+    second = [("HSA", 0, 0.1, LATE), ("HSA", 0, 0.6, EARLY), ("HSA", 0, 2.0, LATE)]
+    waves = [[(0, "C", *row) for row in wave] for wave in (first, second)]
     assert_rows(
         replay("pair_scores", waves, monitors.daily_confusion_metrics),
         [(EARLY.date(), "HSA", 0, 1, 0, 0, 0.0, 0.0), (LATE.date(), "HSA", 1, 0, 1, 1, 2 / 3, 0.5)],
@@ -110,7 +108,8 @@ def test_molecule_predictions(spark, replay, vocabulary):
     def make_job(arriving, folder):
         return features.molecule_predictions(arriving, network, folder)
 
-    scores = dict(rows_of(network.score_pairs(small_frame(spark, [("CCO",), ("CN",)], "molecule_smiles string"))))
+    molecules = small_frame(spark, [("CCO",), ("CN",)], "molecule_smiles string")
+    scores = dict(rows_of(network.score_pairs(molecules)))
     assert_rows(
         replay("library_test", waves, make_job, crash="after upsert"),
         [("CCO", 3, 1, scores["CCO"]), ("CN", 1, 2, scores["CN"]), ("", 2, 7, None)],
@@ -130,16 +129,16 @@ def test_upload_work_list(replay, crash):
     )
 
 
-@pytest.mark.parametrize("archived_before_crash", [False, True])
-def test_watched_uploads_load_once_across_a_crash(spark, tmp_path, monkeypatch, archived_before_crash):
+@pytest.mark.parametrize("after_archiving", [False, True])
+def test_watched_uploads_load_once_across_a_crash(spark, tmp_path, monkeypatch, after_archiving):
     store = tmp_path / "store"
     loader = UploadLoader(spark, ObjectStore.at(str(store)), f"{tmp_path}/assays")
 
     def catch_up():
         uploads.watch_uploads(loader, f"{tmp_path}/progress").catch_up()
 
-    put(store, {"in/uploads/a é%20.csv": f"{HEADER}C,HSA,1", "in/elsewhere/b.csv": f"{HEADER}N,HSA,1"})
-    crash_once(monkeypatch, ObjectStore, "move", archived_before_crash)
+    put(store, dict.fromkeys(["in/uploads/a é%20.csv", "in/elsewhere/b.csv"], f"{HEADER}C,HSA,1"))
+    crash_once(monkeypatch, ObjectStore, "move", after_archiving)
     with pytest.raises(Exception, match="made-up crash"):
         catch_up()
     rows = parquet_bytes(molecule_smiles=["CC"], protein_name=["sEH"], binds=[0])

@@ -28,7 +28,8 @@ def run(spark):
         return BatchLoss(np.abs(gaps).sum(), len(gaps), {"w": np.sign(gaps).mean(keepdims=True)})
 
     def shards(goal):
-        return Shards(spark.range(8, numPartitions=2).selectExpr(f"id AS {DRAW}", f"{goal} AS goal"), 2)
+        examples = spark.range(8, numPartitions=2).selectExpr(f"id AS {DRAW}", f"{goal} AS goal")
+        return Shards(examples, 2)
 
     def start(folder, **changes):
         settings = replace(TrainingSettings(learning_rate=0.5, batch_size=2), **changes)

@@ -32,16 +32,18 @@ def test_id_mapping(spark, data_dir, tmp_path):
     for kind, column in id_mapping.KINDS.items():
         own = sorted((number, batch, text) for k, text, batch, number in rows if k == kind)
         query = f"SELECT {column}, min(experimental_batch) FROM assay_results GROUP BY 1"
-        debuts = {text: batch for text, batch in rows_of(run_sql(data_dir, query)) if text is not None}
+        debuts = dict(rows_of(run_sql(data_dir, query)))
+        debuts.pop(None, None)
         assert {text: batch for _, batch, text in own} == debuts
         assert [row[:2] for row in own] == list(enumerate(sorted(debuts.values())))
 
     ids = {(kind, text): number for kind, text, _, number in rows}
     assays = read_table(spark, data_dir, "assay_results")
-    assert_rows(
-        spark.read.parquet(f"{tmp_path}/assays_by_id.parquet"),
-        [(*rest, ids.get(("molecule", m)), ids.get(("protein", p))) for m, p, *rest in rows_of(assays)],
-    )
+    encoded = [
+        (*rest, ids.get(("molecule", smiles)), ids.get(("protein", protein)))
+        for smiles, protein, *rest in rows_of(assays)
+    ]
+    assert_rows(spark.read.parquet(f"{tmp_path}/assays_by_id.parquet"), encoded)
     assert id_mapping.IdMapping(spark, f"{tmp_path}/id_mapping").extend(assays) == 0
 
 
