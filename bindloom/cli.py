@@ -33,10 +33,14 @@ class Commands:
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark, self._settings = spark, settings
 
-    def ingest(self, store: str, events: str, table: str) -> None:
-        """Load and archive the uploads that a dataset of arrival events names."""
-        announcements = read_dataset(self._spark, events, {"payload": "string"})
-        self._loader(store, table).ingest_announced(announcements).rejected().show(truncate=False)
+    def ingest(self, store: str, table: str, events: str | None = None) -> None:
+        """Load and archive all waiting uploads, or those that a dataset of events names."""
+        loader = self._loader(store, table)
+        if events:
+            load = loader.ingest_announced(read_dataset(self._spark, events, {"payload": "string"}))
+        else:
+            load = loader.sweep()
+        load.rejected().show(truncate=False)
 
     def watch(self, store: str, table: str, progress: str, every: str | None = None) -> None:
         """Load and archive new uploads, once or at an interval such as '5 minutes'."""

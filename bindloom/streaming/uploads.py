@@ -10,12 +10,16 @@ from bindloom.functions.events import announced_file, awaits_loading
 from bindloom.plans.ingestion.loader import UploadLoader
 from bindloom.settings import IngestSettings
 from bindloom.sources.object_store import FILE_KEY
+from bindloom.sources.scratch import materialize
 from bindloom.sources.storage import Location
-from bindloom.sources.tables import AppendTable, KeyedTable
+from bindloom.sources.tables import KeyedTable
 from bindloom.streaming.job import WATCH_OPTIONS, StreamJob, upserting_job
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE = "bucket_name string, file_name string"
+_WORK_LIST = (
+    "bucket_name string, file_name string, first_time timestamp, last_time timestamp, "
+    "n_events bigint, n_deliveries bigint"
+)
 
 
 def upload_work_list(
@@ -23,27 +27,25 @@ def upload_work_list(
 ) -> StreamJob:
     """Turn at-least-once arrival events into a table that names each uploaded file once.
 
-    An event may be delivered again at any time, so the events seen are kept in a stored log
-    and not in the stream's memory.
+    An event may be delivered again at any time, so the ids that have been seen are kept in a
+    stored table and not in the stream's memory.
     """
     spark = events.sparkSession
-    totals = "first_time timestamp, last_time timestamp, n_events bigint, n_deliveries bigint"
-    work_list = KeyedTable(spark, f"{folder}/table", f"{_FILE}, {totals}", FILE_KEY)
-    deliveries = f"event_id bigint, event_time timestamp, {_FILE}, count bigint"
-    event_log = AppendTable(spark, f"{folder}/events", deliveries)
+    work_list = KeyedTable(spark, f"{folder}/table", _WORK_LIST, FILE_KEY)
+    seen = KeyedTable(spark, f"{folder}/seen", "event_id bigint, first_commit bigint", ["event_id"])
 
     def changes(batch: DataFrame) -> DataFrame:
+        # An event counts in the commit that first saw it, also when that commit is tried again.
         commit = work_list.last_commit() + 1
-        if event_log.last_commit() < commit:
-            event_log.append(batch.groupBy(*batch.columns).count())
-        logged = event_log.history()
-        arrived = logged.where(F.col("commit") == commit)
-        new = arrived.join(logged.where(F.col("commit") < commit), "event_id", "left_anti")
-        times = [F.col("event_time").alias(name) for name in ("first_time", "last_time")]
+        is_new = F.col("first_commit") == commit
+        counted = batch.groupBy(*batch.columns).count()
+        known = counted.join(seen.read(only=counted.select("event_id")), "event_id", "left")
+        arrived = materialize(known.fillna(commit, "first_commit"))
+        seen.upsert(arrived.where(is_new).select("event_id", "first_commit"))
+        added = arrived.select(*FILE_KEY, "event_time", "event_time", is_new.cast("int"), "count")
         return (
             work_list.read(only=arrived.select(FILE_KEY).distinct())
-            .union(arrived.select(*FILE_KEY, *times, F.lit(0), "count"))
-            .union(new.select(*FILE_KEY, *times, F.lit(1), F.lit(0)))
+            .union(added)
             .groupBy(FILE_KEY)
             .agg(
                 F.min("first_time").alias("first_time"),
@@ -65,10 +67,10 @@ def watch_uploads(
 
     These default to all buckets but the archive. Rejected files stay, and ``loader.receipts`` says
     why. Spark lists each path once and passes over empty files and names that start with '.' or
-    '_'; ``loader.ingest_announced`` has none of these limits.
+    '_'; ``loader.sweep`` picks those up.
     """
     spark, settings = loader.spark, loader.settings
-    inboxes = inboxes or sorted(set(loader.store.buckets()) - {settings.archive_bucket})
+    inboxes = inboxes or loader.inboxes()
     any_inbox = "{" + ",".join(inboxes) + "}" if inboxes else "*"
     root = Location(spark, loader.store.uri).qualified()
     bucket_and_name = F.split(F.substr("path", F.lit(len(root) + 2)), "/", 2)
