@@ -44,11 +44,12 @@ class Commands:
 
     def watch(self, store: str, table: str, progress: str, every: str | None = None) -> None:
         """Load and archive new uploads, once or at an interval such as '5 minutes'."""
-        job = watch_uploads(self._loader(store, table), progress)
+        loader = self._loader(store, table)
+        job = watch_uploads(loader, progress)
+        job.catch_up()
+        loader.sweep()
         if every:
             job.start(every).awaitTermination()
-        else:
-            job.catch_up()
 
     def export(self, table: str, target: str) -> None:
         """Copy a catalog table to a .parquet or .csv folder."""
@@ -76,15 +77,15 @@ class Commands:
     def train(
         self,
         table: str,
-        test: str,
         work: str,
         publish: str,
+        test: str | None = None,
         target: str = "binds",
         vocabulary: str | None = None,
     ) -> None:
         """Train, test and publish a model: the token network if a vocabulary is given."""
         tokens = self._vocabulary(vocabulary)
-        workflow = TrainingWorkflow(table, test, work, publish, target, self._settings, tokens)
+        workflow = TrainingWorkflow(table, work, publish, test, target, self._settings, tokens)
         workflow.run(self._spark).show()
 
     def score(self, model: str, source: str, target: str, vocabulary: str | None = None) -> None:

@@ -37,16 +37,14 @@ def ratio(part: ColumnOrName, whole: ColumnOrName, undefined: float | None = Non
 
 def count_reached(value: ColumnOrName, bounds: Sequence[int]) -> Column:
     """How many of the ascending ``bounds`` are at most ``value``, by binary search."""
-    value = as_column(value)
+    strides = [2**power for power in reversed(range(len(bounds).bit_length()))]
+    ordered = constant(list(bounds), "array<bigint>")
 
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        below, above = search(low, middle), search(middle + 1, high)
-        return F.when(value < bounds[middle], below).otherwise(above)
+    def advance(count: Column, stride: Column) -> Column:
+        is_reached = F.get(ordered, count + stride - 1) <= as_column(value)
+        return F.when(is_reached, count + stride).otherwise(count)
 
-    return search(0, len(bounds))
+    return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
 
 
 def one_hot(class_id: ColumnOrName, n_classes: int) -> Column:

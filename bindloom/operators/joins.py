@@ -39,9 +39,11 @@ def salted_join(
     hot = constant(hashes.stat.freqItems(["hash"], _HOT_SHARE).first()[0], "array<bigint>")
     table, keys = _renamed_keys(table, on)
 
-    # A row's partition makes a salt that a retried task repeats, and that also parts exact copies.
+    # A retried task repeats this salt, and exact copies of a row part by the task that reads them.
+    hashable = [rows[f"`{name}`"] for name, data_type in rows.dtypes if "map<" not in data_type]
+    scatter = F.pmod(F.xxhash64(*hashable) % n_salts + F.spark_partition_id(), F.lit(n_salts))
     row_hash, key_hash = F.xxhash64(*on), F.xxhash64(*keys)
-    salt = F.when(F.array_contains(hot, row_hash), F.spark_partition_id() % n_salts).otherwise(0)
+    salt = F.when(F.array_contains(hot, row_hash), scatter).otherwise(0)
     last_salt = F.when(F.array_contains(hot, key_hash), n_salts - 1).otherwise(0)
     routed = rows.withColumn("_route", row_hash.bitwiseXOR(salt))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.scalars import ColumnOrName, constant, count_reached, row_hash
 from bindloom.operators.ordering import Ordered
-from bindloom.operators.parallel import shuffle_width, spread
+from bindloom.operators.parallel import shuffle_width
 from bindloom.sources.datasets import small_frame
 
 DRAW = "_draw"
@@ -46,7 +46,7 @@ def number_copies(df: DataFrame, name: str, chunk: int = 10_000) -> DataFrame:
         "_first", F.explode(F.sequence(F.lit(0), last, F.lit(chunk)))
     )
     numbers = F.sequence("_first", F.least(F.col("_first") + (chunk - 1), last))
-    chunks = few.unionByName(spread(many, *many.columns))
+    chunks = few.unionByName(many.repartition(shuffle_width(df.sparkSession)))
     return chunks.select(*df.columns, F.explode(numbers).alias(name))
 
 
@@ -89,7 +89,7 @@ class DrawCensus:
             self._draws.sparkSession, zip(buckets, places), "bucket bigint, place bigint"
         )
         found = (
-            self._draws.where(F.col("bucket").isin(buckets))
+            self._draws.where(F.col("bucket").isin(set(buckets)))
             .withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy(DRAW)))
             .join(F.broadcast(wanted), ["bucket", "place"])
         )

@@ -18,6 +18,9 @@ from bindloom.operators.parallel import shuffle_width
 from bindloom.sources.scratch import materialize
 
 _RANGES_PER_TASK = 4
+# For more ranges every task's quantile sketch would be large, so the edges come from a sample.
+_MAX_RANGES_UNSAMPLED = 1024
+_SAMPLED_ROWS_PER_RANGE = 50
 
 
 def class_counts(label: str = "binds") -> list[Column]:
@@ -27,6 +30,9 @@ def class_counts(label: str = "binds") -> list[Column]:
 
 def _score_ranges(scored: DataFrame, score: str) -> Bucketizer:
     n_ranges = _RANGES_PER_TASK * shuffle_width(scored.sparkSession)
+    if n_ranges > _MAX_RANGES_UNSAMPLED:
+        sampled_share = _SAMPLED_ROWS_PER_RANGE * n_ranges / max(scored.count(), 1)
+        scored = scored.sample(min(sampled_share, 1.0), seed=0)
     shares = [step / n_ranges for step in range(1, n_ranges)]
     edges = sorted(set(scored.approxQuantile(score, shares, 0.5 / n_ranges))) or [0.0]
     splits = [float("-inf"), *edges, float("inf")]
@@ -56,7 +62,8 @@ class Ranking:
         """
         ranges = _score_ranges(scored if ranges_from is None else ranges_from, score)
         counts = scored.groupBy(*groups, F.col(score).cast("double").alias("score"))
-        return cls(ranges.transform(counts.agg(*class_counts(label))), list(groups))
+        ranged = ranges.transform(counts.agg(*class_counts(label)))
+        return cls(ranged.withColumn("score_range", F.col("score_range").cast("int")), list(groups))
 
     def materialized(self) -> "Ranking":
         """The same ranking, counted once for several results."""
@@ -67,8 +74,7 @@ class Ranking:
         return replace(self, counts=self.counts.where(condition))
 
     def _best_first(self) -> Ordered:
-        bucket = -F.col("score_range").cast("int")
-        return Ordered.of(self.counts, self.groups, bucket, -F.col("score"))
+        return Ordered.of(self.counts, self.groups, -F.col("score_range"), -F.col("score"))
 
     def auroc(self, **sums: Column) -> DataFrame:
         """Per group ``sample_size``, ``n_positive`` and ``auroc``, which needs both classes.

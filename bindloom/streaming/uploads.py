@@ -66,8 +66,8 @@ def watch_uploads(
     """Load and archive every file that appears in the upload folder of the ``inboxes``.
 
     These default to all buckets but the archive. Rejected files stay, and ``loader.receipts`` says
-    why. Spark lists each path once and passes over empty files and names that start with '.' or
-    '_'; ``loader.sweep`` picks those up.
+    why. Spark's file source reports each path only once, and passes over empty files and names
+    that start with '.' or '_'. Run ``loader.sweep`` while the stream is stopped to pick those up.
     """
     spark, settings = loader.spark, loader.settings
     inboxes = inboxes or loader.inboxes()

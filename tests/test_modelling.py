@@ -190,17 +190,16 @@ def test_the_workflow_can_train_the_network_in_three_phases(spark, awkward_dir,
     strings = ["".join(rng.choice(list("CCCCCOOON"), 7)) for _ in range(700)]
     rows = [(text, "HSA", int("N" in text), f"plate{n % 2}") for n, text in enumerate(strings)]
     schema = "molecule_smiles string, protein_name string, active int, plate string"
-    known = write_dataset(small_frame(spark, rows[:500], schema), f"{tmp_path}/known.parquet")
-    test = write_dataset(small_frame(spark, rows[500:], schema), f"{tmp_path}/test.csv")
+    known = write_dataset(small_frame(spark, rows, schema), f"{tmp_path}/known.parquet")
     settings = Settings(
-        split=SplitSettings(stratify_by="plate"),
+        split=SplitSettings(test_share=0.25, stratify_by="plate"),
         network=NetworkSettings(sequence_length=8, width=8, heads=2, layers=1),
         training=TrainingSettings(epochs=3, learning_rate=0.02),
     )
     vocabulary = Vocabulary(read_table(spark, awkward_dir, "vocab_lines"))
     folders = f"{tmp_path}/work", f"{tmp_path}/release"
     job = workflow.TrainingWorkflow(
-        f"parquet.`{known.path}`", test.path, *folders, "active", settings, vocabulary
+        f"parquet.`{known.path}`", *folders, None, "active", settings, vocabulary
     )
     assert job.run(spark).first().auroc > 0.95
     val_metrics = json.loads((tmp_path / "release/val_metrics.json").read_text())

@@ -39,6 +39,11 @@ def test_salted_join(rows, table, how):
     assert largest_partition_share(joined) < 0.2
 
 
+def test_exact_copies_and_a_single_input_task_are_salted_too(rows, table):
+    for skewed in (rows.select("key"), rows.coalesce(1)):
+        assert largest_partition_share(salted_join(skewed, table, ["key"])) < 0.2
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("10MB", True), ("1k", False), ("-1", False)])
 def test_a_lookup_is_broadcast_only_within_the_limit(rows, table, set_conf, limit, is_broadcast):
     set_conf("spark.sql.autoBroadcastJoinThreshold", limit)
@@ -77,6 +82,14 @@ def test_scores_crowded_into_a_narrow_band_are_still_shared_out(rows):
     assert largest_partition_share(Ranking.of(scored, ["key"]).thresholds()) < 0.25
 
 
+def test_a_wide_cluster_gets_fine_and_even_score_ranges(spark, set_conf):
+    scored = spark.range(200_000).selectExpr("id % 2 AS binds", "pow(id / 2e5, 9) AS prob")
+    set_conf("spark.sql.shuffle.partitions", "300")
+    counts = Ranking.of(scored).counts.groupBy("score_range").count()
+    sizes = [size for _, size in counts.collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 200_000 / 300
+
+
 def test_a_stratum_of_identical_rows_is_split_by_many_tasks(rows):
     assigned = assign_splits(rows.select("key"), SplitSettings(stratify_by="key"))
     assert largest_partition_share(assigned) < 0.25

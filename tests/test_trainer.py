@@ -31,10 +31,10 @@ def run(spark):
         examples = spark.range(8, numPartitions=2).selectExpr(f"id AS {DRAW}", f"{goal} AS goal")
         return Shards(examples, 2)
 
-    def start(folder, **changes):
+    def start(folder, goal=10, **changes):
         settings = replace(TrainingSettings(learning_rate=0.5, batch_size=2), **changes)
-        checkpoints = Checkpoints(spark, str(folder), "toy")
-        return train(distance, {"w": np.zeros(1)}, shards(10), shards(2), settings, checkpoints)
+        checkpoints = Checkpoints(spark, str(folder), "toy", {"goal": goal})
+        return train(distance, {"w": np.zeros(1)}, shards(goal), shards(2), settings, checkpoints)
 
     return start
 
@@ -56,6 +56,12 @@ def test_a_resumed_run_equals_an_unbroken_one(run, tmp_path):
     assert resumed == unbroken == run(tmp_path / "broken")
 
 
+def test_checkpoints_of_other_inputs_are_not_resumed(run, tmp_path):
+    run(tmp_path, epochs=1)
+    with pytest.raises(ValueError, match="other inputs"):
+        run(tmp_path, goal=11)
+
+
 def test_first_epoch_and_several_syncs(run, tmp_path):
     result = run(tmp_path, first_epoch=8, syncs_per_epoch=2)
     assert [epoch.epoch_no for epoch in result.history] == [8, 9]
