@@ -5,14 +5,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindloom.functions.losses import EPSILON, clipped_prob, log_loss, true_class_prob
-from bindloom.functions.scalars import constant, logistic
+from bindloom.functions.scalars import logistic
+from bindloom.models.arrays import to_bit_matrix, to_lists
 from bindloom.operators.parallel import cached, concurrently
+from bindloom.operators.tasks import batch_function
 from bindloom.schemas import FINGERPRINT_BITS
 
 # A fit takes dozens of passes, and on fewer examples than this a task costs more than its work.
@@ -52,20 +56,26 @@ def fit_candidates(examples: DataFrame, penalties: Sequence[float]) -> list[Cand
         fits = [partial(fit, training, penalty) for penalty in penalties]
         models = concurrently(examples.sparkSession, *fits)
 
-    def mean(loss: str, is_val: bool) -> Column:
+    def mean_loss(place: int, is_val: bool) -> Column:
+        loss = log_loss(true_class_prob("binds", clipped_prob(logistic(F.col("logits")[place]))))
         weight = F.when(F.col("is_val") == is_val, F.col("count"))
-        return F.sum(weight * F.col(loss)) / F.sum(weight)
+        return F.sum(weight * loss) / F.sum(weight)
 
-    losses = {f"loss{place}": _row_loss(model) for place, model in enumerate(models)}
-    means = [F.struct(mean(loss, False), mean(loss, True)) for loss in losses]
-    measured = examples.withColumns(losses).agg(*means).first()
+    means = [F.struct(mean_loss(at, False), mean_loss(at, True)) for at in range(len(models))]
+    measured = _with_logits(examples, models).agg(*means).first()
     return [Candidate(model, *both) for model, both in zip(models, measured)]
 
 
-def _row_loss(model: LogisticRegressionModel) -> Column:
-    weights = constant(model.coefficients.toArray().tolist(), "array<double>")
-    logit = F.aggregate("fp_bits", F.lit(model.intercept), lambda total, bit: total + weights[bit])
-    return log_loss(true_class_prob("binds", clipped_prob(logistic(logit))))
+def _with_logits(examples: DataFrame, models: Sequence[LogisticRegressionModel]) -> DataFrame:
+    """Add ``logits``, with an entry for each model."""
+    weights = np.column_stack([model.coefficients.toArray() for model in models])
+    intercepts = np.array([model.intercept for model in models])
+
+    def logits(fingerprints: pa.ListArray) -> pa.ListArray:
+        return to_lists(to_bit_matrix(fingerprints, FINGERPRINT_BITS) @ weights + intercepts)
+
+    predict = batch_function(examples.sparkSession, logits, "array<double>", batch_size=256)
+    return examples.withColumn("logits", predict("fp_bits"))
 
 
 def constant_log_loss(predicted_share: float, true_share: float) -> float:

@@ -41,15 +41,21 @@ def hidden_positions(
     )
 
 
-def token_auroc(outputs: DataFrame, vocabulary_size: int) -> DataFrame:
-    """One-against-rest AUROC of every ``token_id`` over the hidden positions, and their mean."""
+def token_auroc(
+    outputs: DataFrame, vocabulary_size: int, undefined: float | None = None
+) -> DataFrame:
+    """One-against-rest AUROC of every ``token_id`` over the hidden positions, and their mean.
+
+    In the mean, a token without an AUROC counts as ``undefined``, or not at all.
+    """
     cells = (
         hidden_positions(outputs, vocabulary_size)
         .select("target_id", F.posexplode("probs").alias("token_id", "prob"))
         .withColumn("label", (F.col("target_id") == F.col("token_id")).cast("int"))
     )
     per_token = Ranking.of(cells, ["token_id"], "label").auroc()
-    return for_every_class(per_token, "token_id", range(vocabulary_size)).drop("sample_size")
+    complete = for_every_class(per_token, "token_id", range(vocabulary_size), undefined)
+    return complete.drop("sample_size")
 
 
 def _token_weight() -> Column:

@@ -55,10 +55,12 @@ def test_token_loss_and_auroc(spark):
     assert_rows(aurocs, [(t, int(t > 1), 1.0 if t > 1 else None, 1.0) for t in range(5)])
 
 
-def test_a_label_with_one_class_has_no_auroc(spark):
+@pytest.mark.parametrize(("undefined", "mean"), [(None, 1 / 2), (0.0, 1 / 3)])
+def test_a_label_with_one_class_has_no_auroc(spark, undefined, mean):
     rows = [("a", [1, 0, 1], [0.9, 0.8, 0.5]), ("a", [0, 1, 1], [0.1, 0.2, 0.5])]
-    aurocs = label_outputs.label_auroc(small_frame(spark, rows, LABELS), 3)
-    assert_rows(aurocs.select("label_no", "auroc"), [(0, 1.0), (1, 0.0), (2, None)])
+    aurocs = label_outputs.label_auroc(small_frame(spark, rows, LABELS), 3, undefined=undefined)
+    expected = [(0, 1.0, mean), (1, 0.0, mean), (2, None, mean)]
+    assert_rows(aurocs.select("label_no", "auroc", "macro_auroc"), expected)
 
 
 def test_the_replayed_schedule_is_the_trainers(spark):
