@@ -150,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, or else on the command line."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(bindloom.__name__).setLevel(logging.INFO)

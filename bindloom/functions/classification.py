@@ -28,19 +28,23 @@ def confusion_counts(n_positive: Column, n_negative: Column, called: Column) ->
 
 
 def precision() -> Column:
+    """The share of binders among the rows that were called binders."""
     return ratio("tp", F.col("tp") + F.col("fp"), 0.0)
 
 
 def recall() -> Column:
+    """The share of the binders that were called."""
     return ratio("tp", F.col("tp") + F.col("fn"), 0.0)
 
 
 def f1_score() -> Column:
+    """The harmonic mean of precision and recall."""
     twice_tp = 2 * F.col("tp")
     return ratio(twice_tp, twice_tp + F.col("fp") + F.col("fn"), 0.0)
 
 
 def matthews_correlation() -> Column:
+    """The correlation of calls and labels, from -1 to 1."""
     # The product of four counts overflows a bigint at about 100,000 rows.
     tn, fp, fn, tp = (F.col(name).cast("double") for name in ("tn", "fp", "fn", "tp"))
     return ratio(tp * tn - fp * fn, F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)), 0.0)

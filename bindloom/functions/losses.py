@@ -21,10 +21,12 @@ def true_class_prob(label: ColumnOrName, prob: ColumnOrName) -> Column:
 
 
 def clipped_prob(prob: ColumnOrName, epsilon: float = EPSILON) -> Column:
+    """The probability in double precision, at least ``epsilon`` away from 0 and 1."""
     return clip(as_column(prob).cast("double"), epsilon, 1 - epsilon)
 
 
 def log_loss(true_prob: Column) -> Column:
+    """The negative log of the chance given to the truth, at most ``MAX_LOG_LOSS``."""
     return F.when(true_prob == 0, MAX_LOG_LOSS).otherwise(clip(-F.ln(true_prob), 0, MAX_LOG_LOSS))
 
 

@@ -10,6 +10,7 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """The column, given either as itself or by name."""
     return F.col(column) if isinstance(column, str) else column
 
 

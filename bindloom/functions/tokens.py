@@ -64,6 +64,7 @@ def encode(
 
 
 def padding_mask(ids: ColumnOrName) -> Column:
+    """True at each position that holds padding."""
     return F.transform(ids, lambda token_id: token_id == PAD_ID)
 
 

@@ -50,9 +50,11 @@ class TokenContextModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TokenContextModel":
+        """Read a model that ``save`` has written."""
         return cls(**read_checkpoint(spark, path)[0])
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the table of chances as one checkpoint file."""
         write_checkpoint(spark, path, {"chances": self.chances})
 
     def _fill(self, contexts: pa.ListArray) -> pa.ListArray:

@@ -29,6 +29,7 @@ _CSV_OPTIONS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -116,6 +117,7 @@ class Dataset:
     n_rows: int
 
     def read(self) -> DataFrame:
+        """The rows in the files, with the types that they were written with."""
         if dataset_format(self.path) == "parquet":
             return self.spark.read.schema(self.schema).parquet(self.path)
         types = {column.name: column.dataType.simpleString() for column in self.schema}

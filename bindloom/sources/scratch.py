@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from bindloom.sources.storage import Location
+from bindloom.sources.storage import TemporaryFolder
 
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,13 +27,16 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's scratch folder, which goes when the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _application_folders:
-        shared = Location(spark, shared_folder(spark))
-        _application_folders[context] = shared.make_temporary_folder("bindloom")
-    return f"{_application_folders[context]}/{label}-{uuid.uuid4().hex}"
+        _application_folders[context] = TemporaryFolder(spark, shared_folder(spark)).path
+    return _application_folders[context]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's scratch folder, which goes when the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -42,6 +49,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The rows are kept as Parquet, so later passes read only the columns they need.
     """
-    path = scratch_path(df.sparkSession, "frame")
+    spark = df.sparkSession
+    path = f"{_scoped_folder.get() or _application_folder(spark)}/frame-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_frames(spark: SparkSession) -> Iterator[None]:
+    """Keep the frames that this thread materializes only for the block, as endless jobs must."""
+    with closing(TemporaryFolder(spark, _application_folder(spark))) as folder:
+        token = _scoped_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)

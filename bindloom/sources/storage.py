@@ -1,6 +1,6 @@
 """Small files and folders on any file system that Spark can reach.
 
-Nothing here deletes: output that is replaced is kept in a ``_replaced`` folder beside it.
+Only a ``TemporaryFolder`` is ever deleted. Replaced output is kept in ``_replaced`` beside it.
 """
 
 import json
@@ -44,13 +44,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
-    def make_temporary_folder(self, label: str) -> str:
-        """Make a new folder below this one, which lasts until the application ends."""
-        folder = Location(self._spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._hadoop_path)
-        return folder.path
-
     def rename(self, target: str) -> None:
         """Move the file or folder to ``target``, which must not exist."""
         destination = Location(self._spark, target)
@@ -71,6 +64,19 @@ class Location:
                 stream.write(chunk)
 
 
+class TemporaryFolder(Location):
+    """A new folder below ``parent``, which lasts until it is closed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/bindloom-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    def close(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)
+
+
 @contextmanager
 def staged(spark: SparkSession, target: str, replace: bool = True) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes ``target`` if the block succeeds.
@@ -94,4 +100,5 @@ def write_file(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
 
 
 def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Write a small value as one JSON file."""
     write_file(spark, path, [json.dumps(value, indent=2, allow_nan=False).encode()])

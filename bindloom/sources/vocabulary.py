@@ -30,10 +30,12 @@ class Vocabulary:
 
     @classmethod
     def from_table(cls, spark: SparkSession, data_dir: str) -> "Vocabulary":
+        """The vocabulary in a data folder's ``vocab_lines``."""
         return cls(read_table(spark, data_dir, "vocab_lines"))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "Vocabulary":
+        """The vocabulary in a text file."""
         lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
         numbered = spark.read.text(path, wholetext=True).select(F.posexplode(lines))
         text = F.replace("col", F.lit(_LINE_BREAK_ESCAPE), F.lit("\n"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bindloom.schemas import TABLES
+from bindloom.sources.scratch import short_lived_frames
 from bindloom.sources.tables import KeyedTable
 
 # By default Spark passes over files that are a week older than the newest. Here none is too late.
@@ -63,7 +64,8 @@ def upserting_job(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.last_commit():
-            table.upsert(changes(batch))
+            with short_lived_frames(table.spark):
+                table.upsert(changes(batch))
         else:
             # The table has these rows, but the stream's own state advances only if they are read.
             batch.write.format("noop").mode("append").save()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bindloom.sources import datasets, scratch
 from bindloom.sources.datasets import read_dataset, small_frame, write_dataset
+from bindloom.sources.storage import Location
 from bindloom.sources.tables import AppendTable, KeyedTable
 from bindloom.sources.tensors import read_checkpoint, write_checkpoint
 from bindloom.sources.vocabulary import Vocabulary, write_vocabulary
@@ -120,6 +121,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_short_lived_frames_go_and_others_stay(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.short_lived_frames(spark):
+        (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists() and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
