@@ -1,6 +1,5 @@
 """Choosing the L2 penalty of a logistic regression on fingerprints by its validation loss."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +11,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindloom.functions.losses import EPSILON, clipped_prob, log_loss, true_class_prob
+from bindloom.functions.losses import clipped_prob, log_loss, true_class_prob
 from bindloom.functions.scalars import logistic
 from bindloom.models.arrays import to_bit_matrix, to_lists
 from bindloom.operators.parallel import cached, concurrently
@@ -76,9 +75,3 @@ def _with_logits(examples: DataFrame, models: Sequence[LogisticRegressionModel])
 
     predict = batch_function(examples.sparkSession, logits, "array<double>", batch_size=256)
     return examples.withColumn("logits", predict("fp_bits"))
-
-
-def constant_log_loss(predicted_share: float, true_share: float) -> float:
-    """The mean log loss of giving every row the same chance of binding."""
-    chance = min(max(predicted_share, EPSILON), 1 - EPSILON)
-    return -true_share * math.log(chance) - (1 - true_share) * math.log(1 - chance)

@@ -39,7 +39,8 @@ def salted_join(
     hot = constant(hashes.stat.freqItems(["hash"], _HOT_SHARE).first()[0], "array<bigint>")
     table, keys = _renamed_keys(table, on)
 
-    # A retried task repeats this salt, and exact copies of a row part by the task that reads them.
+    # The salt comes from the row and its partition: a retried task repeats it, and exact copies
+    # in different partitions get different salts.
     hashable = [rows[f"`{name}`"] for name, data_type in rows.dtypes if "map<" not in data_type]
     scatter = F.pmod(F.xxhash64(*hashable) % n_salts + F.spark_partition_id(), F.lit(n_salts))
     row_hash, key_hash = F.xxhash64(*on), F.xxhash64(*keys)

@@ -1,14 +1,15 @@
 """Choosing each protein's regularised fingerprint classifier on held-out rows."""
 
-from collections import Counter
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindloom.functions.labels import is_measurement
-from bindloom.models.regularized import constant_log_loss, fit_candidates
+from bindloom.functions.losses import clipped_prob, log_loss
+from bindloom.functions.scalars import ratio
+from bindloom.models.regularized import fit_candidates
 from bindloom.operators.molecules import with_ngram_fingerprint
 from bindloom.operators.parallel import concurrently, spread
 from bindloom.operators.random_order import with_draw
@@ -38,6 +39,28 @@ def _weighted_examples(measurements: DataFrame, val_share: float, seed: int) ->
     return materialize(fingerprints.select("fp_bits", F.inline("cells")))
 
 
+def _baselines(examples: DataFrame) -> DataFrame:
+    """Per protein with both classes: its split sizes, and the loss of predicting one chance."""
+
+    def total(amount: Column, is_val: bool) -> Column:
+        return F.sum(F.when(F.col("is_val") == is_val, amount))
+
+    rows, binders = F.col("count"), F.col("count") * F.col("binds")
+    chance = clipped_prob(ratio(total(binders, False), total(rows, False)))
+    val_share = ratio(total(binders, True), total(rows, True))
+    return (
+        examples.groupBy("protein_name")
+        .agg(
+            total(rows, False).alias("n_train"),
+            total(rows, True).alias("n_val"),
+            (val_share * log_loss(chance) + (1 - val_share) * log_loss(1 - chance)).alias("loss"),
+            (F.min("binds") < F.max("binds")).alias("has_both"),
+        )
+        .where("has_both")
+        .drop("has_both")
+    )
+
+
 def select_model_by_validation(
     spark: SparkSession,
     data_dir: str,
@@ -53,24 +76,16 @@ def select_model_by_validation(
     assays = read_table(spark, data_dir, "assay_results").select(*ASSAY_COLUMNS)
     measurements = assays.where(is_measurement() & F.col("protein_name").isin(*TARGETS))
     examples = _weighted_examples(measurements, val_share, seed)
-    cells = Counter({tuple(c): n for *c, n in examples.groupBy(*_CELL).sum("count").collect()})
 
-    def select(protein: str) -> list[tuple]:
-        (train_0, train_1), (val_0, val_1) = (
-            [cells[protein, is_val, binds] for binds in (0, 1)] for is_val in (False, True)
-        )
-        if not (train_0 + val_0 and train_1 + val_1):
-            return []
-        n_train, n_val = train_0 + train_1, val_0 + val_1
+    def select(protein: str, n_train: int, n_val: int, baseline: float) -> list[tuple]:
         candidates = fit_candidates(examples.where(F.col("protein_name") == protein), PENALTIES)
         best = min(candidates, key=lambda candidate: candidate.val_loss)
         with staged(spark, f"{folder}/models/{protein}") as path:
             best.model.save(path)
-        baseline = constant_log_loss(train_1 / n_train, val_1 / n_val)
         return [
             (protein, number, n_train, n_val, fit.train_loss, fit.val_loss, baseline, fit is best)
             for number, fit in enumerate(candidates, start=1)
         ]
 
-    per_protein = concurrently(spark, *[partial(select, protein) for protein in TARGETS])
-    return small_frame(spark, chain.from_iterable(per_protein), _RESULT)
+    selections = [partial(select, *protein) for protein in _baselines(examples).collect()]
+    return small_frame(spark, chain.from_iterable(concurrently(spark, *selections)), _RESULT)
