@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bindloom.functions.scalars import constant
-from bindloom.operators.parallel import shuffle_width, spread
+from bindloom.operators.parallel import keep_spread, shuffle_width
 from bindloom.sources.scratch import materialize
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits milder skew.
@@ -91,7 +91,7 @@ class Lookup:
 
 def distinct_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values of a column, once each and dealt evenly to all tasks."""
-    return spread(rows.select(column).where(F.col(column).isNotNull()).distinct(), column)
+    return keep_spread(rows.select(column).where(F.col(column).isNotNull()).distinct(), column)
 
 
 def once_per_value(

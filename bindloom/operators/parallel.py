@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bindloom.functions.scalars import ColumnOrName
 
 _BYTES_PER_COSTLY_TASK = 2**20
+_BYTES_PER_FULL_TASK = 64 * 2**20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -19,23 +20,33 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def task_count(df: DataFrame) -> int:
     """Tasks for costly work on each row: one per core, and more for a large input."""
     spark = df.sparkSession
     cores, width = spark.sparkContext.defaultParallelism, shuffle_width(spark)
     if width == cores:
         return cores
-    estimated_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return min(width, max(cores, estimated_bytes // _BYTES_PER_COSTLY_TASK))
+    return min(width, max(cores, _estimated_bytes(df) // _BYTES_PER_COSTLY_TASK))
 
 
 def spread(df: DataFrame, *unique_key: ColumnOrName) -> DataFrame:
-    """Deal rows evenly to tasks ahead of costly work on each row.
+    """Deal rows evenly to tasks ahead of costly work on each row."""
+    return df.repartition(task_count(df), F.xxhash64(*unique_key))
 
-    Adaptive execution sizes tasks by bytes, which leaves most cores idle when the rows are small
-    and the work on each is not.
+
+def keep_spread(aggregated: DataFrame, *unique_key: ColumnOrName) -> DataFrame:
+    """``spread`` for the result of an aggregation, which needs no further shuffle if it is large.
+
+    Adaptive execution merges small partitions by their bytes, and would leave most cores idle
+    when the rows are few and the work on each is costly.
     """
-    return df.repartition(task_count(df), F.xxhash64(*unique_key))
+    cores = aggregated.sparkSession.sparkContext.defaultParallelism
+    is_large = _estimated_bytes(aggregated) > cores * _BYTES_PER_FULL_TASK
+    return aggregated if is_large else spread(aggregated, *unique_key)
 
 
 def widen(scan: DataFrame) -> DataFrame:

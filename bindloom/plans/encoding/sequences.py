@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.tokens import MASK_ID, decode, padding_mask, skipped_characters, tokenize
 from bindloom.operators.joins import distinct_values
-from bindloom.operators.parallel import spread, widen
+from bindloom.operators.parallel import keep_spread, widen
 from bindloom.operators.sequences import with_token_ids
 from bindloom.plans.library.training_table import Sources
 from bindloom.schemas import SEQUENCE_LENGTH
@@ -66,7 +66,7 @@ def sequence_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     length, n_rows = F.col("length"), F.col("count")
     origin = Window.partitionBy("origin")
     histogram = (
-        spread(molecules.count(), "smiles")
+        keep_spread(molecules.count(), "smiles")
         .groupBy("origin", F.size(tokenize("smiles")).alias("length"))
         .agg(F.sum(n_rows).alias("count"))
         .withColumn("up_to", F.sum(n_rows).over(origin.orderBy(length)))

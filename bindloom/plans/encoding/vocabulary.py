@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindloom.functions.tokens import tokenize
-from bindloom.operators.parallel import spread
+from bindloom.operators.parallel import keep_spread
 from bindloom.operators.sequences import used_tokens
 from bindloom.plans.library.training_table import Sources
 from bindloom.sources.scratch import output_folder
@@ -36,7 +36,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*[F.count_if(F.col("origin") == origin).alias(f"n_{origin}") for origin in ORIGINS])
     )
     uses = (
-        spread(molecules, "smiles")
+        keep_spread(molecules, "smiles")
         .select(F.explode(tokenize("smiles")).alias("token"), *counts)
         .groupBy("token")
         .agg(*[F.sum(count).alias(count) for count in counts])

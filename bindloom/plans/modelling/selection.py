@@ -11,7 +11,7 @@ from bindloom.functions.losses import clipped_prob, log_loss
 from bindloom.functions.scalars import ratio
 from bindloom.models.regularized import fit_candidates
 from bindloom.operators.molecules import with_ngram_fingerprint
-from bindloom.operators.parallel import concurrently, spread
+from bindloom.operators.parallel import concurrently, keep_spread
 from bindloom.operators.random_order import with_draw
 from bindloom.operators.split import mark_share
 from bindloom.schemas import ASSAY_COLUMNS, TARGETS
@@ -34,7 +34,7 @@ def _weighted_examples(measurements: DataFrame, val_share: float, seed: int) ->
     counted = marked.groupBy("molecule_smiles", *_CELL).count()
     # A molecule has at most four cells per protein, and is fingerprinted once for all of them.
     cells = F.collect_list(F.struct(*_CELL, "count")).alias("cells")
-    molecules = spread(counted.groupBy("molecule_smiles").agg(cells), "molecule_smiles")
+    molecules = keep_spread(counted.groupBy("molecule_smiles").agg(cells), "molecule_smiles")
     fingerprints = with_ngram_fingerprint(molecules, "molecule_smiles")
     return materialize(fingerprints.select("fp_bits", F.inline("cells")))
 

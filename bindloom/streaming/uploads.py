@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindloom.functions.events import announced_file, awaits_loading
+from bindloom.operators.tasks import ship_package
 from bindloom.plans.ingestion.loader import UploadLoader
 from bindloom.settings import IngestSettings
 from bindloom.sources.object_store import FILE_KEY
@@ -70,6 +71,8 @@ def watch_uploads(
     that start with '.' or '_'. Run ``loader.sweep`` while the stream is stopped to pick those up.
     """
     spark, settings = loader.spark, loader.settings
+    # Files that are added from within a micro-batch would belong to this one stream.
+    ship_package(spark)
     inboxes = inboxes or loader.inboxes()
     any_inbox = "{" + ",".join(inboxes) + "}" if inboxes else "*"
     root = Location(spark, loader.store.uri).qualified()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bindloom.operators.joins import Lookup, once_per_value, salted_join
+from bindloom.operators.joins import Lookup, distinct_values, once_per_value, salted_join
 from bindloom.operators.ordering import Ordered
 from bindloom.operators.ranking import Ranking
 from bindloom.operators.split import assign_splits
@@ -53,6 +53,12 @@ def test_a_lookup_is_broadcast_only_within_the_limit(rows, table, set_conf, limi
     assert largest_partition_share(joined) < 0.2
 
 
+def test_only_a_small_aggregate_is_shuffled_again(spark):
+    for n_rows, n_shuffles in ((1000, 2), (10**12, 1)):
+        values = distinct_values(spark.range(n_rows).selectExpr("hash(id) AS value"), "value")
+        assert executed_plan(values).count("Exchange") == n_shuffles
+
+
 def test_once_per_value(rows):
     def add_length(frame):
         return frame.withColumn("length", F.length("key"))
