@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.events import announced_file, in_archive, in_upload_folder
 from bindloom.operators.joins import salted_join
-from bindloom.operators.parallel import widen
-from bindloom.operators.uploads import file_verdicts, parse_pieces
+from bindloom.operators.uploads import cut_into_pieces, file_verdicts, parse_pieces
 from bindloom.schemas import ASSAY_COLUMNS
 from bindloom.settings import IngestSettings
 from bindloom.sources.datasets import read_table
@@ -16,8 +15,7 @@ from bindloom.sources.scratch import materialize
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the format, columns and labels of every stored file, and count its records."""
-    files = widen(read_table(spark, data_dir, "upload_files"))
-    pieces = files.withColumn("defect", F.lit(None).cast("string"))
+    pieces = cut_into_pieces(read_table(spark, data_dir, "upload_files"))
     return file_verdicts(parse_pieces(pieces, ASSAY_COLUMNS), ASSAY_COLUMNS, FILE_KEY)
 
 

@@ -11,6 +11,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_BYTES_PER_WRITE = 2**20
+
 
 class Location:
     """A path on a Hadoop-compatible file system."""
@@ -60,8 +62,13 @@ class Location:
     def create(self, chunks: Iterable[bytes]) -> None:
         """Write a file that does not exist yet."""
         with closing(self._fs.create(self._hadoop_path, False)) as stream:
+            pending = bytearray()
             for chunk in chunks:
-                stream.write(chunk)
+                pending += chunk
+                if len(pending) >= _BYTES_PER_WRITE:
+                    stream.write(pending)
+                    pending.clear()
+            stream.write(pending)
 
 
 class TemporaryFolder(Location):
