@@ -1,12 +1,20 @@
 """The epoch loop: sums over shards, early stopping, checkpoints and resuming."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from bindloom.models.shards import Shards
-from bindloom.models.trainer import BatchLoss, Checkpoints, Epoch, best_epoch, train
+from bindloom.models.trainer import (
+    BatchLoss,
+    Checkpoints,
+    Epoch,
+    best_epoch,
+    train,
+    write_training_metrics,
+)
 from bindloom.operators.random_order import DRAW
 from bindloom.settings import TrainingSettings
 
@@ -39,11 +47,14 @@ def run(spark):
     return start
 
 
-def test_training_stops_early_and_keeps_the_best_epoch(run, tmp_path):
+def test_training_stops_early_and_keeps_the_best_epoch(spark, run, tmp_path):
     result = run(tmp_path)
     assert [epoch.val_loss for epoch in result.history] == pytest.approx([1, 0, 1, 2, 3], abs=1e-5)
     assert result.weights["w"] == pytest.approx([2])
-    assert result.val_metrics()["total_epochs_trained"] == 5
+    write_training_metrics(spark, {"clf": result}, str(tmp_path))
+    assert json.loads((tmp_path / "val_metrics.json").read_text()) == pytest.approx(
+        {"final_val_loss": 3, "best_val_loss_clf": 0, "total_epochs_trained": 5}, abs=1e-5
+    )
     assert sorted(path.name for path in tmp_path.glob("toy_*"))[:2] == [
         "toy_000_1.0000.parquet",
         "toy_001_0.0000.parquet",
