@@ -171,7 +171,9 @@ class _Encoder:
         return pa.StructArray.from_arrays(lists, ["token_ids", "token_starts", "token_ends"])
 
 
-_encoder = functools.lru_cache(maxsize=1)(_Encoder)
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    return _Encoder(definition)
 
 
 @dataclass(frozen=True)
