@@ -1,4 +1,4 @@
-"""Adding columns to a frame whose own columns may have any names."""
+"""Adding columns to documents, whose own columns may have any names and be very wide."""
 
 from pyspark.sql import Column, DataFrame
 
@@ -17,3 +17,11 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     packed = df.withColumn(name, struct)
     fields = packed.schema[name].dataType.names
     return packed.withColumns({field: packed[name][field] for field in fields}).drop(name)
+
+
+def beside_texts(keys: DataFrame) -> DataFrame:
+    """Mark a narrow table, which grows with the corpus, for its join with the documents.
+
+    It is hashed partition by partition, so it is never broadcast and the texts are never sorted.
+    """
+    return keys.hint("shuffle_hash")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindloom.llm.batches import per_text
-from bindloom.llm.columns import unused_name, with_fields
+from bindloom.llm.columns import beside_texts, unused_name, with_fields
 from bindloom.llm.components import connected_components, merge_labels
 from bindloom.llm.tiles import TILE, deal_to_tiles, tile_sides
 from bindloom.operators.joins import Lookup, salted_join
@@ -142,7 +142,7 @@ def _candidates(texts: DataFrame, cohorts: DataFrame, minhash: MinHash) -> DataF
     size = F.least(F.octet_length("text") / _BLOCK_BYTES, F.lit(1))
     load = F.greatest(size, F.lit(1 / minhash.block_rows))
     signature = per_text(texts.sparkSession, minhash.signature, "binary")
-    members = texts.join(cohorts, "doc_id", "left_semi").distinct()
+    members = texts.join(beside_texts(cohorts), "doc_id", "left_semi").distinct()
     return members.withColumns({"load": load, "signature": signature})
 
 
@@ -227,5 +227,5 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     copy_id = unused_name(docs)
     copies = near_duplicate_classes(docs, minhash).where(~F.col("kept"))
     copies = materialize(copies.select(F.col("doc_id").alias(copy_id)))
-    kept = docs.join(copies, F.col("doc_id") == F.col(copy_id), "left_anti")
+    kept = docs.join(beside_texts(copies), F.col("doc_id") == F.col(copy_id), "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])
