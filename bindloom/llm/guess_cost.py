@@ -136,16 +136,27 @@ def _walks(value: str) -> Iterator[Segment]:
         start += len(steps)
 
 
+def known_patterns(value: str) -> Iterator[Segment]:
+    """Every word, date, repeat and keyboard walk in a value."""
+    for found in chain(_words(value), _dates(value), _repeats(value), _walks(value)):
+        yield found._replace(bits=found.bits + _PATTERN_BITS)
+
+
+def unknown_bits(character: str) -> float:
+    """What it costs to guess a character by brute force."""
+    return _CHARACTER_BITS.get(character, _OTHER_CHARACTER_BITS)
+
+
 def cheapest_segmentation(value: str) -> list[Segment]:
-    """The words, dates, repeats, keyboard walks and brute-force spans that cost the least in all."""
+    """The ``known_patterns`` and brute-force spans that spell a value at the lowest cost."""
     ending_at = defaultdict(list)
-    for found in chain(_words(value), _dates(value), _repeats(value), _walks(value)):
-        ending_at[found.end].append(found._replace(bits=found.bits + _PATTERN_BITS))
+    for found in known_patterns(value):
+        ending_at[found.end].append(found)
 
     # For each prefix: its lowest cost, and the last segment of the way to it.
     costs, last = [0.0], [Segment(0, 0, "brute force", 0.0)]
     for end, character in enumerate(value, start=1):
-        bits = _CHARACTER_BITS.get(character, _OTHER_CHARACTER_BITS)
+        bits = unknown_bits(character)
         if last[-1].pattern == "brute force":
             guessed = Segment(last[-1].start, end, "brute force", last[-1].bits + bits)
         else:

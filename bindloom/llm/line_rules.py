@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.scalars import clip, row_hash
 from bindloom.llm.batches import per_text
-from bindloom.llm.columns import unused_name, with_fields
+from bindloom.llm.columns import beside_texts, unused_name, with_fields
 from bindloom.operators.joins import Lookup
 from bindloom.sources.scratch import materialize
 
@@ -160,7 +160,7 @@ def clean_documents(
     change, text = F.col(name), F.col("text")
     cleaned = F.when(change.isNull(), text).otherwise(_without_lines(text, change["removed_lines"]))
     return (
-        docs.join(materialize(changes), _identity(host) == change["identity"], "left")
+        docs.join(beside_texts(materialize(changes)), _identity(host) == change["identity"], "left")
         .where(change.isNull() | change["kept"])
         .withColumn("text", cleaned)
         .drop(name)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bindloom.functions.scalars import constant, ratio, row_hash
-from bindloom.llm.columns import unused_name
+from bindloom.llm.columns import beside_texts, unused_name
 from bindloom.operators.joins import Lookup
 from bindloom.operators.ordering import Ordered
 from bindloom.sources.scratch import materialize
@@ -157,4 +157,4 @@ def mix_sources(
     """Every row of ``docs``, with its own columns, as often as ``mixing_schedule`` reads it."""
     name, document = unused_name(docs), F.struct("doc_id", "source")
     readings = materialize(mixing_schedule(docs, mixing, n_tokens).select(document.alias(name)))
-    return docs.join(readings, document == F.col(name)).drop(name)
+    return docs.join(beside_texts(readings), document == F.col(name)).drop(name)
