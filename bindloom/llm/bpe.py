@@ -25,6 +25,7 @@ from bindloom.llm.columns import with_fields
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+_TOKENS = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
 _WORDS_PER_CALL = 512
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_LENGTH = 32
@@ -198,10 +199,21 @@ class BytePairEncoding:
         it. There are no special tokens. Every row is encoded on its own and whole, repeated or
         not; a null or empty text gives empty lists.
         """
-        fields = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-        encode = sliced_function(docs.sparkSession, lambda: _encoder(self.definition), fields)
+        encode = sliced_function(docs.sparkSession, lambda: _encoder(self.definition), _TOKENS)
         return with_fields(docs, encode(text_or_empty()))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode``, and the ``decoded_bytes`` of ``decode``, with one Python worker per task."""
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            tokens = pa.RecordBatch.from_struct_array(_encoder(self.definition)(texts))
+            decoded = _decoded(_token_bytes(self.definition), tokens["token_ids"])
+            return tokens.append_column("decoded_bytes", decoded).to_struct_array()
+
+        fields = f"{_TOKENS}, decoded_bytes binary"
+        apply = sliced_function(docs.sparkSession, lambda: there_and_back, fields)
+        return with_fields(docs, apply(text_or_empty()))
+
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded_bytes``, ``decoded_text`` and ``is_valid_utf8`` for ``token_ids``.
 

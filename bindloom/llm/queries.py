@@ -37,10 +37,9 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    encoding = BytePairEncoding.from_ranks(ranks)
-    encoded = encoding.encode(_documents(spark, data_dir)).select("doc_id", "token_ids")
+    encoded = BytePairEncoding.from_ranks(ranks).round_trip(_documents(spark, data_dir))
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return encoding.decode(encoded).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(listed_ids, 256).alias("ids_sha256"),
