@@ -29,7 +29,7 @@ _CHARACTER_CLASSES = {
     "exclamations": "!?",
 }
 _CLASS_MEMBERS = np.array(
-    [[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES.values()], float
+    [[chr(byte) in group for byte in range(256)] for group in _CHARACTER_CLASSES.values()], float
 )
 STATISTICS = (
     "log_words",
@@ -73,14 +73,15 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """How the model is fitted. One labelled row in ``folds`` is set aside for calibration.
+    """How the model is fitted. ``bandwidth`` is in standard deviations of the statistics.
 
-    ``bandwidth`` is the kernel's width, in standard deviations of the statistics.
+    For calibration the labelled rows are dealt into ``folds``, and each fold is scored by a fit to
+    the others. Those fits cost no pass, since the normal equations are kept fold by fold.
     """
 
     n_features: int = 256
-    bandwidth: float = 4.0
-    ridge: float = 0.01
+    bandwidth: float = 10.0
+    ridge: float = 0.1
     folds: int = 5
     seed: int = 42
 
@@ -100,15 +101,12 @@ class QualityModel:
         angles = to_matrix(statistics) @ self.frequencies + self.phases
         return np.cos(angles) * math.sqrt(2 / len(self.phases))
 
-    def raw_scores(self, statistics: pa.Array) -> np.ndarray:
-        """Ridge scores. Far from all training rows they fall back to the base rate."""
-        return self.base_rate + self.features(statistics) @ self.weights
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the chance of label 1, from the ``statistics`` of each row alone."""
 
         def chances(statistics: pa.Array) -> pa.Array:
-            return pa.array(np.interp(self.raw_scores(statistics), *zip(*self.knots)))
+            raw_scores = self.base_rate + self.features(statistics) @ self.weights
+            return pa.array(np.interp(raw_scores, *zip(*self.knots)))
 
         predict = batch_function(rows.sparkSession, chances, "double")
         return rows.withColumn("score", predict("statistics"))
@@ -129,16 +127,23 @@ def _untrained(labelled: DataFrame, training: QualityTraining) -> QualityModel:
     return QualityModel(frequencies, phases, base_rate, np.zeros(training.n_features))
 
 
-def _ridge_weights(model: QualityModel, rows: DataFrame, ridge: float) -> np.ndarray:
+def _normal_equations(model: QualityModel, rows: DataFrame, n_folds: int) -> np.ndarray:
+    """Per fold: the upper half of the features' Gram matrix, and below it the right-hand side."""
+
     def add_rows(equations: np.ndarray, batch: pa.RecordBatch) -> None:
-        features = model.features(batch["statistics"])
-        equations[:-1] += np.triu(features.T @ features)
-        equations[-1] += (batch["label"].to_numpy() - model.base_rate) @ features
+        features, folds = model.features(batch["statistics"]), batch["fold"].to_numpy()
+        targets = batch["label"].to_numpy() - model.base_rate
+        for fold in np.unique(folds):
+            own = features[folds == fold]
+            equations[fold, :-1] += np.triu(own.T @ own)
+            equations[fold, -1] += targets[folds == fold] @ own
+
+    return summed(rows, add_rows, n_folds, len(model.weights) + 1, len(model.weights))
+
 
-    size = len(model.weights)
-    equations = summed(rows, add_rows, size + 1, size)
+def _ridge_weights(equations: np.ndarray, ridge: float) -> np.ndarray:
     gram = equations[:-1] + np.triu(equations[:-1], 1).T
-    return np.linalg.solve(gram + ridge * np.eye(size), equations[-1])
+    return np.linalg.solve(gram + ridge * np.eye(len(gram)), equations[-1])
 
 
 def isotonic_knots(pools: np.ndarray) -> tuple[tuple[float, float], ...]:
@@ -151,9 +156,10 @@ def isotonic_knots(pools: np.ndarray) -> tuple[tuple[float, float], ...]:
     return tuple((scores / count, labels / count) for count, scores, labels in merged)
 
 
-def _calibrated(model: QualityModel, rows: DataFrame) -> QualityModel:
+def _calibrated(model: QualityModel, rows: DataFrame, fold_weights: np.ndarray) -> QualityModel:
     def add_rows(pools: np.ndarray, batch: pa.RecordBatch) -> None:
-        scores = model.raw_scores(batch["statistics"])
+        by_fold = model.features(batch["statistics"]) @ fold_weights.T
+        scores = model.base_rate + by_fold[np.arange(len(batch)), batch["fold"].to_numpy()]
         amounts = np.column_stack([np.ones_like(scores), scores, batch["label"].to_numpy()])
         np.add.at(pools, np.searchsorted(_SCORE_GRID, scores), amounts)
 
@@ -166,13 +172,16 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the ``statistics`` of all rows whose ``label`` is 0 or 1.
 
-    Repeated rows count each time, and fall on the same side of the calibration split. If the rows
-    set aside show no rise, as with one class, scores are the ridge scores cut to 0 and 1. Without
-    any labelled row every score is 0.5.
+    Repeated rows count each time, and share their fold. If the labels do not rise with the scores,
+    as with one class, the ridge scores are only cut to 0 and 1. Without any labelled row every
+    score is 0.5.
     """
-    labelled = rows.select("statistics", F.col(label).cast("double").alias("label"))
+    fold = F.pmod(row_hash(training.seed, "statistics"), F.lit(training.folds)).alias("fold")
+    labelled = rows.select("statistics", F.col(label).cast("double").alias("label"), fold)
     labelled = materialize(labelled.where(F.col("label").isin(0, 1)))
-    is_aside = F.pmod(row_hash(training.seed, "statistics"), F.lit(training.folds)) == 0
     model = _untrained(labelled, training)
-    weights = _ridge_weights(model, labelled.where(~is_aside), training.ridge)
-    return _calibrated(replace(model, weights=weights), labelled.where(is_aside))
+    by_fold = _normal_equations(model, labelled, training.folds)
+    whole = by_fold.sum(axis=0)
+    fitted = replace(model, weights=_ridge_weights(whole, training.ridge))
+    fold_weights = np.array([_ridge_weights(whole - own, training.ridge) for own in by_fold])
+    return _calibrated(fitted, labelled, fold_weights)
