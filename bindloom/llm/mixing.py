@@ -49,7 +49,7 @@ def word_count() -> Column:
 
 
 def _mixtures(sources: DataFrame, exponents: list[float], mixing: Mixing) -> list[Row]:
-    """For each exponent: entropy, most epochs, and what turns a raw weight into weight and quota."""
+    """For each exponent: entropy, most epochs, the total of the raw weights, and the budget."""
     raw = F.pow("source_tokens", "exponent")
     total, budget = F.sum(raw), F.sum("source_tokens") * mixing.budget_share
     entropy = F.log(total) - F.sum(raw * F.log(raw)) / total
