@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from bindloom.models.arrays import to_matrix
-from bindloom.models.optimize import Adam, counted_focal
+from bindloom.models.optimize import Adam, Focal
 from bindloom.models.shards import Shards
 from bindloom.sources.storage import Location
 from bindloom.sources.tensors import Tensors, read_checkpoint, write_checkpoint
@@ -70,7 +70,8 @@ def _loss_and_gradient(shards: Shards, weights: np.ndarray, scaling: Scaling) ->
     def partial_sums(chunks: Iterator[pa.RecordBatch]) -> Iterator[Tensors]:
         for features, n_binders, n_others in _matrices(chunks):
             features = features.astype(np.float64, copy=False)
-            losses, slopes = counted_focal(features @ raw_weights.T - offsets, n_binders, n_others)
+            logits = features @ raw_weights.T - offsets
+            losses, slopes = Focal().counted(logits, n_binders, n_others)
             gradient = slopes.T @ features - slopes.sum(axis=0)[:, None] * scaling.shift
             n_rows = (n_binders + n_others).sum(axis=0, dtype=np.float64)
             yield {"n_rows": n_rows, "loss": losses.sum(axis=0), "gradient": gradient}

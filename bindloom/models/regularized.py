@@ -1,77 +1,121 @@
-"""Choosing the L2 penalty of a logistic regression on fingerprints by its validation loss."""
+"""Logistic regressions on fingerprints, for several proteins and L2 penalties at once.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+Every candidate is minimised by L-BFGS (Liu and Nocedal, 1989), and all advance together: one pass
+over the examples sums the losses and gradients of them all.
+"""
+
+from collections.abc import Generator, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from bindloom.functions.losses import clipped_prob, log_loss, true_class_prob
-from bindloom.functions.scalars import logistic
-from bindloom.models.arrays import to_bit_matrix, to_lists
-from bindloom.operators.parallel import cached, concurrently
-from bindloom.operators.tasks import batch_function
-from bindloom.schemas import FINGERPRINT_BITS
-
-# A fit takes dozens of passes, and on fewer examples than this a task costs more than its work.
-_EXAMPLES_PER_TASK = 50_000
 
+from bindloom.models.arrays import to_bit_matrix
+from bindloom.models.optimize import sigmoid
+from bindloom.models.shards import Shards
+from bindloom.schemas import FINGERPRINT_BITS
+from bindloom.sources.tensors import Tensors
 
-def _with_bit_vectors(rows: DataFrame) -> DataFrame:
-    """Add ``features``: the ``fp_bits`` as the sparse vector that MLlib models take."""
-    positions = [str(bit) for bit in range(FINGERPRINT_BITS)]
-    vectorizer = CountVectorizerModel.from_vocabulary(positions, "bit_names", "features")
-    named = rows.withColumn("bit_names", F.col("fp_bits").cast("array<string>"))
-    return vectorizer.transform(named).drop("bit_names")
+_ROWS_PER_PRODUCT = 256
+_REMEMBERED_STEPS = 40
+# A fit ends when its next step promises less than this share of the objective.
+_TOLERANCE = 1e-4
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """A fitted model and its mean log losses, without the penalty."""
+class Candidate(NamedTuple):
+    """A weight per bit and then the intercept, and their mean log losses without the penalty."""
 
-    model: LogisticRegressionModel
+    weights: np.ndarray
     train_loss: float
     val_loss: float
 
 
-def fit_candidates(examples: DataFrame, penalties: Sequence[float]) -> list[Candidate]:
-    """Fit one model per penalty, side by side, and measure them all in one pass.
-
-    The penalties apply to standardised bits, as is usual in MLlib and converges far sooner.
-    Each example has ``fp_bits``, ``binds``, the flag ``is_val`` and the ``count`` of its rows.
+def _minimize(point: np.ndarray) -> Generator[np.ndarray, tuple[float, np.ndarray], None]:
+    """Yield points and receive their value and gradient. The last point yielded is the minimum."""
+    (value, gradient), history = (yield point), []
+    while True:
+        direction, shares = -gradient, []
+        for step, change in reversed(history):
+            shares.append(step @ direction / (step @ change))
+            direction = direction - shares[-1] * change
+        if history:
+            step, change = history[-1]
+            direction *= step @ change / (change @ change)
+        for (step, change), share in zip(history, reversed(shares)):
+            direction += (share - change @ direction / (step @ change)) * step
+        if -direction @ gradient < _TOLERANCE * max(value, 0.01):
+            return
+
+        next_value, next_gradient = yield point + direction
+        while next_value > value + 1e-4 * direction @ gradient:
+            direction = direction / 2
+            next_value, next_gradient = yield point + direction
+        history = [*history, (direction, next_gradient - gradient)][-_REMEMBERED_STEPS:]
+        point, value, gradient = point + direction, next_value, next_gradient
+
+
+def _measure(shards: Shards, weights: np.ndarray) -> Tensors:
+    """Per protein: the mean ``bits`` and ``gradient`` in training, and both mean ``losses``."""
+
+    def partial_sums(chunks: Iterator[pa.RecordBatch]) -> Iterator[Tensors]:
+        n_rows, losses = np.zeros((len(weights), 1, 2)), np.zeros((*weights.shape[:2], 2))
+        bit_sums, gradient = np.zeros_like(weights[:, :1]), np.zeros_like(weights)
+        for protein, rows in _by_protein(chunks):
+            used = np.append(np.unique(rows["fp_bits"].flatten()), FINGERPRINT_BITS)
+            bits = to_bit_matrix(rows["fp_bits"], FINGERPRINT_BITS + 1).take(used, 1).astype(float)
+            bits[:, -1] = 1
+            columns = (np.asarray(rows[name])[:, None] for name in ("binds", "is_val", "count"))
+            binds, is_val, count = columns
+            sides, logits = count * (is_val == [False, True]), bits @ weights[protein][:, used].T
+            n_rows[protein] += sides.sum(axis=0)
+            losses[protein] += np.logaddexp(0, (1 - 2 * binds) * logits).T @ sides
+            bit_sums[protein][:, used] += sides[:, 0] @ bits
+            gradient[protein][:, used] += (sides[:, :1] * (sigmoid(logits) - binds)).T @ bits
+        yield {"n_rows": n_rows, "losses": losses, "bits": bit_sums, "gradient": gradient}
+
+    sums = shards.sum(partial_sums)
+    n_rows = np.maximum(sums["n_rows"], 1)
+    means = {name: sums[name] / n_rows[..., :1] for name in ("bits", "gradient")}
+    return {**means, "losses": sums["losses"] / n_rows}
+
+
+def _by_protein(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for chunk in chunks:
+        proteins = chunk["protein_no"].to_numpy()
+        for protein in np.unique(proteins):
+            own = chunk.filter(proteins == protein)
+            for start in range(0, len(own), _ROWS_PER_PRODUCT):
+                yield protein, own.slice(start, _ROWS_PER_PRODUCT)
+
+
+def fit_candidates(
+    shards: Shards, n_proteins: int, penalties: Sequence[float]
+) -> list[list[Candidate]]:
+    """Per protein and penalty, minimise mean log loss + penalty / 2 * the squared bit weights.
+
+    Each example has ``protein_no``, ``fp_bits``, ``binds``, the flag ``is_val`` and the ``count``
+    of its rows. The search runs on centred bits, which has the same minimum and finds it sooner.
     """
-
-    def fit(training: DataFrame, penalty: float) -> LogisticRegressionModel:
-        learner = LogisticRegression(labelCol="binds", weightCol="count", tol=1e-4)
-        return learner.setRegParam(penalty).fit(training)
-
-    with cached(_with_bit_vectors(examples.where(~F.col("is_val")))) as vectors:
-        training = vectors.coalesce(1 + vectors.count() // _EXAMPLES_PER_TASK)
-        fits = [partial(fit, training, penalty) for penalty in penalties]
-        models = concurrently(examples.sparkSession, *fits)
-
-    def mean_loss(place: int, is_val: bool) -> Column:
-        loss = log_loss(true_class_prob("binds", clipped_prob(logistic(F.col("logits")[place]))))
-        weight = F.when(F.col("is_val") == is_val, F.col("count"))
-        return F.sum(weight * loss) / F.sum(weight)
-
-    means = [F.struct(mean_loss(at, False), mean_loss(at, True)) for at in range(len(models))]
-    measured = _with_logits(examples, models).agg(*means).first()
-    return [Candidate(model, *both) for model, both in zip(models, measured)]
-
-
-def _with_logits(examples: DataFrame, models: Sequence[LogisticRegressionModel]) -> DataFrame:
-    """Add ``logits``, with an entry for each model."""
-    weights = np.column_stack([model.coefficients.toArray() for model in models])
-    intercepts = np.array([model.intercept for model in models])
-
-    def logits(fingerprints: pa.ListArray) -> pa.ListArray:
-        return to_lists(to_bit_matrix(fingerprints, FINGERPRINT_BITS) @ weights + intercepts)
-
-    predict = batch_function(examples.sparkSession, logits, "array<double>", batch_size=256)
-    return examples.withColumn("logits", predict("fp_bits"))
+    points = np.zeros((n_proteins, len(penalties), FINGERPRINT_BITS + 1))
+    is_bit = np.arange(FINGERPRINT_BITS + 1) < FINGERPRINT_BITS
+    strengths = np.outer(penalties, is_bit)
+    searches = {at: _minimize(points[at].copy()) for at in np.ndindex(points.shape[:2])}
+    for search in searches.values():
+        next(search)
+
+    centres = 0
+    while searches:
+        weights = points - ~is_bit * (points * centres).sum(axis=2, keepdims=True)
+        measured = _measure(shards, weights)
+        centres, slopes = measured["bits"] * is_bit, measured["gradient"]
+        values = measured["losses"][..., 0] + (strengths * points**2).sum(axis=2) / 2
+        gradients = slopes - centres * slopes[..., -1:] + strengths * points
+        for at, search in list(searches.items()):
+            try:
+                points[at] = search.send((values[at], gradients[at]))
+            except StopIteration:
+                del searches[at]
+    return [
+        [Candidate(own, *map(float, losses)) for own, losses in zip(*protein)]
+        for protein in zip(weights, measured["losses"])
+    ]

@@ -2,7 +2,7 @@
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,14 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindloom.operators.parallel import cached, task_count
-from bindloom.operators.random_order import DRAW, with_draw
+from bindloom.functions.scalars import row_hash
+from bindloom.operators.parallel import cached, spread, task_count
+from bindloom.operators.random_order import DRAW
 from bindloom.operators.tasks import map_batches
+from bindloom.sources.scratch import materialize
 from bindloom.sources.tensors import Tensors
 
-# A shard with fewer examples takes too few steps for the average of all shards to learn much.
-_MIN_SHARD_EXAMPLES = 500
-
 
 def _total(parts: Iterable[Tensors]) -> Tensors:
     total = {}
@@ -68,20 +67,48 @@ class Shards:
 
 @contextmanager
 def sharded(
-    molecules: DataFrame,
-    featurize: Callable[[DataFrame], DataFrame] | None = None,
-    seed: int = 0,
-    n_examples: int | None = None,
+    molecules: DataFrame, featurize: Callable[[DataFrame], DataFrame]
 ) -> Iterator[Shards]:
-    """Deal rows with a unique ``molecule_smiles`` at random, and keep them for the block.
+    """Deal out rows with a unique ``molecule_smiles``, and keep them for the block.
 
-    ``featurize`` adds columns that take the place of the string. Give the rough ``n_examples`` if
-    shards are to take steps of their own, so that small inputs get few shards.
+    ``featurize`` adds the columns that take the place of the string.
     """
-    count = task_count(molecules)
-    if n_examples is not None:
-        count = min(count, max(1, n_examples // _MIN_SHARD_EXAMPLES))
-    drawn = with_draw(molecules, seed, key=["molecule_smiles"])
-    dealt = drawn.repartition(count, DRAW).sortWithinPartitions(DRAW)
-    with cached(featurize(dealt).drop("molecule_smiles") if featurize else dealt) as examples:
-        yield Shards(examples, count)
+    features = featurize(spread(molecules, "molecule_smiles")).drop("molecule_smiles")
+    with cached(features) as examples:
+        yield Shards(examples, task_count(molecules))
+
+
+@dataclass(frozen=True)
+class Batches:
+    """Examples in batches that their content fixes, so that no cluster size changes a result.
+
+    Each batch belongs to one step of an epoch. The steps are stored apart, so a step reads only
+    its own batches.
+    """
+
+    steps: Sequence[Shards]
+
+    @classmethod
+    def of(
+        cls, examples: DataFrame, key: Sequence[str], seed: int, batch_size: int, n_steps: int = 1
+    ) -> "Batches":
+        """Deal examples with a unique ``key``, which should be cheap to read twice."""
+        n_batches = n_steps * max(1, round(examples.count() / (batch_size * n_steps)))
+        draw, count = row_hash(seed, *key), task_count(examples)
+        members = F.sort_array(F.collect_list(F.struct(draw.alias(DRAW), *examples.columns)))
+        batches = (
+            examples.withColumn("batch_no", F.pmod(draw, F.lit(n_batches)))
+            .repartition(count, "batch_no")
+            .groupBy("batch_no")
+            .agg(members.alias("members"))
+            .withColumn("step", F.col("batch_no") % n_steps)
+        )
+        stored = materialize(batches, partition_by=["step"])
+        return cls([Shards(stored.where(F.col("step") == n), count) for n in range(n_steps)])
+
+
+def each_batch(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The number and the examples of every batch that a task holds of a step."""
+    for chunk in chunks:
+        for number, members in zip(chunk["batch_no"].to_pylist(), chunk["members"]):
+            yield number, pa.RecordBatch.from_struct_array(members.values)

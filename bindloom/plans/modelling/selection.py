@@ -1,8 +1,5 @@
 """Choosing each protein's regularised fingerprint classifier on held-out rows."""
 
-from functools import partial
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +7,15 @@ from bindloom.functions.labels import is_measurement
 from bindloom.functions.losses import clipped_prob, log_loss
 from bindloom.functions.scalars import ratio
 from bindloom.models.regularized import fit_candidates
+from bindloom.models.shards import Shards
 from bindloom.operators.molecules import with_ngram_fingerprint
-from bindloom.operators.parallel import concurrently, keep_spread
+from bindloom.operators.parallel import cached, keep_spread, task_count
 from bindloom.operators.random_order import with_draw
 from bindloom.operators.split import mark_share
 from bindloom.schemas import ASSAY_COLUMNS, TARGETS
 from bindloom.sources.datasets import read_table, small_frame
 from bindloom.sources.scratch import materialize, output_folder
-from bindloom.sources.storage import staged
+from bindloom.sources.tensors import write_checkpoint
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 
@@ -76,16 +74,19 @@ def select_model_by_validation(
     assays = read_table(spark, data_dir, "assay_results").select(*ASSAY_COLUMNS)
     measurements = assays.where(is_measurement() & F.col("protein_name").isin(*TARGETS))
     examples = _weighted_examples(measurements, val_share, seed)
-
-    def select(protein: str, n_train: int, n_val: int, baseline: float) -> list[tuple]:
-        candidates = fit_candidates(examples.where(F.col("protein_name") == protein), PENALTIES)
-        best = min(candidates, key=lambda candidate: candidate.val_loss)
-        with staged(spark, f"{folder}/models/{protein}") as path:
-            best.model.save(path)
-        return [
-            (protein, number, n_train, n_val, fit.train_loss, fit.val_loss, baseline, fit is best)
-            for number, fit in enumerate(candidates, start=1)
+    protein_no = F.array_position(F.lit(list(TARGETS)), F.col("protein_name")) - 1
+    with cached(examples.withColumn("protein_no", protein_no).drop("protein_name")) as numbered:
+        fits = fit_candidates(Shards(numbered, task_count(examples)), len(TARGETS), PENALTIES)
+
+    rows = []
+    for protein, n_train, n_val, baseline in _baselines(examples).collect():
+        candidates = fits[TARGETS.index(protein)]
+        best = min(range(len(candidates)), key=lambda place: candidates[place].val_loss)
+        weights, path = candidates[best].weights, f"{folder}/models/{protein}.parquet"
+        model = {"weight": weights[:-1], "bias": weights[-1:]}
+        write_checkpoint(spark, path, model, {"penalty": PENALTIES[best]})
+        rows += [
+            (protein, place + 1, n_train, n_val, *losses, baseline, place == best)
+            for place, (_, *losses) in enumerate(candidates)
         ]
-
-    selections = [partial(select, *protein) for protein in _baselines(examples).collect()]
-    return small_frame(spark, chain.from_iterable(concurrently(spark, *selections)), _RESULT)
+    return small_frame(spark, rows, _RESULT)

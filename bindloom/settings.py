@@ -4,6 +4,7 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
 
+from bindloom.functions.losses import FOCAL_ALPHA, FOCAL_GAMMA
 from bindloom.schemas import ASSAY_COLUMNS, SEQUENCE_LENGTH, VOCABULARY_SIZE
 
 
@@ -64,24 +65,43 @@ class TrainingSettings:
 
     The run stops after ``patience`` epochs in a row without a lower validation loss. The learning
     rate is multiplied by ``plateau_factor`` after more than ``plateau_patience`` such epochs.
-    Shards train side by side and average their weights ``syncs_per_epoch`` times in an epoch.
+    An epoch takes ``steps_per_epoch`` Adam steps, each on its share of all examples, which tasks
+    work through in batches of about ``batch_size``.
     """
 
     seed: int = 42
     epochs: int = 10
     first_epoch: int = 0
     patience: int = 3
+    steps_per_epoch: int = 4
     batch_size: int = 32
-    learning_rate: float = 0.001
+    learning_rate: float = 0.01
     plateau_factor: float = 0.5
     plateau_patience: int = 5
-    syncs_per_epoch: int = 1
+    focal_alpha: float = FOCAL_ALPHA
+    focal_gamma: float = FOCAL_GAMMA
+    adam_epsilon: float = 1e-7
 
     def __post_init__(self) -> None:
         if not 0 <= self.first_epoch < self.epochs:
             raise ValueError("first_epoch must lie from 0 to epochs - 1")
-        if min(self.patience, self.batch_size, self.syncs_per_epoch) < 1:
-            raise ValueError("patience, batch_size and syncs_per_epoch must be at least 1")
+        if min(self.patience, self.batch_size, self.steps_per_epoch) < 1:
+            raise ValueError("patience, batch_size and steps_per_epoch must be at least 1")
+        if min(self.focal_alpha, self.adam_epsilon) <= 0 or self.focal_gamma < 0:
+            raise ValueError("focal_alpha and adam_epsilon must be positive, focal_gamma 0 or more")
+
+
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a stream keeps its state. Its first run fixes both choices for good.
+
+    ``state_partitions`` defaults to the session's shuffle width. State that is not on disk has to
+    fit in the executors' memory, which suits only summaries with few keys.
+    """
+
+    state_partitions: int | None = None
+    state_on_disk: bool = True
+    max_batch_bytes: int = 2**38
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -44,14 +44,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_path(spark, "output")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    The rows are kept as Parquet, so later passes read only the columns they need.
+    The rows are kept as Parquet, so later passes read only the columns and partitions they need.
     """
     spark = df.sparkSession
     path = f"{_scoped_folder.get() or _application_folder(spark)}/frame-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

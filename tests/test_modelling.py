@@ -6,16 +6,22 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
+from bindloom.functions.tokens import SPECIAL_TOKENS
+from bindloom.models import phases
 from bindloom.models.fingerprint_model import FingerprintModel
-from bindloom.models.network import Network
+from bindloom.models.network import Network, initial_weights
+from bindloom.models.optimize import Focal
+from bindloom.models.regularized import fit_candidates
+from bindloom.models.shards import Batches, Shards
 from bindloom.models.token_context import TokenContextModel
+from bindloom.models.trainer import mean_loss
 from bindloom.plans.modelling import binding, heads, pretraining, selection, workflow
 from bindloom.schemas import TARGETS
 from bindloom.settings import NetworkSettings, Settings, SplitSettings, TrainingSettings
 from bindloom.sources.datasets import read_table, small_frame, write_dataset
+from bindloom.sources.tensors import read_checkpoint
 from bindloom.sources.vocabulary import Vocabulary
 from tests import plain_network
 from tests.support import assert_rows, pairwise_auroc, rows_of, run_sql, sample_dir, write_tables
@@ -136,18 +142,85 @@ def test_hidden_tokens_are_guessed_from_context_alone(spark, tmp_path):
     assert_rows(blind.select("sample_id", "pos", "predicted_id"), [(*r[:2], r[3]) for r in rows])
 
 
-def test_the_network_learns_fingerprints(spark, tmp_path):
-    data_dir = sample_dir("sf0.001")
-    first, second = pretraining.train_fingerprint_model(spark, data_dir, str(tmp_path)).collect()
-    guessing = 0.25 * 0.5**2 * math.log(2)
-    assert second.val_loss < min(first.val_loss, guessing / 3) and second.is_best
-    saved = Network.load(spark, f"{tmp_path}/model.parquet", Vocabulary.from_table(spark, data_dir))
+def test_every_phase_beats_a_model_that_ignores_the_molecule(spark, tmp_path):
+    data_dir, size, schedule = sample_dir("sf0.01"), NetworkSettings(), TrainingSettings()
+    vocabulary = Vocabulary.from_table(spark, data_dir)
+    assays = read_table(spark, data_dir, "assay_results")
+    training, validation = (
+        phases.network_examples(side, vocabulary.tokens, size)
+        for side in pretraining.split_by_molecule(assays, schedule.seed)
+    )
+    constant = initial_weights(size, 0) | phases.constant_heads(training, size, Focal())
+    batches = Batches.of(validation, ["molecule_smiles"], schedule.seed, schedule.batch_size)
+
+    history = pretraining.train_three_phases(spark, data_dir, str(tmp_path))
+    history = history.union(pretraining.train_fingerprint_model(spark, data_dir))
+    for best in history.where("is_best").collect():
+        baseline = mean_loss(phases.phase_objective(best.phase, size, Focal()), constant, batches)
+        assert best.val_loss < 0.97 * baseline, (best, baseline)
+    saved = Network.load(spark, f"{tmp_path}/model.parquet", vocabulary)
     assert saved.weights["fingerprint_head.weight"].shape == (2048, 32)
 
 
+def opposing_measurements(spark, seed, n_proteins, n_molecules):
+    """Made-up proteins, of which half bind the molecules with nitrogen and half the others."""
+    rng = np.random.default_rng(seed)
+    strings = ["".join(rng.choice(list("CCCCCOOON"), 7)) for _ in range(n_molecules)]
+    rows = [(text, f"P{n}", ("N" in text) ^ n % 2) for text in strings for n in range(n_proteins)]
+    return small_frame(spark, rows, "molecule_smiles string, protein_name string, binds int")
+
+
+def test_every_one_of_many_proteins_is_learnt(spark, tmp_path):
+    training, validation, test = (opposing_measurements(spark, seed, 100, 120) for seed in range(3))
+    model, _ = FingerprintModel.fit(training, validation, TrainingSettings(), str(tmp_path))
+    scored = model.score_pairs(test).toPandas().groupby("protein_name")
+    aurocs = [pairwise_auroc(own.binds, own.prob) for _, own in scored]
+    assert len(aurocs) == 100 and min(aurocs) > 0.9
+
+
+def test_the_number_of_tasks_changes_no_model(spark, tmp_path, monkeypatch, set_conf):
+    rows = opposing_measurements(spark, 0, 3, 600)
+    schedule = TrainingSettings(epochs=1, batch_size=4)
+    size, tokens = NetworkSettings(6, 8, 8, 2, 1), [*SPECIAL_TOKENS, *"CON"]
+
+    def scores(n_tasks):
+        monkeypatch.setattr("bindloom.models.shards.task_count", lambda _: n_tasks)
+        set_conf("spark.sql.files.maxPartitionBytes", "1m" if n_tasks > 4 else "128m")
+        dealt, folder = rows.repartition(n_tasks), f"{tmp_path}/{n_tasks}"
+        linear, _ = FingerprintModel.fit(dealt, dealt, schedule, folder)
+        network, _ = phases.train_network(dealt, dealt, tokens, size, schedule, folder)
+        return [model.score_pairs(rows).toArrow() for model in (linear, network)]
+
+    for few, many in zip(scores(4), scores(32)):
+        assert_rows(few, rows_of(many), tolerance=1e-6)
+
+
+def test_all_candidates_reach_their_minimum_in_shared_passes(spark):
+    rng, penalties = np.random.default_rng(0), [0.001, 0.1]
+    bits = np.column_stack([rng.random((600, 6)) < 0.5, np.ones(600)])
+    binds, proteins = (rng.random(600) < 0.2 + 0.5 * bits[:, 0]).astype(int), np.arange(600) % 2
+    rows = [(p, np.flatnonzero(x[:-1]), y, False, 2) for p, x, y in zip(proteins, bits, binds)]
+    schema = "protein_no long, fp_bits array<long>, binds long, is_val boolean, count long"
+    fits = fit_candidates(Shards(small_frame(spark, rows, schema), 8), 2, penalties)
+    for protein, candidates in enumerate(fits):
+        x, y = bits[proteins == protein], binds[proteins == protein]
+        for penalty, candidate in zip(penalties, candidates):
+            weights, strengths = np.zeros(7), penalty * np.diag([1] * 6 + [0])
+            for _ in range(20):
+                prob = 1 / (1 + np.exp(-x @ weights))
+                curvature = x.T * (prob * (1 - prob)) @ x / len(y) + strengths
+                gradient = x.T @ (prob - y) / len(y) + strengths @ weights
+                weights -= np.linalg.solve(curvature, gradient)
+            assert candidate.weights[[*range(6), -1]] == pytest.approx(weights, abs=0.05)
+            loss = -np.log(abs(1 - y - prob)).mean()
+            assert candidate.train_loss == pytest.approx(loss, abs=2e-3)
+
+
 def test_select_model_by_validation(spark, tmp_path):
     data_dir = sample_dir("sf0.01")
+    spark.sparkContext.setJobGroup("selection", "counts the jobs of this test")
     rows = rows_of(selection.select_model_by_validation(spark, data_dir, str(tmp_path)))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("selection")) < 100
     for protein in TARGETS:
         own = sorted(row[1:] for row in rows if row[0] == protein)
         numbers, n_train, n_val, train_losses, val_losses, baselines, chosen = zip(*own)
@@ -157,8 +230,8 @@ def test_select_model_by_validation(spark, tmp_path):
         assert list(train_losses) == sorted(train_losses)
         assert list(chosen) == [loss == min(val_losses) for loss in val_losses]
         assert min(val_losses) < baselines[0]
-        saved = LogisticRegressionModel.load(f"{tmp_path}/models/{protein}")
-        assert saved.getRegParam() == selection.PENALTIES[chosen.index(True)]
+        _, saved = read_checkpoint(spark, f"{tmp_path}/models/{protein}.parquet")
+        assert saved["penalty"] == selection.PENALTIES[chosen.index(True)]
 
 
 def test_the_workflow_publishes_a_tested_model(spark, tmp_path):
@@ -194,7 +267,7 @@ def test_the_workflow_can_train_the_network_in_three_phases(spark, awkward_dir,
     settings = Settings(
         split=SplitSettings(test_share=0.25, stratify_by="plate"),
         network=NetworkSettings(sequence_length=8, width=8, heads=2, layers=1),
-        training=TrainingSettings(epochs=3, learning_rate=0.02),
+        training=TrainingSettings(epochs=3, steps_per_epoch=8, learning_rate=0.02),
     )
     vocabulary = Vocabulary(read_table(spark, awkward_dir, "vocab_lines"))
     folders = f"{tmp_path}/work", f"{tmp_path}/release"

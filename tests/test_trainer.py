@@ -6,16 +6,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from bindloom.models.shards import Shards
-from bindloom.models.trainer import (
-    BatchLoss,
-    Checkpoints,
-    Epoch,
-    best_epoch,
-    train,
-    write_training_metrics,
-)
-from bindloom.operators.random_order import DRAW
+from bindloom.models.shards import Batches, Shards
+from bindloom.models.trainer import Checkpoints, Epoch, best_epoch, train, write_training_metrics
 from bindloom.settings import TrainingSettings
 
 
@@ -31,18 +23,20 @@ def test_sums_are_taken_in_a_tree(spark):
 def run(spark):
     """Pulls a weight from 0 towards 10, while validation would like it to stay at 2."""
 
-    def distance(weights, batch, rng):
+    def distance(weights, batch, rng, gradients):
         gaps = weights["w"] - batch["goal"].to_numpy()
-        return BatchLoss(np.abs(gaps).sum(), len(gaps), {"w": np.sign(gaps).mean(keepdims=True)})
+        gradients["w"] = gradients.get("w", 0) + np.sign(gaps).sum(keepdims=True)
+        return np.abs(gaps).sum(), len(gaps)
 
-    def shards(goal):
-        examples = spark.range(8, numPartitions=2).selectExpr(f"id AS {DRAW}", f"{goal} AS goal")
-        return Shards(examples, 2)
+    def batches(goal, n_steps):
+        examples = spark.range(40).selectExpr("id", f"{goal} AS goal")
+        return Batches.of(examples, ["id"], seed=0, batch_size=4, n_steps=n_steps)
 
-    def start(folder, goal=10, **changes):
-        settings = replace(TrainingSettings(learning_rate=0.5, batch_size=2), **changes)
+    def start(folder, goal=10, n_steps=2, **changes):
+        settings = replace(TrainingSettings(learning_rate=0.5), **changes)
         checkpoints = Checkpoints(spark, str(folder), "toy", {"goal": goal})
-        return train(distance, {"w": np.zeros(1)}, shards(goal), shards(2), settings, checkpoints)
+        examples = batches(goal, n_steps), batches(2, 1)
+        return train(distance, {"w": np.zeros(1)}, *examples, settings, checkpoints)
 
     return start
 
@@ -73,10 +67,14 @@ def test_checkpoints_of_other_inputs_are_not_resumed(run, tmp_path):
         run(tmp_path, goal=11)
 
 
-def test_first_epoch_and_several_syncs(run, tmp_path):
-    result = run(tmp_path, first_epoch=8, syncs_per_epoch=2)
+def test_first_epoch_and_steps_per_epoch(run, tmp_path):
+    result = run(tmp_path, first_epoch=8, n_steps=1)
     assert [epoch.epoch_no for epoch in result.history] == [8, 9]
-    assert result.weights["w"] == pytest.approx([2])
+    assert result.weights["w"] == pytest.approx([1])
+
+
+def test_adam_epsilon_damps_the_steps(run, tmp_path):
+    assert run(tmp_path, epochs=1, adam_epsilon=1).weights["w"] == pytest.approx([0.5])
 
 
 def test_a_plateau_lowers_the_learning_rate(run, tmp_path):
