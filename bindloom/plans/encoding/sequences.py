@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bindloom.functions.tokens import MASK_ID, decode, padding_mask, skipped_characters, tokenize
+from bindloom.functions.tokens import MASK_ID, padding_mask, skipped_characters, tokenize
 from bindloom.operators.joins import distinct_values
 from bindloom.operators.parallel import keep_spread, widen
-from bindloom.operators.sequences import with_token_ids
+from bindloom.operators.sequences import decoded, with_token_ids
 from bindloom.plans.library.training_table import Sources
 from bindloom.schemas import SEQUENCE_LENGTH
 from bindloom.sources.datasets import read_table
@@ -45,16 +45,13 @@ def encode_test_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged token ids as text, both in full and as the model saw them."""
-    tokens = Vocabulary.from_table(spark, data_dir).tokens
     as_seen = F.transform(
         "token_ids",
         lambda own, at: F.when(F.get("targets", at) != NOT_HIDDEN, MASK_ID).otherwise(own),
     )
-    return read_table(spark, data_dir, "token_scores").select(
-        "sample_id",
-        decode("token_ids", tokens).alias("smiles"),
-        decode(as_seen, tokens).alias("masked_smiles"),
-    )
+    logged = read_table(spark, data_dir, "token_scores")
+    id_lists = {"smiles": F.col("token_ids"), "masked_smiles": as_seen}
+    return decoded(logged, "sample_id", Vocabulary.from_table(spark, data_dir), **id_lists)
 
 
 def sequence_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,3 +16,13 @@ def get_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
     builder = SparkSession.builder.appName("bindloom")
     return builder.config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
+
+
+def session_like(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A further session with the settings of ``spark``, and with ``conf`` laid over them."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **conf}.items():
+        if defaults.get(key) != value:
+            session.conf.set(key, value)
+    return session

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bindloom.functions.tokens import SPECIAL_TOKENS
 from bindloom.operators.ordering import Ordered
 from bindloom.sources.datasets import read_table, small_frame
+from bindloom.sources.scratch import materialize
 from bindloom.sources.storage import Location, staged
 
 _OUTER_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
@@ -17,7 +18,8 @@ class Vocabulary:
     """Every line takes the next id, even if it is empty or repeated; a token keeps its last.
 
     A vocabulary of up to ``inline_limit`` lines becomes a constant of the query plan. A longer
-    one, as broken molecule strings can produce, stays a table and is joined.
+    one, as broken molecule strings can produce, stays a table and is joined. ``head`` holds
+    the tokens of the first ids either way.
     """
 
     def __init__(self, lines: DataFrame, inline_limit: int = 1024):
@@ -26,7 +28,7 @@ class Vocabulary:
         )
         head = self.lines.orderBy("line_no").limit(inline_limit + 1).collect()
         self.is_inline = len(head) <= inline_limit
-        self._head = (*SPECIAL_TOKENS, *[line.token for line in head])
+        self.head = (*SPECIAL_TOKENS, *[line.token for line in head])
 
     @classmethod
     def from_table(cls, spark: SparkSession, data_dir: str) -> "Vocabulary":
@@ -36,22 +38,28 @@ class Vocabulary:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """The vocabulary in a text file."""
-        lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
-        numbered = spark.read.text(path, wholetext=True).select(F.posexplode(lines))
-        text = F.replace("col", F.lit(_LINE_BREAK_ESCAPE), F.lit("\n"))
-        line_no = F.col("pos").cast("bigint") + 1
-        return cls(numbered.select(line_no.alias("line_no"), text.alias("line_text")))
+        # Within a split of the file, the ids rise from line to line.
+        split, place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        text = F.replace("value", F.lit(_LINE_BREAK_ESCAPE), F.lit("\n"))
+        read = spark.read.text(path, lineSep="\n").select(split, place, text)
+        lines = materialize(read.toDF("split", "place", "line_text"))
+        numbered = Ordered.of(lines, [], F.col("split"), F.col("place")).numbered("line_no")
+        return cls(materialize(numbered))
 
     @property
     def tokens(self) -> tuple[str, ...]:
         """The token of every id, in order."""
         if not self.is_inline:
-            raise ValueError(f"a vocabulary of {len(self._head)} ids or more is too large here")
-        return self._head
+            raise ValueError(f"a vocabulary of {len(self.head)} ids or more is too large here")
+        return self.head
 
     def ids(self) -> DataFrame:
         """One row (token, token_id) per distinct token."""
-        listed = self._head if self.is_inline else SPECIAL_TOKENS
+        return self.entries().groupBy("token").agg(F.max("token_id").alias("token_id"))
+
+    def entries(self) -> DataFrame:
+        """One row (token_id, token) per id."""
+        listed = self.head if self.is_inline else SPECIAL_TOKENS
         entries = small_frame(
             self.lines.sparkSession, enumerate(listed), "token_id bigint, token string"
         )
@@ -59,7 +67,7 @@ class Vocabulary:
             order = Ordered.of(self.lines, [], F.shiftright("line_no", 20), F.col("line_no"))
             numbered = order.numbered("place")
             entries = entries.union(numbered.select(F.col("place") + len(listed) - 1, "token"))
-        return entries.groupBy("token").agg(F.max("token_id").cast("int").alias("token_id"))
+        return entries.withColumn("token_id", F.col("token_id").cast("int"))
 
 
 def write_vocabulary(tokens: DataFrame, path: str) -> None:

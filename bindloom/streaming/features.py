@@ -3,51 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindloom.functions.tokens import encode
 from bindloom.models.network import Network
-from bindloom.operators.parallel import spread
+from bindloom.operators.sequences import with_token_ids
 from bindloom.plans.warehouse.prepare import complete_rows
 from bindloom.schemas import ASSAY_COLUMNS
-from bindloom.sources.tables import KeyedTable
+from bindloom.sources.tables import AppendTable
 from bindloom.sources.vocabulary import Vocabulary
-from bindloom.streaming.job import StreamJob, upserting_job
+from bindloom.streaming.job import StreamJob, committing_job, summarizing_job
 
 
 def encoded_assays(assays: DataFrame, vocabulary: Vocabulary, folder: str) -> StreamJob:
     """Append every complete assay row with its ``token_ids`` to the Parquet ``folder/table``."""
-    spark, table = assays.sparkSession, f"{folder}/table"
-    token_ids = encode("molecule_smiles", vocabulary.tokens).alias("token_ids")
-    encoded = complete_rows(assays).select(*ASSAY_COLUMNS, "time_ingested", token_ids)
-    writer = encoded.writeStream.format("parquet").options(
-        path=table, checkpointLocation=f"{folder}/progress"
-    )
-    return StreamJob(spark, writer, lambda: spark.read.schema(encoded.schema).parquet(table))
+    rows = complete_rows(assays).select(*ASSAY_COLUMNS, "time_ingested")
+    schema = f"{rows.schema.toDDL()}, token_ids array<int>"
+    table = AppendTable(assays.sparkSession, f"{folder}/table", schema)
+
+    def append(batch: DataFrame) -> None:
+        table.append(with_token_ids(batch, "molecule_smiles", vocabulary))
+
+    return committing_job(rows, folder, table, append)
 
 
 def molecule_predictions(requests: DataFrame, network: Network, folder: str) -> StreamJob:
     """Keep one prediction per requested molecule, with its number of requests and first id.
 
-    The table itself is the state, since it grows with the molecules. The network runs only on
-    those that the table does not hold yet.
+    The network runs once for each molecule that a micro-batch asks for.
     """
-    spark, key = requests.sparkSession, "molecule_smiles"
-    schema = f"{key} string, n_requests bigint, first_id bigint, prob double"
-    table = KeyedTable(spark, f"{folder}/table", schema, [key])
-    prob = network.probability(spark, "unscored")
-
-    def changes(batch: DataFrame) -> DataFrame:
-        asked = batch.groupBy(key).agg(F.count("*").alias("n_new"), F.min("id").alias("new_id"))
-        merged = asked.join(table.read(only=asked), key, "left")
-        return (
-            spread(merged, key)
-            .withColumn("unscored", F.when(F.col("n_requests").isNull(), F.col(key)))
-            .select(
-                key,
-                (F.zeroifnull("n_requests") + F.col("n_new")).alias("n_requests"),
-                F.least("first_id", "new_id").alias("first_id"),
-                F.coalesce("prob", prob).alias("prob"),
-            )
-        )
-
-    named = requests.where(F.col(key).isNotNull()).select("id", key)
-    return upserting_job(named, folder, table, changes)
+    key = "molecule_smiles"
+    totals = (
+        requests.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("n_requests"), F.min("id").alias("first_id"))
+    )
+    prob = network.probability(requests.sparkSession, key)
+    return summarizing_job(totals, [key], folder, lambda asked: asked.withColumn("prob", prob))

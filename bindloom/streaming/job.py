@@ -1,63 +1,64 @@
-"""What all streaming jobs share: their input, how they are run, and exactly-once upserts."""
+"""What all streaming jobs share: their input, how they are run, and exactly-once commits."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bindloom.schemas import TABLES
+from bindloom.session import session_like
+from bindloom.settings import StreamSettings
 from bindloom.sources.scratch import short_lived_frames
-from bindloom.sources.tables import KeyedTable
+from bindloom.sources.tables import AppendTable, KeyedTable
 
 # By default Spark passes over files that are a week older than the newest. Here none is too late.
 WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
-# Every state partition writes its own files in every micro-batch, so a small state needs few.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arriving_rows(
-    spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 2**38
+    spark: SparkSession, folder: str, table: str, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
-    """The rows of one of the known tables, as Parquet files appear anywhere below ``folder``."""
-    reader = spark.readStream.schema(TABLES[table])
-    return reader.options(**WATCH_OPTIONS, maxBytesPerTrigger=max_batch_bytes).parquet(folder)
+    """The rows of one of the known tables, as Parquet files appear anywhere below ``folder``.
+
+    The stream gets a session of its own, so its ``settings`` reach no other job.
+    """
+    conf = dict(_STATE_ON_DISK) if settings.state_on_disk else {}
+    if settings.state_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
+    reader = session_like(spark, conf).readStream.schema(TABLES[table]).options(**WATCH_OPTIONS)
+    return reader.option("maxBytesPerTrigger", settings.max_batch_bytes).parquet(folder)
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that saves its progress, and the stored ``result`` that it keeps current."""
 
-    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
-    conf: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run in the background until stopped."""
-        return self._start(self.writer.trigger(processingTime=interval))
+        return self.writer.trigger(processingTime=interval).start()
 
     def catch_up(self) -> None:
         """Process whatever has arrived since the last run, then stop."""
-        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """A stream copies the session's settings as it starts, so ``conf`` is set only then."""
-        before = {key: self.spark.conf.get(key) for key in self.conf}
-        try:
-            for key, value in self.conf.items():
-                self.spark.conf.set(key, value)
-            return writer.start()
-        finally:
-            for key, value in before.items():
-                self.spark.conf.set(key, value)
-
-
-def upserting_job(
-    stream: DataFrame, folder: str, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]
+        self.writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def committing_job(
+    stream: DataFrame,
+    folder: str,
+    table: AppendTable | KeyedTable,
+    commit: Callable[[DataFrame], object],
 ) -> StreamJob:
-    """Upsert the ``changes`` of every micro-batch into a table that only this stream writes.
+    """``commit`` every micro-batch to a table that only this stream writes.
 
     Micro-batch n becomes commit n, so one that is replayed after a crash is recognised.
     """
@@ -65,17 +66,25 @@ def upserting_job(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.last_commit():
             with short_lived_frames(table.spark):
-                table.upsert(changes(batch))
+                commit(batch)
         else:
             # The table has these rows, but the stream's own state advances only if they are read.
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
-    return StreamJob(table.spark, writer.outputMode("update").foreachBatch(apply), table.read)
+    return StreamJob(writer.outputMode("update").foreachBatch(apply), table.read)
 
 
-def summarizing_job(totals: DataFrame, keys: list[str], folder: str) -> StreamJob:
-    """Keep a streaming aggregate with few keys as the table ``folder/table``."""
-    schema = totals.schema.toNullable().toDDL()
+def summarizing_job(
+    totals: DataFrame,
+    keys: list[str],
+    folder: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> StreamJob:
+    """Keep what ``finish`` makes of a streaming aggregate as the table ``folder/table``.
+
+    The totals live in Spark's state store, and a micro-batch writes only those that it changed.
+    """
+    schema = finish(totals).schema.toNullable().toDDL()
     table = KeyedTable(totals.sparkSession, f"{folder}/table", schema, keys)
-    return replace(upserting_job(totals, folder, table, lambda batch: batch), conf=_SMALL_STATE)
+    return committing_job(totals, folder, table, lambda changed: table.upsert(finish(changed)))

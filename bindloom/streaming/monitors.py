@@ -38,7 +38,7 @@ def daily_confusion_metrics(scores: DataFrame, folder: str) -> StreamJob:
 
 def unknown_tokens(assays: DataFrame, vocabulary: Vocabulary, folder: str) -> StreamJob:
     """The tokens that the vocabulary lacks, how often and since when: a sign to rebuild it."""
-    known = constant(list(vocabulary.tokens), "array<string>")
+    known = constant(list(vocabulary.head), "array<string>")
     n_uses = F.size("tokens") - F.size(F.array_remove("tokens", F.col("token")))
     sightings = (
         assays.select(tokenize("molecule_smiles").alias("tokens"), "time_ingested")
@@ -51,4 +51,9 @@ def unknown_tokens(assays: DataFrame, vocabulary: Vocabulary, folder: str) -> St
             F.max("time_ingested").alias("last_seen"),
         )
     )
-    return summarizing_job(sightings, ["token"], folder)
+
+    def unlisted(changed: DataFrame) -> DataFrame:
+        """The rest of a long vocabulary is joined to the totals, where no token is hot."""
+        return changed if vocabulary.is_inline else changed.join(vocabulary.lines, "token", "anti")
+
+    return summarizing_job(sightings, ["token"], folder, unlisted)

@@ -11,16 +11,10 @@ from bindloom.operators.tasks import ship_package
 from bindloom.plans.ingestion.loader import UploadLoader
 from bindloom.settings import IngestSettings
 from bindloom.sources.object_store import FILE_KEY
-from bindloom.sources.scratch import materialize
 from bindloom.sources.storage import Location
-from bindloom.sources.tables import KeyedTable
-from bindloom.streaming.job import WATCH_OPTIONS, StreamJob, upserting_job
+from bindloom.streaming.job import WATCH_OPTIONS, StreamJob, summarizing_job
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_WORK_LIST = (
-    "bucket_name string, file_name string, first_time timestamp, last_time timestamp, "
-    "n_events bigint, n_deliveries bigint"
-)
 
 
 def upload_work_list(
@@ -28,37 +22,23 @@ def upload_work_list(
 ) -> StreamJob:
     """Turn at-least-once arrival events into a table that names each uploaded file once.
 
-    An event may be delivered again at any time, so the ids that have been seen are kept in a
-    stored table and not in the stream's memory.
+    An event may be delivered again at any time, so no watermark ever drops an id from the state.
     """
-    spark = events.sparkSession
-    work_list = KeyedTable(spark, f"{folder}/table", _WORK_LIST, FILE_KEY)
-    seen = KeyedTable(spark, f"{folder}/seen", "event_id bigint, first_commit bigint", ["event_id"])
-
-    def changes(batch: DataFrame) -> DataFrame:
-        # An event counts in the commit that first saw it, also when that commit is tried again.
-        commit = work_list.last_commit() + 1
-        is_new = F.col("first_commit") == commit
-        counted = batch.groupBy(*batch.columns).count()
-        known = counted.join(seen.read(only=counted.select("event_id")), "event_id", "left")
-        arrived = materialize(known.fillna(commit, "first_commit"))
-        seen.upsert(arrived.where(is_new).select("event_id", "first_commit"))
-        added = arrived.select(*FILE_KEY, "event_time", "event_time", is_new.cast("int"), "count")
-        return (
-            work_list.read(only=arrived.select(FILE_KEY).distinct())
-            .union(added)
-            .groupBy(FILE_KEY)
-            .agg(
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-                F.sum("n_events").alias("n_events"),
-                F.sum("n_deliveries").alias("n_deliveries"),
-            )
-        )
-
     announced = events.select("event_id", "event_time", F.inline(announced_file("payload")))
-    uploads = announced.where(awaits_loading(settings or IngestSettings()))
-    return upserting_job(uploads, folder, work_list, changes)
+    deliveries = announced.where(awaits_loading(settings or IngestSettings()))
+    new_events = deliveries.dropDuplicates(["event_id"])
+    work_list = (
+        deliveries.withColumn("is_delivery", F.lit(True))
+        .union(new_events.withColumn("is_delivery", F.lit(False)))
+        .groupBy(FILE_KEY)
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count_if(~F.col("is_delivery")).alias("n_events"),
+            F.count_if("is_delivery").alias("n_deliveries"),
+        )
+    )
+    return summarizing_job(work_list, FILE_KEY, folder)
 
 
 def watch_uploads(
@@ -90,4 +70,4 @@ def watch_uploads(
         loader.ingest(batch)
 
     writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", progress_dir)
-    return StreamJob(spark, writer, loader.table.read)
+    return StreamJob(writer, loader.table.read)

@@ -7,7 +7,7 @@ import pytest
 from bindloom.models.network import Network, initial_weights
 from bindloom.plans.ingestion.loader import UploadLoader
 from bindloom.schemas import TABLES
-from bindloom.settings import NetworkSettings
+from bindloom.settings import NetworkSettings, StreamSettings
 from bindloom.sources.datasets import small_frame
 from bindloom.sources.object_store import ObjectStore
 from bindloom.sources.tables import KeyedTable
@@ -60,9 +60,10 @@ def replay(spark, tmp_path, monkeypatch):
     return run
 
 
-@pytest.fixture
-def vocabulary(spark):
-    return Vocabulary(small_frame(spark, [(1, " C")], TABLES["vocab_lines"]))
+def vocabulary_of(spark, n_lines):
+    """A vocabulary whose last line is the only token in use."""
+    lines = [*[f"[{mass}U]" for mass in range(1, n_lines)], " C"]
+    return Vocabulary(small_frame(spark, enumerate(lines, start=1), TABLES["vocab_lines"]))
 
 
 @pytest.mark.parametrize("crash", [None, "before upsert", "after upsert"])
@@ -83,25 +84,28 @@ def test_daily_confusion_metrics(replay):
     )
 
 
-def test_unknown_tokens(replay, vocabulary):
+@pytest.mark.parametrize("n_lines", [1, 2000])
+def test_unknown_tokens(spark, replay, n_lines):
     def make_job(assays, folder):
-        return monitors.unknown_tokens(assays, vocabulary, folder)
+        return monitors.unknown_tokens(assays, vocabulary_of(spark, n_lines), folder)
 
     expected = [("O", 3, 3, EARLY, LATE), ("N", 3, 2, EARLY, LATE)]
     assert_rows(replay("assay_results", ASSAY_WAVES, make_job), expected)
 
 
-def test_encoded_assays(replay, vocabulary):
+@pytest.mark.parametrize("n_lines", [1, 2000])
+def test_encoded_assays(spark, replay, n_lines):
     def make_job(assays, folder):
-        return features.encoded_assays(assays, vocabulary, folder)
+        return features.encoded_assays(assays, vocabulary_of(spark, n_lines), folder)
 
     rows = rows_of(replay("assay_results", ASSAY_WAVES, make_job))
     starts = sorted(token_ids[:4] for *_, token_ids in rows)
-    assert starts == [[2, 0, 0, 0], [2, 3, 2, 2], [3, 0, 0, 0], [3, 3, 2, 0], [3, 3, 2, 0]]
+    c = n_lines + 2
+    assert starts == [[2, 0, 0, 0], [2, c, 2, 2], [c, 0, 0, 0], [c, c, 2, 0], [c, c, 2, 0]]
 
 
-def test_molecule_predictions(spark, replay, vocabulary):
-    network = Network(initial_weights(NetworkSettings(), seed=1), vocabulary.tokens)
+def test_molecule_predictions(spark, replay):
+    network = Network(initial_weights(NetworkSettings(), seed=1), vocabulary_of(spark, 1).tokens)
     requests = [[(5, "CCO"), (6, "CCO"), (7, ""), (8, None)], [(1, "CCO"), (9, ""), (2, "CN")]]
     waves = [[(n, None, None, None, smiles, "HSA") for n, smiles in wave] for wave in requests]
 
@@ -129,6 +133,26 @@ def test_upload_work_list(replay, crash):
     )
 
 
+@pytest.mark.parametrize("table", ["upload_events", "library_test"])
+def test_a_micro_batch_does_not_read_the_stored_table(spark, tmp_path, table):
+    network = Network(initial_weights(NetworkSettings(), seed=1), vocabulary_of(spark, 1).tokens)
+    payload, folder = json.dumps({"bucket": "in", "name": "uploads/a"}), f"{tmp_path}/job"
+    row = (1, LATE, payload) if table == "upload_events" else (1, None, None, None, "CCO", "HSA")
+    for wave in range(2):
+        for file in tmp_path.glob("job/table/**/part-*"):
+            file.write_text("made-up damage, which fails any scan")
+        small_frame(spark, [row], TABLES[table]).write.parquet(f"{tmp_path}/inbox/{wave}")
+        arriving = arriving_rows(spark, f"{tmp_path}/inbox", table, StreamSettings(3))
+        if table == "upload_events":
+            uploads.upload_work_list(arriving, folder).catch_up()
+        else:
+            features.molecule_predictions(arriving, network, folder).catch_up()
+    (newest,) = spark.read.parquet(f"{folder}/table/base=0/commit=1").collect()
+    assert newest["n_deliveries" if table == "upload_events" else "n_requests"] == 2
+    assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 @pytest.mark.parametrize("after_archiving", [False, True])
 def test_watched_uploads_load_once_across_a_crash(spark, tmp_path, monkeypatch, after_archiving):
     store = tmp_path / "store"
