@@ -1,13 +1,14 @@
 """Parquet and CSV datasets. The suffix of a path says which of the two it is."""
 
 import logging
+import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +27,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Left in a CSV folder in which some value holds a line break.
+_MULTI_LINE_MARK = "_MULTI_LINE"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,26 +71,31 @@ def read_dataset(
     path: str,
     required: Mapping[str, str] | None = None,
     null_markers: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a file or a folder of files, failing unless it has all ``required`` columns.
 
     ``required`` maps names to types. Parquet columns keep their stored types. In a CSV these
     columns take the given type and all others are text. Marker words such as 'NA' mean missing;
     without ``null_markers`` they do so only in columns that are not text.
+
+    CSV files are split between tasks at line ends. If values hold line breaks, each file is read by
+    one task: say so with ``multi_line``, unless ``write_dataset`` wrote the files.
     """
     required = required or {}
     is_csv = dataset_format(path) == "csv"
-    df = _read_csv_text(spark, path) if is_csv else spark.read.parquet(path)
+    df = _read_csv_text(spark, path, multi_line=multi_line) if is_csv else spark.read.parquet(path)
     missing = [name for name in required if name not in df.columns]
     if missing:
         raise ValueError(f"{path} lacks the required columns {missing}")
     return _with_types(df, required, null_markers) if is_csv else df
 
 
-def _read_csv_text(spark: SparkSession, path: str, header: Sequence[str] = ()) -> DataFrame:
-    # A folder is read in parallel file by file, so its values may hold line breaks.
-    # A single file has to be split at line ends instead.
-    multi_line = Location(spark, path).is_folder()
+def _read_csv_text(
+    spark: SparkSession, path: str, header: Sequence[str] = (), multi_line: bool = False
+) -> DataFrame:
+    folder = path if Location(spark, path).is_folder() else posixpath.dirname(path)
+    multi_line = multi_line or Location(spark, posixpath.join(folder, _MULTI_LINE_MARK)).exists()
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line, enforceSchema=False)
     # With any null value but the empty string, only a bare empty field is null and "" is text.
     reader = reader.option("nullValue", "\0")
@@ -129,10 +137,23 @@ def _writer(df: DataFrame, file_format: str) -> DataFrameWriter:
     return df.write.format(file_format).options(**(_CSV_OPTIONS if file_format == "csv" else {}))
 
 
+def _has_line_breaks(df: DataFrame, file_format: str) -> Column:
+    is_csv = file_format == "csv"
+    texts = [df[f"`{name}`"] for name, kind in df.dtypes if is_csv and kind == "string"]
+    return F.bool_or(F.concat_ws("", *texts).rlike("[\r\n]")).alias(_MULTI_LINE_MARK)
+
+
+def _mark_line_breaks(spark: SparkSession, folder: str, written: Observation) -> None:
+    if written.get[_MULTI_LINE_MARK]:
+        Location(spark, f"{folder}/{_MULTI_LINE_MARK}").create([])
+
+
 def write_counted(df: DataFrame, path: str, file_format: str = "parquet") -> int:
     """Write a new folder and return its row count, which is taken in the same pass."""
     written = Observation()
-    _writer(df.observe(written, F.count("*").alias("n_rows")), file_format).save(path)
+    counted = df.observe(written, F.count("*").alias("n_rows"), _has_line_breaks(df, file_format))
+    _writer(counted, file_format).save(path)
+    _mark_line_breaks(df.sparkSession, path, written)
     return written.get["n_rows"]
 
 
@@ -155,15 +176,18 @@ def write_parts(
     spark, schema = df.sparkSession, df.drop(column).schema
     staging = f"{folder}/_staging/{uuid.uuid4().hex}"
     written = Observation()
-    counted = df.observe(written, *[F.count_if(F.col(column) == n).alias(n) for n in names])
+    counts = [F.count_if(F.col(column) == name).alias(name) for name in names]
+    counted = df.observe(written, *counts, _has_line_breaks(df, file_format))
     _writer(counted, file_format).partitionBy(column).save(staging)
 
     parts = {}
-    for name, n_rows in written.get.items():
+    for name in names:
+        n_rows = written.get[name]
         parts[name] = Dataset(spark, f"{folder}/{name}.{file_format}", schema, n_rows)
         with staged(spark, parts[name].path) as part:
             if n_rows:
                 Location(spark, f"{staging}/{column}={name}").rename(part)
+                _mark_line_breaks(spark, part, written)
             else:
                 _writer(df.drop(column).limit(0), file_format).save(part)
         log.info("wrote %d rows to %s", n_rows, parts[name].path)

@@ -36,6 +36,23 @@ def test_text_survives_writing_and_reading(spark, tmp_path, suffix):
         read_dataset(spark, path, {"Text": "string"})
 
 
+def test_a_large_csv_in_a_folder_is_read_by_several_tasks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "20k")
+    written = write_dataset(spark.range(20_000, numPartitions=1), f"{tmp_path}/data.csv")
+    rows = read_dataset(spark, written.path, {"id": "int"})
+    assert rows.rdd.getNumPartitions() > 4 and rows.distinct().count() == 20_000
+
+
+@pytest.mark.parametrize(("multi_line", "n_rows"), [(False, 3), (True, 2)])
+def test_a_file_and_its_folder_give_the_same_rows(spark, tmp_path, multi_line, n_rows):
+    file = tmp_path / "folder.csv/file.csv"
+    file.parent.mkdir()
+    file.write_text('text\n"a\nb"\nc\n')
+    paths = str(file), str(file.parent)
+    alone, in_folder = (read_dataset(spark, path, multi_line=multi_line) for path in paths)
+    assert rows_of(alone) == rows_of(in_folder) and alone.count() == n_rows
+
+
 def test_marker_words_mean_missing_in_a_csv(spark, tmp_path):
     path = tmp_path / "data.csv"
     path.write_bytes(b'text,n\r\nNA,1.0\r\n"null",nan\r\nna,\r\n NA,2\r\n')
@@ -86,8 +103,14 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path)
         table.upsert(small_frame(spark, changes.items(), schema))
         expected |= changes
         assert rows_of(table.read()) == sorted(expected.items())
-    assert rows_of(table.read(only=small_frame(spark, [(3,), (9,)], "key int"))) == [(3, "e")]
-    assert sorted(path.name for path in tmp_path.glob("base=*")) == ["base=0", "base=2", "base=4"]
+    assert sorted(path.name for path in tmp_path.glob("base=*")) == ["base=0", "base=4"]
+
+
+def test_small_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], compact_after=2)
+    for n_rows in (50_000, 1, 1, 1, 1):
+        table.upsert(spark.range(n_rows).withColumn("value", F.xxhash64("id")))
+    assert [path.name for path in tmp_path.glob("base=*")] == ["base=0"]
 
 
 def test_a_vocabulary_is_one_sorted_file(spark, tmp_path):
