@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.events import announced_file, in_archive, in_upload_folder
 from bindloom.operators.joins import salted_join
-from bindloom.operators.uploads import cut_into_pieces, file_verdicts, parse_pieces
+from bindloom.operators.uploads import file_verdicts, snapshot_records
 from bindloom.schemas import ASSAY_COLUMNS
 from bindloom.settings import IngestSettings
 from bindloom.sources.datasets import read_table
@@ -15,8 +15,8 @@ from bindloom.sources.scratch import materialize
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the format, columns and labels of every stored file, and count its records."""
-    pieces = cut_into_pieces(read_table(spark, data_dir, "upload_files"))
-    return file_verdicts(parse_pieces(pieces, ASSAY_COLUMNS), ASSAY_COLUMNS, FILE_KEY)
+    files, records = snapshot_records(read_table(spark, data_dir, "upload_files"), ASSAY_COLUMNS)
+    return file_verdicts(files, records, ASSAY_COLUMNS)
 
 
 def triage_events(

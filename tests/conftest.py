@@ -9,7 +9,7 @@ from tests.support import sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = get_session(
         {
             "spark.master": "local[*]",
@@ -17,6 +17,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that a result which depends on the session's zone shows it.
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -36,7 +37,10 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
