@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bindloom.functions.losses import focal_loss, true_class_prob
 from bindloom.models.trainer import PLATEAU_THRESHOLD
 from bindloom.operators.label_outputs import label_cells
+from bindloom.operators.means import repeatable_mean
 from bindloom.operators.parallel import widen
 from bindloom.operators.ranking import Ranking
 from bindloom.settings import TrainingSettings
@@ -18,9 +19,6 @@ from bindloom.sources.datasets import read_table
 RUN = ["run_id", "phase"]
 EPOCH = [*RUN, "epoch_no"]
 
-# Equal losses can differ by this share merely because their terms were added in another order.
-_SUMMATION_NOISE = 1e-12
-
 
 def _cell_loss() -> Column:
     return focal_loss(true_class_prob("label", "prob"))
@@ -28,24 +26,18 @@ def _cell_loss() -> Column:
 
 def validation_losses(outputs: DataFrame) -> DataFrame:
     """Each epoch's mean over its batches of their mean focal loss, as a training loop logs it."""
-    return (
-        label_cells(outputs, "targets", [*EPOCH, "batch_id"])
-        .groupBy(*EPOCH, "batch_id")
-        .agg(F.count("*").alias("n_cells"), F.avg(_cell_loss()).alias("loss"))
-        .groupBy(*EPOCH)
-        .agg(
-            F.count("*").alias("n_batches"),
-            F.sum("n_cells").alias("n_cells"),
-            F.avg("loss").alias("val_loss"),
-        )
-    )
+    batch = [*EPOCH, "batch_id"]
+    cells = label_cells(outputs, "targets", batch)
+    batch_losses = repeatable_mean(cells, batch, _cell_loss())
+    losses = repeatable_mean(batch_losses, EPOCH, F.col("mean"), n_cells=F.col("count"))
+    return losses.toDF(*EPOCH, "n_batches", "n_cells", "val_loss")
 
 
 def apply_early_stopping(losses: DataFrame, patience: int) -> DataFrame:
     """Per run, the best epoch before ``patience`` epochs in a row failed to lower the loss."""
     so_far = Window.partitionBy(*RUN).orderBy("epoch_no")
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    to_beat = F.min("val_loss").over(earlier) * (1 - _SUMMATION_NOISE)
+    to_beat = F.min("val_loss").over(earlier)
     improved_at = F.when(F.col("improves"), F.col("step"))
     return (
         losses.withColumn("step", F.row_number().over(so_far))

@@ -20,6 +20,8 @@ from bindloom.schemas import TABLES
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
