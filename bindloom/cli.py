@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import bindloom
 from bindloom.models.fingerprint_model import FingerprintModel
@@ -15,6 +15,7 @@ from bindloom.plans.encoding.samples import write_encoded_library, write_samples
 from bindloom.plans.evaluation.report import evaluate_dataset
 from bindloom.plans.ingestion.loader import UploadLoader
 from bindloom.plans.library.training_table import Sources
+from bindloom.plans.modelling.retraining import retrain
 from bindloom.plans.modelling.workflow import TrainingWorkflow
 from bindloom.plans.warehouse.prepare import export_table, preprocess_dataset, split_dataset
 from bindloom.schemas import ASSAY_COLUMNS
@@ -33,18 +34,24 @@ class Commands:
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark, self._settings = spark, settings
 
-    def ingest(self, store: str, table: str, events: str | None = None) -> None:
+    def ingest(
+        self, store: str, table: str, events: str | None = None, name: str | None = None
+    ) -> None:
         """Load and archive all waiting uploads, or those that a dataset of events names."""
-        loader = self._loader(store, table)
-        if events:
-            load = loader.ingest_announced(read_dataset(self._spark, events, {"payload": "string"}))
-        else:
-            load = loader.sweep()
+        loader = self._loader(store, table, name)
+        load = loader.ingest_announced(self._events(events)) if events else loader.sweep()
         load.rejected().show(truncate=False)
 
-    def watch(self, store: str, table: str, progress: str, every: str | None = None) -> None:
+    def watch(
+        self,
+        store: str,
+        table: str,
+        progress: str,
+        every: str | None = None,
+        name: str | None = None,
+    ) -> None:
         """Load and archive new uploads, once or at an interval such as '5 minutes'."""
-        loader = self._loader(store, table)
+        loader = self._loader(store, table, name)
         job = watch_uploads(loader, progress)
         job.catch_up()
         loader.sweep()
@@ -63,7 +70,7 @@ class Commands:
         """Write train, val and test datasets of exact size."""
         split_dataset(self._spark, source, folder, self._settings.split)
 
-    def library(self, train: str, test: str, extra: str, folder: str, files: int = 20) -> None:
+    def library(self, train: str, test: str, extra: str, folder: str, files: int = 0) -> None:
         """Build the training table, its vocabulary and its encoding from the raw sources."""
         write_encoded_library(Sources.from_files(self._spark, train, test, extra), folder, files)
 
@@ -82,24 +89,47 @@ class Commands:
         test: str | None = None,
         target: str = "binds",
         vocabulary: str | None = None,
+        batch_size: int = 1024,
     ) -> None:
         """Train, test and publish a model: the token network if a vocabulary is given."""
         tokens = self._vocabulary(vocabulary)
-        workflow = TrainingWorkflow(table, work, publish, test, target, self._settings, tokens)
-        workflow.run(self._spark).show()
+        where = table, work, publish, test
+        TrainingWorkflow(*where, target, self._settings, tokens, batch_size).run(self._spark).show()
 
-    def score(self, model: str, source: str, target: str, vocabulary: str | None = None) -> None:
+    def retrain(
+        self,
+        store: str,
+        events: str,
+        table: str,
+        test: str,
+        registry: str,
+        target: str = "binds",
+        batch_size: int = 1024,
+    ) -> None:
+        """Load the announced uploads into a named table, then train, test and register a model."""
+        sources = self._store(store), self._events(events)
+        retrain(*sources, table, test, registry, target, batch_size, self._settings)
+
+    def score(
+        self,
+        model: str,
+        source: str,
+        target: str,
+        vocabulary: str | None = None,
+        batch_size: int = 1024,
+    ) -> None:
         """Add a saved model's prob to every row. The token network needs its vocabulary."""
         if vocabulary:
-            scorer = Network.load(self._spark, model, self._vocabulary(vocabulary))
+            scorer = Network.load(self._spark, model, self._vocabulary(vocabulary), batch_size)
         else:
-            scorer = FingerprintModel.load(self._spark, model)
+            scorer = FingerprintModel.load(self._spark, model, batch_size)
         pairs = read_dataset(self._spark, source, {"molecule_smiles": "string"})
         write_dataset(scorer.score_pairs(pairs), target)
 
-    def evaluate(self, source: str, folder: str) -> None:
+    def evaluate(self, source: str, folder: str, target: str = "binds") -> None:
         """Write the metric record, ROC curve and confusion matrix of scored pairs."""
-        evaluate_dataset(self._spark, source, folder).orderBy("metric").show(200, truncate=False)
+        record = evaluate_dataset(self._spark, source, folder, target)
+        record.orderBy("metric").show(200, truncate=False)
 
     def plans(self) -> None:
         """List the plans that 'run' knows."""
@@ -118,9 +148,14 @@ class Commands:
         else:
             result.show(truncate=40)
 
-    def _loader(self, store: str, table: str) -> UploadLoader:
-        object_store = ObjectStore.at(Location(self._spark, store).qualified())
-        return UploadLoader(self._spark, object_store, table, self._settings.ingest)
+    def _store(self, path: str) -> ObjectStore:
+        return ObjectStore.at(Location(self._spark, path).qualified())
+
+    def _events(self, path: str) -> DataFrame:
+        return read_dataset(self._spark, path, {"payload": "string"})
+
+    def _loader(self, store: str, table: str, name: str | None) -> UploadLoader:
+        return UploadLoader(self._spark, self._store(store), table, self._settings.ingest, name)
 
     def _vocabulary(self, path: str | None) -> Vocabulary | None:
         return Vocabulary.from_file(self._spark, path) if path else None
