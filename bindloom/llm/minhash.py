@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash over word shingles.
 
 1. One pass signs every text, and documents with equal shingle sets shrink to one.
-2. Each band of a signature names a bucket, and each bucket elects a leader. The buckets of one
-   leader form a cohort, so two documents that share a bucket share a cohort.
+2. Each band of a signature names a bucket, which elects its most central member as leader. The
+   buckets of one leader form a cohort, so two documents that share a bucket share a cohort.
 3. Cohorts are linked in blocks of bounded size: signatures first, then the full shingle sets.
    The leader joins every block, which connects a group of copies of any size in linear time.
 4. In a cohort of several blocks, whoever is still outside its main component is compared with all
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bindloom.llm.batches import per_text
@@ -129,12 +129,14 @@ class MinHash:
 def _cohorts(originals: DataFrame) -> DataFrame:
     """``leader`` and ``doc_id`` for the documents that share a bucket with another."""
     banded = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    # Every bucket elects by the same order, so a group of copies has only a few leaders. The
-    # result is written out so that adaptive execution can split the join on a crowded bucket.
-    leader = F.min_by("doc_id", F.xxhash64("doc_id")).alias("leader")
-    elected = banded.groupBy("bucket").agg(leader, F.count("*").alias("size"))
-    leaders = materialize(elected.where(F.col("size") > 1).drop("size"))
-    return banded.join(leaders, "bucket").select("leader", "doc_id").distinct()
+    # Written out, so that adaptive execution can split the join on a crowded bucket.
+    sizes = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    # An original has more company in its buckets than any of its edited copies, so it leads them.
+    company = F.sum("count").over(Window.partitionBy("doc_id"))
+    standing = (company + F.xxhash64("doc_id") / 2.0**64).alias("standing")
+    members = materialize(banded.join(sizes, "bucket").select("bucket", "doc_id", standing))
+    leaders = members.groupBy("bucket").agg(F.max_by("doc_id", "standing").alias("leader"))
+    return salted_join(members, leaders, ["bucket"], "inner").select("leader", "doc_id").distinct()
 
 
 def _candidates(texts: DataFrame, cohorts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -201,6 +203,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. A
     text that is null or has no word links with nothing. Nor does a row without an id, which is
     kept and has no component. Rows that repeat an id are one document and share its verdict.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     fields = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
