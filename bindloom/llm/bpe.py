@@ -198,6 +198,8 @@ class BytePairEncoding:
         Offsets count code points and ends are exclusive; tokens that share a character both cover
         it. There are no special tokens. Every row is encoded on its own and whole, repeated or
         not; a null or empty text gives empty lists.
+
+        Columns of these names are replaced, and an empty table stays empty.
         """
         encode = sliced_function(docs.sparkSession, lambda: _encoder(self.definition), _TOKENS)
         return with_fields(docs, encode(text_or_empty()))

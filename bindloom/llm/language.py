@@ -121,6 +121,8 @@ class LanguageModel:
         A text that is null or has no letter is 'und' with score 0, and so is every text if there
         was nothing to learn from. Ties go to the first language in alphabetical order. Each row
         is scored on its own, repeated or not.
+
+        Columns of these names are replaced, and an empty table stays empty.
         """
         fields = "lang_pred string, score double"
         return with_fields(docs, per_text(docs.sparkSession, self._prediction, fields))

@@ -105,6 +105,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     without denials, and the score is their highest confidence, or 0. Between equal spans the better
     evidence wins, and then the earlier rule. Each row is scanned on its own, repeated or not; a
     null text counts as empty.
+
+    Columns of these names are replaced, and an empty table stays empty.
     """
     scanned = with_fields(docs, per_text(docs.sparkSession, _Scanner(rules).scan, _FIELDS))
     standing = F.filter("license_matches", lambda m: ~m["suppressed"] & (m["confidence"] > 0))

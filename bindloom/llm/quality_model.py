@@ -102,7 +102,10 @@ class QualityModel:
         return np.cos(angles) * math.sqrt(2 / len(self.phases))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the chance of label 1, from the ``statistics`` of each row alone."""
+        """Add ``score``, the chance of label 1, from the ``statistics`` of each row alone.
+
+        Equal texts tie. A column of that name is replaced, and an empty table stays empty.
+        """
 
         def chances(statistics: pa.Array) -> pa.Array:
             raw_scores = self.base_rate + self.features(statistics) @ self.weights

@@ -119,6 +119,8 @@ def scan_secrets(docs: DataFrame, min_bits: float = MIN_BITS) -> DataFrame:
     'weak' for a cheaper password. Spans are ordered by start and then by kind as named here, and
     those of different kinds may overlap. Each row is scanned on its own, repeated or not; a null
     or empty text has none.
+
+    A column of that name is replaced, and an empty table stays empty.
     """
     scan = functools.partial(_spans, min_bits=min_bits)
     return docs.withColumn("secrets", per_text(docs.sparkSession, scan, _SPANS))
