@@ -22,7 +22,7 @@ from bindloom.sources.tensors import Tensors
 def _total(parts: Iterable[Tensors]) -> Tensors:
     total = {}
     for part in parts:
-        total = {name: total.get(name, 0) + tensor for name, tensor in part.items()}
+        total |= {name: total.get(name, 0) + tensor for name, tensor in part.items()}
     return total
 
 

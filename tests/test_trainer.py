@@ -19,6 +19,13 @@ def test_sums_are_taken_in_a_tree(spark):
     assert Shards(spark.range(0, numPartitions=3), 3, fan_in=2).sum(totals) == {}
 
 
+def test_a_task_without_a_tensor_takes_nothing_from_the_sum(spark):
+    def named_by_row(chunks):
+        return ({f"row{row}": np.ones(1)} for chunk in chunks for row in chunk["id"].to_pylist())
+
+    assert Shards(spark.range(2, numPartitions=2), 2).sum(named_by_row) == {"row0": 1, "row1": 1}
+
+
 @pytest.fixture
 def run(spark):
     """Pulls a weight from 0 towards 10, while validation would like it to stay at 2."""
