@@ -7,6 +7,7 @@ depend on the size of the cluster. A temperature, chosen on texts set aside, cal
 """
 
 import functools
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,12 +20,13 @@ from bindloom.functions.scalars import row_hash
 from bindloom.llm.batches import per_text, summed
 from bindloom.llm.columns import with_fields
 from bindloom.operators.joins import Lookup
-from bindloom.operators.parallel import cached, spread
+from bindloom.operators.parallel import cached
 
 UNDETERMINED = "und"
 
 _LETTER = regex.compile(r"\p{L}")
 _MIXER = np.uint32(0x9E3779B1)
+_TEXTS_PER_TASK = 1500
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 
@@ -150,7 +152,8 @@ def _sample(labelled: DataFrame, sizes: Lookup, training: LanguageTraining) -> D
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")) - 1
     ranked = drawn.withColumn("rank", rank).where(F.col("rank") < training.texts_per_language)
     shared = ranked.withColumn("share", F.col("rank") % (training.batches + 1))
-    return spread(shared, "lang", "rank").drop("rank")
+    n_texts = sum(min(size, training.texts_per_language) for _, size in sizes.table.collect())
+    return shared.repartition(math.ceil(n_texts / _TEXTS_PER_TASK), "lang", "rank").drop("rank")
 
 
 def _follow_the_leader(model: LanguageModel, sample: DataFrame) -> LanguageModel:
