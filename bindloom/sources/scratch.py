@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -49,10 +49,23 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     The rows are kept as Parquet, so later passes read only the columns and partitions they need.
     """
-    spark = df.sparkSession
-    path = f"{_scoped_folder.get() or _application_folder(spark)}/frame-{uuid.uuid4().hex}"
+    return _stored(df, _frame_path(df.sparkSession), partition_by)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and free the frames that it made on the way."""
+    path = _frame_path(spark)
+    with short_lived_frames(spark):
+        return _stored(build(), path)
+
+
+def _frame_path(spark: SparkSession) -> str:
+    return f"{_scoped_folder.get() or _application_folder(spark)}/frame-{uuid.uuid4().hex}"
+
+
+def _stored(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

@@ -152,6 +152,17 @@ def test_short_lived_frames_go_and_others_stay(spark):
     assert not Location(spark, file).exists() and kept.count() == 3
 
 
+def test_a_result_can_outlive_the_frames_that_it_was_built_from(spark):
+    steps = []
+
+    def build():
+        steps.append(scratch.materialize(spark.range(3, numPartitions=1)))
+        return steps[0].where("id > 0")
+
+    result = scratch.materialize_alone(spark, build)
+    assert result.count() == 2 and not Location(spark, steps[0].inputFiles()[0]).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
