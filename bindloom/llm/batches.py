@@ -17,8 +17,8 @@ _SLICE_SIZE = 2**20
 
 
 def text_or_empty() -> Column:
-    """The ``text`` column, with null as the empty string."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The ``text`` column, with null as the empty string and broken bytes as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:

@@ -66,7 +66,8 @@ _DATES = [
         ("(?:19|20)[0-9]{2}", 100),
     ]
 ]
-_REPEAT = re.compile(r"(.{1,32}?)\1++", re.DOTALL)
+# The shortest and the longest unit that repeats, as 'a' and 'aab' in 'aabaab'.
+_REPEATS = [re.compile(rf"({unit})\1++", re.DOTALL) for unit in (".{1,32}?", ".{1,32}")]
 
 # What it costs to guess which kind of pattern comes next.
 _PATTERN_BITS = 1.0
@@ -111,7 +112,7 @@ def _dates(value: str) -> Iterator[Segment]:
 
 
 def _repeats(value: str) -> Iterator[Segment]:
-    for match in _REPEAT.finditer(value):
+    for match in chain.from_iterable(repeat.finditer(value) for repeat in _REPEATS):
         unit_bits = sum(segment.bits for segment in cheapest_segmentation(match[1]))
         yield Segment(*match.span(), "repeat", unit_bits + math.log2(len(match[0]) / len(match[1])))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bindloom.functions.scalars import row_hash
-from bindloom.llm.batches import per_text, summed
+from bindloom.llm.batches import per_text, summed, text_or_empty
 from bindloom.llm.columns import with_fields
 from bindloom.operators.joins import Lookup
 from bindloom.operators.parallel import cached
@@ -184,7 +184,7 @@ def fit_language_model(
     docs: DataFrame, training: LanguageTraining = LanguageTraining()
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter."""
-    labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
+    labelled = docs.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern))
     sizes = Lookup(labelled.groupBy("lang").count())
     model = _untrained(labelled, sizes.table, training)

@@ -18,7 +18,7 @@ from bindloom.functions.scalars import clip, row_hash
 from bindloom.llm.batches import per_text
 from bindloom.llm.columns import beside_texts, unused_name, with_fields
 from bindloom.operators.joins import Lookup
-from bindloom.sources.scratch import materialize
+from bindloom.sources.scratch import materialize, materialize_alone
 
 _SYMBOLS = b"#*$%&|<>"
 _PUNCTUATION = string.punctuation.encode()
@@ -139,6 +139,12 @@ def judge_documents(
     return _verdicts(docs, rules, host).select("identity.doc_id", "*").drop("identity")
 
 
+def _changes(verdicts: DataFrame) -> DataFrame:
+    changed = verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0))
+    change = F.struct("identity", "kept", "removed_lines").alias("change")
+    return changed.dropDuplicates(["identity"]).select(change)
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def remainder(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -153,16 +159,11 @@ def clean_documents(
 ) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all columns and without the removed lines."""
     name = unused_name(docs)
-    changes = (
-        _verdicts(docs, rules, host)
-        .where(~F.col("kept") | (F.size("removed_lines") > 0))
-        .dropDuplicates(["identity"])
-        .select(F.struct("identity", "kept", "removed_lines").alias(name))
-    )
+    changes = materialize_alone(docs.sparkSession, lambda: _changes(_verdicts(docs, rules, host)))
     change, text = F.col(name), F.col("text")
     cleaned = F.when(change.isNull(), text).otherwise(_without_lines(text, change["removed_lines"]))
     return (
-        docs.join(beside_texts(materialize(changes)), _identity(host) == change["identity"], "left")
+        docs.join(beside_texts(changes.toDF(name)), _identity(host) == change["identity"], "left")
         .where(change.isNull() | change["kept"])
         .withColumn("text", cleaned)
         .drop(name)

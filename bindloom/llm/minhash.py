@@ -19,12 +19,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bindloom.llm.batches import per_text
+from bindloom.llm.batches import per_text, text_or_empty
 from bindloom.llm.columns import beside_texts, unused_name, with_fields
 from bindloom.llm.components import connected_components, merge_labels
 from bindloom.llm.tiles import TILE, deal_to_tiles, tile_sides
 from bindloom.operators.joins import Lookup, salted_join
-from bindloom.sources.scratch import materialize
+from bindloom.sources.scratch import materialize, materialize_alone
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_STEP = 512
@@ -205,7 +205,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     kept and has no component. Rows that repeat an id are one document and share its verdict.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     fields = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
     sketched = with_fields(texts, per_text(docs.sparkSession, minhash.sketch, fields))
     sketches = materialize(sketched.drop("text"))
@@ -228,7 +228,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all columns. Repeated rows stay once."""
     copy_id = unused_name(docs)
-    copies = near_duplicate_classes(docs, minhash).where(~F.col("kept"))
-    copies = materialize(copies.select(F.col("doc_id").alias(copy_id)))
+    classes = materialize_alone(docs.sparkSession, lambda: near_duplicate_classes(docs, minhash))
+    copies = classes.where(~F.col("kept")).select(F.col("doc_id").alias(copy_id))
     kept = docs.join(beside_texts(copies), F.col("doc_id") == F.col(copy_id), "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])

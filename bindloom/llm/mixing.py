@@ -14,7 +14,7 @@ from bindloom.functions.scalars import constant, ratio, row_hash
 from bindloom.llm.columns import beside_texts, unused_name
 from bindloom.operators.joins import Lookup
 from bindloom.operators.ordering import Ordered
-from bindloom.sources.scratch import materialize
+from bindloom.sources.scratch import materialize, materialize_alone
 
 # One pass over the sources tries every midpoint that five bisection steps could ask for.
 _INTERVALS_PER_PASS = 2**5
@@ -158,5 +158,6 @@ def mix_sources(
 ) -> DataFrame:
     """Every row of ``docs``, with its own columns, as often as ``mixing_schedule`` reads it."""
     name, document = unused_name(docs), F.struct("doc_id", "source")
-    readings = materialize(mixing_schedule(docs, mixing, n_tokens).select(document.alias(name)))
+    schedule = materialize_alone(docs.sparkSession, lambda: mixing_schedule(docs, mixing, n_tokens))
+    readings = schedule.select(document.alias(name))
     return docs.join(beside_texts(readings), document == F.col(name)).drop(name)

@@ -8,6 +8,7 @@ from bindloom.llm import queries
 from bindloom.llm.bpe import BytePairEncoding
 from bindloom.llm.language import LanguageTraining, fit_language_model
 from bindloom.llm.licenses import scan_licenses
+from bindloom.llm.minhash import drop_near_duplicates
 from bindloom.llm.quality_model import fit_quality_model, with_statistics
 from bindloom.llm.secret_scan import scan_secrets
 from bindloom.sources.datasets import small_frame
@@ -61,6 +62,13 @@ def test_stages_take_odd_and_empty_tables(spark, odd_documents, name, n_rows):
     assert stage(spark, documents(spark, []), "").count() == 0
 
 
+def test_broken_bytes_read_as_replacement_characters(spark):
+    # Deliberately corrupted text, made up for the test.
+    docs = documents(spark, ["", ""]).withColumn("text", F.lit(b"caf\xe9 au lait").cast("string"))
+    (row,) = BytePairEncoding.from_ranks().round_trip(drop_near_duplicates(docs)).collect()
+    assert row.decoded_bytes == "caf\ufffd au lait".encode()
+
+
 def test_scorers_replace_clashing_columns_and_keep_every_row(odd_documents):
     docs = with_statistics(odd_documents).withColumn("quality", F.col("doc_id") % 2)
     languages = fit_language_model(odd_documents, LanguageTraining(epochs=1))
