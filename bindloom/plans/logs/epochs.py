@@ -19,6 +19,8 @@ from bindloom.sources.datasets import read_table
 RUN = ["run_id", "phase"]
 EPOCH = [*RUN, "epoch_no"]
 
+_LOGGED_RUNS = TrainingSettings(learning_rate=0.001)
+
 
 def _cell_loss() -> Column:
     return focal_loss(true_class_prob("label", "prob"))
@@ -84,13 +86,22 @@ def epoch_validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkpoint that early stopping keeps for each run and phase."""
-    return apply_early_stopping(epoch_validation_loss(spark, data_dir), TrainingSettings.patience)
+    return apply_early_stopping(epoch_validation_loss(spark, data_dir), _LOGGED_RUNS.patience)
+
+
+def _replayed_schedule(outputs: DataFrame) -> DataFrame:
+    losses = validation_losses(outputs).select(*EPOCH, "val_loss")
+    return apply_plateau_schedule(losses, _LOGGED_RUNS)
 
 
 def learning_rate_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the plateau schedule halves the learning rate of each run and phase."""
-    losses = epoch_validation_loss(spark, data_dir).select(*EPOCH, "val_loss")
-    return apply_plateau_schedule(losses, TrainingSettings())
+    return _replayed_schedule(read_table(spark, data_dir, "epoch_outputs"))
+
+
+def long_run_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the plateau schedule halves the rate of the runs that had no early stopping."""
+    return _replayed_schedule(read_table(spark, data_dir, "long_run_outputs"))
 
 
 def epoch_auroc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,10 @@ _LIBRARY = (
     "id bigint, buildingblock1_smiles string, buildingblock2_smiles string, "
     "buildingblock3_smiles string, molecule_smiles string, protein_name string"
 )
+_VALIDATION_OUTPUTS = (
+    "sample_id bigint, run_id bigint, phase string, epoch_no int, batch_id bigint, "
+    "targets array<tinyint>, probs array<float>"
+)
 
 TABLES = {
     "library_train": f"{_LIBRARY}, binds tinyint",
@@ -41,10 +45,8 @@ TABLES = {
         "sample_id bigint, batch_id bigint, token_ids array<int>, targets array<int>, "
         "probs array<array<float>>"
     ),
-    "epoch_outputs": (
-        "sample_id bigint, run_id bigint, phase string, epoch_no int, batch_id bigint, "
-        "targets array<tinyint>, probs array<float>"
-    ),
+    "epoch_outputs": _VALIDATION_OUTPUTS,
+    "long_run_outputs": _VALIDATION_OUTPUTS,
     "vocab_lines": "line_no bigint, line_text string",
     "model_weights": "tensor_name string, shape array<int>, weights array<float>",
 }

@@ -12,7 +12,7 @@ from bindloom.operators import label_outputs, token_outputs
 from bindloom.plans.logs import epochs
 from bindloom.settings import TrainingSettings
 from bindloom.sources.datasets import small_frame
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, sample_dir
 
 LABELS = "batch_id string, binds array<tinyint>, probs array<float>"
 TOKENS = "batch_id string, token_ids array<int>, targets array<int>, probs array<array<float>>"
@@ -79,4 +79,12 @@ def test_learning_rate_schedule(spark, data_dir):
     assert len(rows) == epochs.epoch_validation_loss(spark, data_dir).count()
     for run_id, phase, epoch_no, _, _, rate in rows:
         losses = [row[3] for row in rows if row[:2] == (run_id, phase) and row[2] <= epoch_no]
-        assert rate == next_learning_rate(losses, TrainingSettings())
+        assert rate == next_learning_rate(losses, TrainingSettings(learning_rate=0.001))
+
+
+def test_long_runs_reach_plateaus(spark):
+    rows = sorted(rows_of(epochs.long_run_schedule(spark, sample_dir("sf0.01"))))
+    for run_id, _, epoch_no, _, _, rate in rows:
+        losses = [row[3] for row in rows if row[0] == run_id and row[2] <= epoch_no]
+        assert rate == next_learning_rate(losses, TrainingSettings(learning_rate=0.001))
+    assert min(row[-1] for row in rows) < 0.001
