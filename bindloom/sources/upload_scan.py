@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from bindloom.operators.joins import Lookup
 from bindloom.operators.parallel import spread
 from bindloom.operators.tasks import flat_map
-from bindloom.operators.uploads import csv_records, parquet_records
+from bindloom.operators.uploads import csv_header, csv_records, parquet_records
 from bindloom.sources.object_store import FILE_KEY, VERSIONED_FILE, ObjectStore, column_list
 from bindloom.sources.scratch import materialize
 from bindloom.sources.storage import Location
@@ -89,10 +89,14 @@ class UploadScan:
         yield bucket_name, file_name, version, verdict if is_unchanged else "unreadable"
 
     def _read(self, files: DataFrame, decode_pages: bool) -> tuple[DataFrame, DataFrame]:
-        inspect = partial(self._inspect, decode_pages)
-        inspected = Lookup(flat_map(spread(files.select(FILE_KEY), *FILE_KEY), inspect, _INSPECTED))
+        named, tally = spread(files.select(FILE_KEY), *FILE_KEY), Observation()
+        inspected = Lookup(
+            flat_map(named, partial(self._inspect, decode_pages), _INSPECTED)
+            .withColumn("header", csv_header(F.col("header").cast("string"), self.columns))
+            .observe(tally, F.count("*").alias("n_files"))
+        )
         sound = inspected.table.where(F.col("verdict") == "ok")
-        n_scans = max(1, math.ceil(sound.count() / _FILES_PER_SCAN))
+        n_scans = max(1, math.ceil(tally.get["n_files"] / _FILES_PER_SCAN))
         scan_no = F.pmod(F.xxhash64("scanned"), F.lit(n_scans))
         scans = [self._scan(sound.where(scan_no == n), inspected) for n in range(n_scans)]
         return inspected.table, reduce(lambda one, other: one.union(other), scans)
@@ -114,7 +118,7 @@ class UploadScan:
         line = F.regexp_replace("stored.value", r"\r\z", "")
         # Line ends are looked for only in valid text, since the search would repair the rest.
         line = F.when(F.is_valid_utf8("stored.value"), line).otherwise(F.col("stored.value"))
-        lines = lines.select(*key, F.col("header").cast("string"), line.alias("line"))
+        lines = lines.select(*key, "header", line.alias("line"))
         records = csv_records(lines.where(F.col("line") != ""), self.columns, key)
         for layout, own in paths.items():
             rows = with_file(spark.read.schema(StructType.fromDDL(layout)).parquet(*own))
