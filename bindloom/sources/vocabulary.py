@@ -1,8 +1,11 @@
 """The vocabulary file: one token per line, with ids that follow those of the special tokens."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bindloom.functions.scalars import constant
 from bindloom.functions.tokens import SPECIAL_TOKENS
 from bindloom.operators.ordering import Ordered
 from bindloom.sources.datasets import read_table, small_frame
@@ -38,13 +41,16 @@ class Vocabulary:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """The vocabulary in a text file."""
-        # Within a split of the file, the ids rise from line to line.
+        # Within a split of the file, the ids rise by one from line to line.
         split, place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
         text = F.replace("value", F.lit(_LINE_BREAK_ESCAPE), F.lit("\n"))
         read = spark.read.text(path, lineSep="\n").select(split, place, text)
         lines = materialize(read.toDF("split", "place", "line_text"))
-        numbered = Ordered.of(lines, [], F.col("split"), F.col("place")).numbered("line_no")
-        return cls(materialize(numbered))
+        splits = sorted(lines.groupBy("split").agg(F.min("place"), F.count("*")).collect())
+        first_lines = accumulate((count for _, _, count in splits), initial=1)
+        shifts = {start: line - first for (start, first, _), line in zip(splits, first_lines)}
+        shift = constant(shifts, "map<string,bigint>")[F.col("split").cast("string")]
+        return cls(lines.withColumn("line_no", F.col("place") + shift))
 
     @property
     def tokens(self) -> tuple[str, ...]:

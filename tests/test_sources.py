@@ -121,6 +121,14 @@ def test_a_vocabulary_is_one_sorted_file(spark, tmp_path):
     assert list(Vocabulary.from_file(spark, str(path)).tokens[3:]) == sorted(set(tokens))
 
 
+def test_a_vocabulary_that_several_tasks_read_keeps_its_order(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "3000")
+    tokens = [f"[{mass}C]" for mass in range(2000)]
+    (tmp_path / "long.txt").write_text("\n".join(tokens))
+    lines = Vocabulary.from_file(spark, f"{tmp_path}/long.txt").lines
+    assert dict(rows_of(lines)) == {token: n for n, token in enumerate(tokens, start=1)}
+
+
 def test_every_line_of_an_edited_vocabulary_takes_an_id(spark, tmp_path):
     path = tmp_path / "vocabulary.txt"
     path.write_bytes("C\r\n\n \tN\u00a0\nC".encode())
