@@ -10,7 +10,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from bindloom.models.arrays import to_bit_matrix
 from bindloom.models.optimize import sigmoid
 from bindloom.models.shards import Shards
 from bindloom.schemas import FINGERPRINT_BITS
@@ -61,9 +60,7 @@ def _measure(shards: Shards, weights: np.ndarray) -> Tensors:
         n_rows, losses = np.zeros((len(weights), 1, 2)), np.zeros((*weights.shape[:2], 2))
         bit_sums, gradient = np.zeros_like(weights[:, :1]), np.zeros_like(weights)
         for protein, rows in _by_protein(chunks):
-            used = np.append(np.unique(rows["fp_bits"].flatten()), FINGERPRINT_BITS)
-            bits = to_bit_matrix(rows["fp_bits"], FINGERPRINT_BITS + 1).take(used, 1).astype(float)
-            bits[:, -1] = 1
+            used, bits = _used_bits(rows["fp_bits"])
             columns = (np.asarray(rows[name])[:, None] for name in ("binds", "is_val", "count"))
             binds, is_val, count = columns
             sides, logits = count * (is_val == [False, True]), bits @ weights[protein][:, used].T
@@ -79,6 +76,16 @@ def _measure(shards: Shards, weights: np.ndarray) -> Tensors:
     return {**means, "losses": sums["losses"] / n_rows}
 
 
+def _used_bits(fingerprints: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bits that any of the rows sets, then the intercept; and a column for each of these."""
+    positions = fingerprints.flatten().to_numpy()
+    is_used = np.append(np.bincount(positions, minlength=FINGERPRINT_BITS) > 0, True)
+    rows = np.repeat(np.arange(len(fingerprints)), fingerprints.value_lengths())
+    bits = np.zeros((len(fingerprints), is_used.sum()))
+    bits[rows, np.cumsum(is_used).take(positions) - 1] = bits[:, -1] = 1
+    return np.flatnonzero(is_used), bits
+
+
 def _by_protein(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for chunk in chunks:
         proteins = chunk["protein_no"].to_numpy()
