@@ -24,6 +24,7 @@ from bindloom.llm.columns import beside_texts, unused_name, with_fields
 from bindloom.llm.components import connected_components, merge_labels
 from bindloom.llm.tiles import TILE, deal_to_tiles, tile_sides
 from bindloom.operators.joins import Lookup, salted_join
+from bindloom.operators.parallel import shuffle_width, task_count
 from bindloom.sources.scratch import materialize, materialize_alone
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -148,10 +149,12 @@ def _candidates(texts: DataFrame, cohorts: DataFrame, minhash: MinHash) -> DataF
     return members.withColumns({"load": load, "signature": signature})
 
 
-def _linked(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+def _linked(tiles: DataFrame, candidates: DataFrame, minhash: MinHash, n_tasks: int) -> DataFrame:
+    """Tiles of few bytes can be costly, so adaptive execution must not merge their tasks."""
     rows = tiles.join(candidates.drop("load"), "doc_id").drop("doc_id")
+    by_tile = rows.repartition(n_tasks, "leader", *TILE).groupBy("leader", *TILE)
     edge = "node bigint, component_id bigint"
-    return rows.groupBy("leader", *TILE).applyInArrow(lambda tile: minhash.link_tile(tile), edge)
+    return by_tile.applyInArrow(lambda tile: minhash.link_tile(tile), edge)
 
 
 def _blocks_with_leader(members: DataFrame, large_cohorts: Lookup) -> DataFrame:
@@ -187,13 +190,13 @@ def _components(texts: DataFrame, originals: DataFrame, minhash: MinHash) -> Dat
     large_cohorts = Lookup(block_counts.where(F.col("n_blocks") > 1))
 
     blocks = _blocks_with_leader(cohorts, large_cohorts)
-    components = connected_components(_linked(blocks, candidates, minhash))
+    components = connected_components(_linked(blocks, candidates, minhash, task_count(candidates)))
     if large_cohorts.table.isEmpty():
         return components
 
     crowded = large_cohorts.attach(members, ["leader"], "inner").drop("n_blocks")
     tiles = _outsider_tiles(materialize(_with_components(crowded, components)))
-    further = materialize(_linked(tiles, candidates, minhash))
+    further = materialize(_linked(tiles, candidates, minhash, shuffle_width(texts.sparkSession)))
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
