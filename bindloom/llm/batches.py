@@ -11,9 +11,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from bindloom.functions.scalars import ColumnOrName
-from bindloom.operators.tasks import BatchFunction, map_batches, ship_package
+from bindloom.models.shards import Shards
+from bindloom.operators.tasks import BatchFunction, ship_package
 
 _SLICE_SIZE = 2**20
+_ARRAYS_PER_SUM = 16
 
 
 def text_or_empty() -> Column:
@@ -60,19 +62,16 @@ def summed(
 ) -> np.ndarray:
     """The array of fixed ``shape`` to which ``add`` has added every batch of ``df``.
 
-    Each task fills an array of its own and Spark adds up their non-zero cells, so only one array
-    is collected however many tasks there are.
+    Each task fills an array of its own, and these are added up in a tree, so no process receives
+    more than a few however many tasks there are.
     """
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         partial = np.zeros(shape)
         for batch in batches:
             add(partial, batch)
-        cells = np.flatnonzero(partial)
-        yield pa.record_batch({"cell": cells, "value": partial.ravel()[cells]})
-
-    partials = map_batches(df, partial_sums, "cell bigint, value double")
-    sums = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(shape)
-    total.ravel()[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return total
+        if partial.any():
+            yield {"sum": partial}
+
+    tasks = Shards(df, df.rdd.getNumPartitions(), _ARRAYS_PER_SUM)
+    return tasks.sum(partial_sum).get("sum", np.zeros(shape))
