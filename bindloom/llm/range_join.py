@@ -5,12 +5,17 @@ nearest pivot. The way from a vector to a neighbour in another cell crosses the
 the two pivots, so by the triangle inequality one of them lies within half the radius of it. A
 vector therefore visits just the cells whose boundary is that near, and each cell joins on its own.
 
+The triangle inequality also proves links. All vectors within half the angle of a pivot, its core,
+are linked with each other, so they are counted and not compared. A large group of near copies gets
+a pivot at its centre, and the part of it that lies in the core costs linear time.
+
 Pivots prune well where vectors cluster or have few effective dimensions. On vectors that fill many
 dimensions evenly every exact join approaches quadratic work; tiles keep each task bounded even so.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from bindloom.llm.columns import with_fields
 from bindloom.llm.components import connected_components, merge_labels
 from bindloom.llm.tiles import TILE, deal_to_tiles, tile_sides
 from bindloom.models.arrays import to_matrix
-from bindloom.operators.joins import salted_join
+from bindloom.operators.joins import Lookup, salted_join
 from bindloom.operators.tasks import batch_function
 from bindloom.sources.scratch import materialize
 
@@ -29,6 +34,8 @@ _MIN_PIVOTS = 8
 _ROWS_PER_PRODUCT = 256
 # Far above the rounding error of a dot product, so that no bound loses a link to it.
 _SLACK = 1e-9
+# The same for angles, whose error near 0 is the root of the cosine's.
+_ANGLE_SLACK = math.sqrt(2 * _SLACK)
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -42,6 +49,34 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _angles(cosines: np.ndarray | float) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+class Pivots(NamedTuple):
+    """Directions of one length, and the angle around each that its core spans."""
+
+    centres: np.ndarray
+    core_angles: np.ndarray
+
+    @classmethod
+    def of(cls, drawn: np.ndarray, min_cosine: float) -> "Pivots":
+        """Drawn directions that link betray a large group, and give way to its centre.
+
+        A core stays a link's angle away from its cell's boundary, so it links with no visitor.
+        """
+        reach, centres, is_free = _angles(min_cosine), [], np.ones(len(drawn), bool)
+        n_close = np.array([np.count_nonzero(drawn @ one >= min_cosine) for one in drawn])
+        for at in np.argsort(-n_close, kind="stable"):
+            if is_free[at] and n_close[at] > 1 and min_cosine > 0:
+                group = drawn[drawn @ drawn[at] >= min_cosine]
+                centres.extend(_unit(group.sum(axis=0, keepdims=True)))
+                is_free &= _angles(drawn @ centres[-1]) > 3 * reach + _ANGLE_SLACK
+        centres = np.array([*centres, *drawn[is_free]])
+        nearest = [np.delete(centres @ one, at).max(initial=-1) for at, one in enumerate(centres)]
+        return cls(centres, np.minimum(reach / 2, _angles(nearest) / 2 - reach) - _ANGLE_SLACK)
+
+
 @dataclass(frozen=True)
 class RangeJoin:
     """The cosine from which vectors are linked. The other settings only divide the work."""
@@ -50,24 +85,25 @@ class RangeJoin:
     max_pivots: int = 4096
     block_rows: int = 4096
 
-    def place(self, vectors: pa.ListArray, pivots: dict[int, np.ndarray]) -> pa.StructArray:
-        """Each vector's ``home`` and the cells it ``visits``, among the pivots of its length."""
+    def place(self, vectors: pa.ListArray, pivots: dict[int, Pivots]) -> pa.StructArray:
+        """Each vector's ``home``, whether it is ``in_core`` there, and the cells it ``visits``."""
         half_radius = math.sqrt(2 - 2 * self.min_cosine + _SLACK) / 2
         homes, visits = np.zeros(len(vectors), np.int32), [[]] * len(vectors)
-        lengths = vectors.value_lengths().to_numpy()
+        lengths, in_core = vectors.value_lengths().to_numpy(), np.zeros(len(vectors), bool)
         for length in pivots.keys() & set(lengths):
-            rows, centres = np.flatnonzero(lengths == length), pivots[length]
+            rows, (centres, core_angles) = np.flatnonzero(lengths == length), pivots[length]
             cosines = _unit(to_matrix(vectors.take(rows))) @ centres.T
             homes[rows] = nearest = cosines.argmax(axis=1)
+            in_core[rows] = _angles(cosines.max(axis=1)) < core_angles[nearest]
             # The distance to a boundary is the lead in cosine over the gap between its pivots.
             leads = cosines.max(axis=1, keepdims=True) - cosines
             gaps = np.sqrt(2 - 2 * centres[nearest] @ centres.T + _SLACK)
-            is_near = leads <= half_radius * gaps + _SLACK
+            is_near = (leads <= half_radius * gaps + _SLACK) & ~in_core[rows, None]
             is_near[np.arange(len(rows)), nearest] = False
             for row, cells in zip(rows, is_near):
                 visits[row] = np.flatnonzero(cells).astype(np.int32)
-        fields = [pa.array(homes), pa.array(visits, pa.list_(pa.int32()))]
-        return pa.StructArray.from_arrays(fields, ["home", "visits"])
+        fields = [pa.array(homes), pa.array(in_core), pa.array(visits, pa.list_(pa.int32()))]
+        return pa.StructArray.from_arrays(fields, ["home", "in_core", "visits"])
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """For each vector with a link in the tile: how many, and the smallest id they lead to."""
@@ -103,24 +139,37 @@ class RangeJoin:
         return pa.table({"node": ids, "label": labels, "n_links": n_links}).filter(n_links > 0)
 
 
-def _pivots(points: DataFrame, join: RangeJoin) -> dict[int, np.ndarray]:
+def _pivots(points: DataFrame, join: RangeJoin) -> dict[int, Pivots]:
     """A draw of at most ``max_pivots`` directions, by vector length."""
     count = min(max(math.isqrt(points.count()) // 8, _MIN_PIVOTS), join.max_pivots)
     by_length = {}
     for (vector,) in points.orderBy(F.xxhash64("node")).select("embedding").take(count):
         by_length.setdefault(len(vector), []).append(vector)
-    return {length: _unit(np.array(vectors)) for length, vectors in by_length.items()}
+    return {n: Pivots.of(_unit(np.array(drawn)), join.min_cosine) for n, drawn in by_length.items()}
 
 
-def _tile_links(points: DataFrame, join: RangeJoin) -> DataFrame:
+def place_vectors(points: DataFrame, join: RangeJoin) -> DataFrame:
+    """Add the fields of ``RangeJoin.place`` to distinct usable vectors, each with its ``node``."""
     pivots = _pivots(points, join)
     place = batch_function(
         points.sparkSession,
         lambda vectors: join.place(vectors, pivots),
-        "home int, visits array<int>",
+        "home int, in_core boolean, visits array<int>",
         _ROWS_PER_PRODUCT,
     )
-    placed = materialize(with_fields(points, place("embedding")))
+    return with_fields(points, place("embedding"))
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    cores = placed.where("in_core").select("node", "copies", "home", F.size("embedding").alias("n"))
+    totals = cores.groupBy("n", "home").agg(
+        F.min("node").alias("label"), F.sum("copies").alias("in_all")
+    )
+    n_links = (F.col("in_all") - F.col("copies")).alias("n_links")
+    return Lookup(totals).attach(cores, ["n", "home"]).select("node", "label", n_links)
+
+
+def _tile_links(placed: DataFrame, join: RangeJoin) -> DataFrame:
     at_home = F.col("pivot") == F.col("home")
     rows = placed.withColumn("pivot", F.explode(F.array_append("visits", F.col("home")))).select(
         "node",
@@ -129,7 +178,7 @@ def _tile_links(points: DataFrame, join: RangeJoin) -> DataFrame:
         "home",
         (F.size("embedding").cast("bigint") * join.max_pivots + F.col("pivot")).alias("cell"),
         F.when(at_home, F.col("visits")).alias("visits"),
-        at_home.alias("is_probe"),
+        (at_home & ~F.col("in_core")).alias("is_probe"),
         F.lit(1 / join.block_rows).alias("load"),
     )
     tiles = deal_to_tiles(rows, "cell", "node").groupBy("cell", *TILE)
@@ -159,7 +208,8 @@ def near_duplicate_vectors(vectors: DataFrame, join: RangeJoin = RangeJoin()) ->
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    links = materialize(_tile_links(points, join))
+    placed = materialize(place_vectors(points, join))
+    links = materialize(_tile_links(placed, join).union(_core_links(placed)))
     classes = points.join(
         links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left"
     ).join(connected_components(links.select("node", "label")), "node", "left")
