@@ -6,7 +6,9 @@
 3. Cohorts are linked in blocks of bounded size: signatures first, then the full shingle sets.
    The leader joins every block, which connects a group of copies of any size in linear time.
 4. In a cohort of several blocks, whoever is still outside its main component is compared with all
-   the rest, tile by tile. No bucket is capped and no candidate pair is skipped.
+   the rest, tile by tile. No bucket is capped.
+5. Where those outsiders are many, as with pages on one template, shingle counts first rule out the
+   documents that cannot reach the threshold with any other component. That bound loses no link.
 """
 
 import functools
@@ -32,6 +34,8 @@ _SHINGLES_PER_STEP = 512
 _BLOCK_BYTES = 2**21
 # Signatures reject a pair that lies this many standard deviations below the threshold.
 _SIGNATURE_MARGIN = 5.5
+# Counting a cohort's shingles moves about as many bytes as comparing it with this many blocks.
+_BLOCKS_WORTH_COUNTING = 4
 
 
 def _chained(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -75,6 +79,10 @@ class MinHash:
         hashes = np.sort(hashes)
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
+    def shingle_keys(self, text: str) -> np.ndarray:
+        """The set of a text's shingles as signed 64-bit hashes."""
+        return self._shingle_hashes(text).view(np.int64)
+
     def _minima(self, hashes: np.ndarray) -> np.ndarray:
         """The minimum under each of the universal hash functions ``a * key + b`` modulo 2**32."""
         factors, terms = self._hash_functions
@@ -174,12 +182,49 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _outsider_tiles(members: DataFrame) -> DataFrame:
+def _outsiders_as_probes(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("leader", "component_id").count()
     main = F.max(F.struct("count", "component_id"))["component_id"].alias("main")
     marked = Lookup(sizes.groupBy("leader").agg(main)).attach(members, ["leader"])
-    marked = marked.withColumn("is_probe", F.col("component_id") != F.col("main")).drop("main")
-    return deal_to_tiles(marked, "leader", "doc_id")
+    return marked.withColumn("is_probe", F.col("component_id") != F.col("main")).drop("main")
+
+
+def linkable_documents(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``doc_id`` of those ``texts`` that might link with one of another ``component_id``.
+
+    Such a link can only rest on shingles that several components have. At a threshold t, these must
+    make up t of each of the two sets, and 2t / (1 + t) of the smaller one: ``may_be_smaller``.
+    """
+    keys = per_text(texts.sparkSession, minhash.shingle_keys, "array<bigint>").alias("keys")
+    sets = materialize(texts.select("doc_id", "component_id", F.hash("text").alias("text"), keys))
+    shingles = sets.withColumns({"size": F.size("keys"), "key": F.explode("keys")}).drop("keys")
+    is_shared = (F.min("component_id") < F.max("component_id")).alias("is_shared")
+    shared = Lookup(shingles.groupBy("key").agg(is_shared).where("is_shared").select("key"))
+    overlaps = shared.attach(shingles, ["key"], "inner").groupBy("doc_id", "text", "size").count()
+
+    n_shared, size, percent = F.col("count"), F.col("size").cast("bigint"), minhash.min_percent
+    may_be_smaller = F.bool_or((100 + percent) * n_shared >= 2 * percent * size)
+    within_reach = overlaps.where(100 * n_shared >= percent * size)
+    return within_reach.groupBy("doc_id").agg(may_be_smaller.alias("may_be_smaller"))
+
+
+def _screened(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Cut the cohorts that have many probes down to their ``linkable_documents``."""
+    loads = members.where("is_probe").groupBy("leader").agg(F.sum("load").alias("probe_load"))
+    costly = Lookup(loads.where(F.col("probe_load") > _BLOCKS_WORTH_COUNTING))
+    if costly.table.isEmpty():
+        return members
+
+    marked, is_costly = costly.attach(members, ["leader"]), F.col("probe_load").isNotNull()
+    documents = marked.where(is_costly).select("doc_id", "component_id").distinct()
+    linkable = linkable_documents(candidates.join(beside_texts(documents), "doc_id"), minhash)
+    remaining = materialize(marked.where(is_costly).join(linkable, "doc_id"))
+    # Every missing link has an outsider and a smaller set, so either kind will do as the probes.
+    are_fewer = (F.count_if("may_be_smaller") < F.count_if("is_probe")).alias("are_fewer")
+    chosen = Lookup(remaining.groupBy("leader").agg(are_fewer)).attach(remaining, ["leader"])
+    is_probe = F.when(F.col("are_fewer"), F.col("may_be_smaller")).otherwise(F.col("is_probe"))
+    screened = chosen.withColumn("is_probe", is_probe).select(members.columns)
+    return marked.where(~is_costly).select(members.columns).union(screened)
 
 
 def _components(texts: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
@@ -195,7 +240,8 @@ def _components(texts: DataFrame, originals: DataFrame, minhash: MinHash) -> Dat
         return components
 
     crowded = large_cohorts.attach(members, ["leader"], "inner").drop("n_blocks")
-    tiles = _outsider_tiles(materialize(_with_components(crowded, components)))
+    marked = _outsiders_as_probes(materialize(_with_components(crowded, components)))
+    tiles = deal_to_tiles(_screened(marked, candidates, minhash), "leader", "doc_id")
     further = materialize(_linked(tiles, candidates, minhash, shuffle_width(texts.sparkSession)))
     return components if further.isEmpty() else connected_components(components.union(further))
 

@@ -8,9 +8,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from bindloom.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
+from bindloom.llm.minhash import (
+    MinHash,
+    drop_near_duplicates,
+    linkable_documents,
+    near_duplicate_classes,
+)
 from bindloom.llm.queries import duplicate_documents
 from bindloom.llm.tiles import deal_to_tiles
+from bindloom.sources.datasets import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_frame, smallest_reachable
 from tests.support import assert_rows, sample_dir
 
@@ -69,20 +75,51 @@ def test_crowded_buckets_lose_no_link(spark, set_conf):
     assert_rows(classes, by_all_pairs(dict(enumerate(texts)), 2))
 
 
-def test_copies_that_resemble_only_their_original_need_no_further_tiles(spark, monkeypatch):
-    rng, original, n_rows_in_tiles = random.Random(0), prose(0, 200), []
-    texts = [*[edited(original, 8, rng) for _ in range(1500)], original]
+@pytest.fixture
+def n_rows_in_tiles(monkeypatch):
+    counts = []
 
     def counted_tiles(*arguments):
         tiles = deal_to_tiles(*arguments)
-        n_rows_in_tiles.append(tiles.count())
+        counts.append(tiles.count())
         return tiles
 
     monkeypatch.setattr("bindloom.llm.minhash.deal_to_tiles", counted_tiles)
+    return counts
+
+
+def test_copies_that_resemble_only_their_original_need_no_further_tiles(spark, n_rows_in_tiles):
+    rng, original = random.Random(0), prose(0, 200)
+    texts = [*[edited(original, 8, rng) for _ in range(1500)], original]
     classes = near_duplicate_classes(documents(spark, texts), MinHash(shingle_words=2))
     assert {row.component_id for row in classes.collect()} == {0} and n_rows_in_tiles == [0]
 
 
+def test_pages_on_one_template_are_ruled_out_and_their_copies_found(spark, n_rows_in_tiles):
+    rng, template = random.Random(0), prose(0, 80)
+    pages = [f"{template} {prose(seed, rng.randrange(14, 40))}" for seed in range(1, 600)]
+    texts = [*pages, *[f"{page} more" for page in pages[:10]], f"{template} alone"]
+    minhash = MinHash(shingle_words=2, bands=8, band_width=1, block_rows=16)
+    classes = near_duplicate_classes(documents(spark, texts), minhash)
+    assert_rows(classes, by_all_pairs(dict(enumerate(texts)), 2))
+    assert n_rows_in_tiles[0] < 3 * len(texts)
+
+
+def test_the_overlap_bound_keeps_links_at_the_exact_threshold(spark):
+    def text(seed, n_shared, own_seed, n_own):
+        return f"{prose(seed, n_shared)} {prose(own_seed, n_own)}"
+
+    rows = [
+        *[(n, n, text(100, 80, n, 10)) for n in (1, 2)],
+        *[(n, n, text(101, 80, n, n_own)) for n, n_own in [(3, 0), (4, 11), (5, 20), (6, 21)]],
+        *[(n, 7, text(102, 80, n, 1)) for n in (7, 8)],
+        (5, 5, prose(103)),
+    ]
+    texts = small_frame(spark, rows, "doc_id bigint, component_id bigint, text string")
+    expected = [(1, True), (2, True), (3, True), (4, False), (5, False)]
+    assert_rows(linkable_documents(texts, MinHash(shingle_words=1)), expected)
+
+
 def test_signatures_and_bands_agree_as_often_as_theory_says():
     minhash, minima, bands = MinHash(shingle_words=1), [], []
     for seed in range(200):
