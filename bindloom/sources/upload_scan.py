@@ -24,15 +24,18 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from bindloom.operators.joins import Lookup
-from bindloom.operators.parallel import spread
+from bindloom.operators.parallel import shuffle_width, spread
 from bindloom.operators.tasks import flat_map
 from bindloom.operators.uploads import csv_header, csv_records, parquet_records
+from bindloom.session import session_like
 from bindloom.sources.object_store import FILE_KEY, VERSIONED_FILE, ObjectStore, column_list
 from bindloom.sources.scratch import materialize
 from bindloom.sources.storage import Location
 
 # Spark plans a scan from a list of its files, so a larger load takes several scans.
 _FILES_PER_SCAN = 50_000
+# Left alone, Spark starts a task for every file that it has to look up.
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _TEXT_LAYOUT = "lines"
 _INSPECTED = f"{VERSIONED_FILE}, verdict string, layout string, header binary, scanned string"
 # Spark's sources pass over hidden names, and read other characters as patterns or not at all.
@@ -102,7 +105,8 @@ class UploadScan:
         return inspected.table, reduce(lambda one, other: one.union(other), scans)
 
     def _scan(self, files: DataFrame, inspected: Lookup) -> DataFrame:
-        spark, key = files.sparkSession, [*FILE_KEY, "version"]
+        n_tasks, key = shuffle_width(files.sparkSession), [*FILE_KEY, "version"]
+        spark = session_like(files.sparkSession, {_LOOKUP_TASKS: str(n_tasks)})
         root = Location(spark, self.store.uri).qualified()
         paths = {_TEXT_LAYOUT: []}
         for layout, name in files.select("layout", "scanned").collect():
