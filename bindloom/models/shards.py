@@ -96,12 +96,14 @@ class Batches:
         n_batches = n_steps * max(1, round(examples.count() / (batch_size * n_steps)))
         draw, count = row_hash(seed, *key), task_count(examples)
         members = F.sort_array(F.collect_list(F.struct(draw.alias(DRAW), *examples.columns)))
+        # A step lasts as long as its fullest task, so its batches are dealt in turn, not by hash.
         batches = (
             examples.withColumn("batch_no", F.pmod(draw, F.lit(n_batches)))
-            .repartition(count, "batch_no")
-            .groupBy("batch_no")
+            .withColumn("task", (F.floor(F.col("batch_no") / n_steps) % count).cast("int"))
+            .repartitionById(count, "task")
+            .groupBy("task", "batch_no")
             .agg(members.alias("members"))
-            .withColumn("step", F.col("batch_no") % n_steps)
+            .select("batch_no", "members", (F.col("batch_no") % n_steps).alias("step"))
         )
         stored = materialize(batches, partition_by=["step"])
         return cls([Shards(stored.where(F.col("step") == n), count) for n in range(n_steps)])

@@ -92,3 +92,11 @@ def test_a_plateau_lowers_the_learning_rate(run, tmp_path):
 def test_the_first_of_equal_epochs_is_best():
     history = [Epoch(number, 0, loss, 0) for number, loss in enumerate([2.0, 1.0, 1.0])]
     assert best_epoch(history).epoch_no == 1
+
+
+def test_the_tasks_of_a_step_get_equally_many_batches(spark):
+    for step in Batches.of(spark.range(12_000), ["id"], seed=0, batch_size=30, n_steps=2).steps:
+        files = step.examples.groupBy("_metadata.file_name").count()
+        n_batches = [count for _, count in files.collect()]
+        assert sum(n_batches) == 200 and len(n_batches) == min(step.count, 200)
+        assert max(n_batches) - min(n_batches) <= 1
