@@ -42,7 +42,8 @@ _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def _spelt(token: bytes) -> str:
+def spelt(token: bytes) -> str:
+    """Bytes as the characters that stand for them in a byte-level vocabulary."""
     return token.decode("latin-1").translate(_BYTE_TO_CHARACTER)
 
 
@@ -65,8 +66,8 @@ def _definition(rank_file: bytes) -> str:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     splits = (_last_merge(token, ranks) for token in sorted(ranks, key=ranks.get))
-    merges = [(_spelt(parts[0]), _spelt(parts[1])) for parts in splits if len(parts) == 2]
-    vocabulary = {_spelt(token): rank for token, rank in ranks.items()}
+    merges = [(spelt(parts[0]), spelt(parts[1])) for parts in splits if len(parts) == 2]
+    vocabulary = {spelt(token): rank for token, rank in ranks.items()}
     tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     return tokenizer.to_str()
@@ -222,6 +223,8 @@ class BytePairEncoding:
         Bytes are joined before they are read as UTF-8, which restores characters that were split
         over tokens. A character that the list holds only in part stays exact in the bytes and is
         U+FFFD in the text. A null or unknown id decodes as U+FFFD, and a null list as empty.
+
+        Columns of these names are replaced, and an empty table stays empty.
         """
         decoder = functools.partial(_decoded, _token_bytes(self.definition))
         decode = sliced_function(rows.sparkSession, lambda: decoder, "binary")
