@@ -7,20 +7,26 @@ and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bindloom.functions.scalars import constant
 from bindloom.llm.bpe import BytePairEncoding
 from bindloom.llm.language import fit_language_model
 from bindloom.llm.licenses import scan_licenses
 from bindloom.llm.line_rules import judge_documents
 from bindloom.llm.minhash import MinHash, near_duplicate_classes
 from bindloom.llm.mixing import mixing_schedule
+from bindloom.llm.packing import cut_documents, place_pieces
+from bindloom.llm.periodic_runs import find_periodic_runs
 from bindloom.llm.quality_model import fit_quality_model, with_statistics
 from bindloom.llm.range_join import near_duplicate_vectors
 from bindloom.llm.secret_scan import SHAPE_KINDS, scan_secrets
+from bindloom.llm.whitening import fit_whitening, has_finite_embedding
+from bindloom.llm.word_tokens import WordTokenizer
 from bindloom.operators.parallel import widen
 from bindloom.sources.datasets import table_path
 from bindloom.sources.scratch import materialize
 
 _MIN_QUALITY = 0.3
+_GRID_STEPS = 256
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -127,3 +133,60 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its lines that the source repeats, and whether it is kept."""
     return judge_documents(_documents(spark, data_dir, "source"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's most repeated run, with digests of all its runs and of what they leave."""
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        is_as_good = best["length"] * run["period"] >= run["length"] * best["period"]
+        return F.when(is_as_good, best).otherwise(run)
+
+    def listed(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repeated)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", listed), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of each embedding, taken in whole 256ths.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of ``n``, the number
+    of distinct vectors. It is null where that exceeds 64 bits.
+    """
+    rows = _read(spark, data_dir, "embeddings", "vec_id", "embedding").where(has_finite_embedding())
+    steps = F.transform("embedding", lambda entry: F.floor(_GRID_STEPS * entry.cast("double")))
+    on_grid = rows.withColumn("embedding", steps)
+    fit = fit_whitening(on_grid)
+
+    n, zero = (F.lit(number).cast("bigint") for number in (fit.n_vectors, 0))
+    total = constant([int(entry) for entry in fit.total], "array<bigint>")
+    gaps = F.zip_with("embedding", total, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(gaps, zero, lambda so_far, g: F.try_add(so_far, F.try_multiply(g, g)))
+    return (
+        fit.apply(on_grid.withColumn("deviation", deviation))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(constant(fit.explained.tolist(), "array<double>"), "place").alias("explained"),
+            F.lit(fit.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+    pieces = cut_documents(_documents(spark, data_dir), WordTokenizer.from_file(tokenizer))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
