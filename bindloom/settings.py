@@ -1,5 +1,6 @@
 """Settings of the jobs, and the TOML file that holds them."""
 
+import math
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
@@ -10,12 +11,17 @@ from bindloom.schemas import ASSAY_COLUMNS, SEQUENCE_LENGTH, VOCABULARY_SIZE
 
 @dataclass(frozen=True)
 class IngestSettings:
-    """Which uploads are loaded, what is kept of them and where they go afterwards."""
+    """Which uploads are loaded, what is kept of them and where they go afterwards.
+
+    Loads into tables that others have made are logged below ``log_dir``, by default the store's
+    folder ``_loads``. All jobs that load one table have to share it.
+    """
 
     columns: Mapping[str, str] = field(default_factory=ASSAY_COLUMNS.copy)
     experimental_batch: int = 1
     upload_prefix: str = "uploads/"
     archive_bucket: str = "lab-archive"
+    log_dir: str = ""
 
     def __post_init__(self) -> None:
         if not self.columns or not set(self.columns.values()) <= {"string", "int", "double"}:
@@ -65,15 +71,19 @@ class TrainingSettings:
 
     The run stops after ``patience`` epochs in a row without a lower validation loss. The learning
     rate is multiplied by ``plateau_factor`` after more than ``plateau_patience`` such epochs.
-    An epoch takes ``steps_per_epoch`` Adam steps, each on its share of all examples, which tasks
-    work through in batches of about ``batch_size``.
+    An epoch takes ``steps_per_epoch`` Adam steps, each on its share of all examples; 0 lets their
+    number follow the data. The token network works through a share ``batch_size`` at a time.
+
+    For the linear model, ``weight_decay`` / 2 times a protein's squared weights is added to the
+    summed loss of its rows, so it holds back rare proteins most. A protein with more examples than
+    ``examples_per_task`` is spread over several tasks, which has no effect on the results.
     """
 
     seed: int = 42
     epochs: int = 10
     first_epoch: int = 0
     patience: int = 3
-    steps_per_epoch: int = 4
+    steps_per_epoch: int = 0
     batch_size: int = 32
     learning_rate: float = 0.01
     plateau_factor: float = 0.5
@@ -81,14 +91,26 @@ class TrainingSettings:
     focal_alpha: float = FOCAL_ALPHA
     focal_gamma: float = FOCAL_GAMMA
     adam_epsilon: float = 1e-7
+    weight_decay: float = 0.1
+    examples_per_task: int = 2**17
 
     def __post_init__(self) -> None:
         if not 0 <= self.first_epoch < self.epochs:
             raise ValueError("first_epoch must lie from 0 to epochs - 1")
-        if min(self.patience, self.batch_size, self.steps_per_epoch) < 1:
-            raise ValueError("patience, batch_size and steps_per_epoch must be at least 1")
-        if min(self.focal_alpha, self.adam_epsilon) <= 0 or self.focal_gamma < 0:
-            raise ValueError("focal_alpha and adam_epsilon must be positive, focal_gamma 0 or more")
+        if min(self.patience, self.batch_size, self.examples_per_task) < 1:
+            raise ValueError("patience, batch_size and examples_per_task must be at least 1")
+        if min(self.focal_alpha, self.adam_epsilon) <= 0:
+            raise ValueError("focal_alpha and adam_epsilon must be positive")
+        if min(self.steps_per_epoch, self.focal_gamma, self.weight_decay) < 0:
+            raise ValueError("steps_per_epoch, focal_gamma and weight_decay must not be negative")
+
+    def updates_per_epoch(self, n_rows: int) -> int:
+        """``steps_per_epoch`` if it is set, and else about the fourth root of the rows; 2 at least.
+
+        More data then gives both more updates and surer ones: 11 for ten thousand rows, and 1,001
+        for a trillion, each of which is still enough work for a large cluster.
+        """
+        return self.steps_per_epoch or 1 + math.ceil(max(n_rows, 1) ** 0.25)
 
 
 @dataclass(frozen=True)

@@ -84,19 +84,27 @@ class TemporaryFolder(Location):
         self._fs.cancelDeleteOnExit(self._hadoop_path)
 
 
+def _beside(target: str, hidden_folder: str) -> str:
+    folder, name = posixpath.split(target.rstrip("/"))
+    return posixpath.join(folder, hidden_folder, f"{uuid.uuid4().hex}-{name}")
+
+
+def staging_path(target: str) -> str:
+    """An unused, hidden path from which one rename leads to ``target`` or to a name beside it."""
+    return _beside(target, "_staging")
+
+
 @contextmanager
 def staged(spark: SparkSession, target: str, replace: bool = True) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes ``target`` if the block succeeds.
 
     Readers never see half of the output, and a failure leaves the earlier output in place.
     """
-    folder, name = posixpath.split(target.rstrip("/"))
-    attempt = uuid.uuid4().hex
-    staging = posixpath.join(folder, "_staging", f"{attempt}-{name}")
+    staging = staging_path(target)
     yield staging
     earlier = Location(spark, target)
     if replace and earlier.exists():
-        earlier.rename(posixpath.join(folder, "_replaced", f"{attempt}-{name}"))
+        earlier.rename(_beside(target, "_replaced"))
     Location(spark, staging).rename(target)
 
 
