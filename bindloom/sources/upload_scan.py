@@ -3,6 +3,7 @@
 Every upload has its own header or column types, and any of them may be broken. Tasks therefore look
 at each file's first line or footer, and Spark then scans the files of one layout together. Only
 content that cannot be decoded makes a file unreadable: an error of the store fails the task.
+Further columns of a Parquet file never matter, whatever their names, types or compression.
 """
 
 import io
@@ -10,9 +11,11 @@ import math
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,11 +40,10 @@ _FILES_PER_SCAN = 50_000
 # Left alone, Spark starts a task for every file that it has to look up.
 _LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _TEXT_LAYOUT = "lines"
-_INSPECTED = f"{VERSIONED_FILE}, verdict string, layout string, header binary, scanned string"
+_INSPECTED = f"{VERSIONED_FILE}, verdict string, scanned string, layout string, header binary"
 # Spark's sources pass over hidden names, and read other characters as patterns or not at all.
 _PLAIN_NAME = re.compile(r"[\w .,()/-]+/[A-Za-z0-9][\w .,()-]*", re.ASCII)
 _BYTE_ORDER_MARK = "\ufeff".encode()
-_UNSUPPORTED_CODECS = {"BROTLI", "LZO"}
 _UNSIGNED_TYPES = {8: "smallint", 16: "int", 32: "bigint", 64: "decimal(20,0)"}
 
 
@@ -57,6 +59,15 @@ class _StoredFile(io.BufferedReader):
             raise StorageError(str(error)) from error
 
 
+class _Finding(NamedTuple):
+    """The verdict on a file's first line or footer, and the file or copy that Spark is to scan."""
+
+    verdict: str
+    scanned: str
+    layout: str | None = None
+    header: bytes | None = None
+
+
 def _spark_type(stored: pa.DataType) -> str:
     if pa.types.is_unsigned_integer(stored):
         return _UNSIGNED_TYPES[stored.bit_width]
@@ -65,6 +76,19 @@ def _spark_type(stored: pa.DataType) -> str:
     return from_arrow_type(stored).simpleString()
 
 
+def _codecs(parquet: pq.ParquetFile, columns: Collection[str]) -> set[str]:
+    places = [at for at, leaf in enumerate(parquet.schema) if leaf.path in columns]
+    groups = map(parquet.metadata.row_group, range(parquet.num_row_groups))
+    return {group.column(at).compression for group in groups for at in places}
+
+
+def _suits_spark(parquet: pq.ParquetFile, columns: Collection[str]) -> bool:
+    """Spark has no Brotli codec, and trips over names that repeat or differ only in case."""
+    listings = parquet.schema_arrow.names, [leaf.path for leaf in parquet.schema]
+    is_ambiguous = any(len(set(map(str.lower, names))) < len(names) for names in listings)
+    return not is_ambiguous and "BROTLI" not in _codecs(parquet, columns)
+
+
 @dataclass(frozen=True)
 class UploadScan:
     """Reads ``columns`` of uploads. ``aside`` is an empty folder of the store, for copies."""
@@ -132,52 +156,71 @@ class UploadScan:
     def _inspect(self, decode_pages: bool, bucket_name: str, file_name: str) -> Iterator[tuple]:
         if not (version := self.store.version(bucket_name, file_name)):
             return
-        verdict, layout, header, name = "bad_suffix", None, None, f"{bucket_name}/{file_name}"
-        needs_copy, margin = not _PLAIN_NAME.fullmatch(name), b""
+        name = f"{bucket_name}/{file_name}"
         with _StoredFile(self.store.open(name)) as file:
             if file_name.endswith(".parquet"):
-                verdict, layout = self._inspect_parquet(file, decode_pages)
+                finding = self._inspect_parquet(file, name, decode_pages)
             elif file_name.endswith(".csv"):
-                lines = (re.sub(rb"\r?\n", b"", line) for line in iter(file.readline, b""))
-                header, layout, margin = next(filter(None, lines), None), _TEXT_LAYOUT, b"\r\n"
-                verdict = "ok" if header else "missing_column"
-                # Margins keep a leading mark and a final CR from being taken for markup.
-                file.seek(-1 if header else 0, io.SEEK_END)
-                needs_copy |= file.read() == b"\r" or (header or b"").startswith(_BYTE_ORDER_MARK)
-            if verdict == "ok" and needs_copy:
-                name = self._copy(file, margin)
-        yield bucket_name, file_name, version, verdict, layout, header, name
-
-    def _copy(self, file: _StoredFile, margin: bytes) -> str:
-        name = f"{self.aside}/{uuid.uuid4().hex}"
-        file.seek(0)
-        with self.store.filesystem.open_output_stream(f"{self.store.root}/{name}") as copy:
-            copy.write(margin)
-            shutil.copyfileobj(file, copy)
-            copy.write(margin)
-        return name
-
-    def _inspect_parquet(self, file: _StoredFile, decode_pages: bool) -> tuple[str, str | None]:
-        """The verdict on the footer, and the stored types of those columns that have any."""
+                finding = self._inspect_csv(file, name)
+            else:
+                finding = _Finding("bad_suffix", name)
+        yield bucket_name, file_name, version, *finding
+
+    def _inspect_csv(self, file: _StoredFile, name: str) -> _Finding:
+        lines = (re.sub(rb"\r?\n", b"", line) for line in iter(file.readline, b""))
+        if not (header := next(filter(None, lines), None)):
+            return _Finding("missing_column", name)
+        file.seek(-1, io.SEEK_END)
+        # Margins keep a leading mark and a final CR from being taken for markup.
+        needs_margins = file.read() == b"\r" or header.startswith(_BYTE_ORDER_MARK)
+        if needs_margins or not _PLAIN_NAME.fullmatch(name):
+            file.seek(0)
+            with self._new_copy() as (name, copy):
+                copy.write(b"\r\n")
+                shutil.copyfileobj(file, copy)
+                copy.write(b"\r\n")
+        return _Finding("ok", name, _TEXT_LAYOUT, header)
+
+    def _inspect_parquet(self, file: _StoredFile, name: str, decode_pages: bool) -> _Finding:
         try:
             parquet = pq.ParquetFile(file)
-            if not self.columns.keys() <= set(parquet.schema_arrow.names):
-                return "missing_column", None
-            for _ in parquet.iter_batches(columns=list(self.columns)) if decode_pages else ():
-                pass
+            verdict, layout = self._judge_footer(parquet)
+            if verdict != "ok":
+                return _Finding(verdict, name)
+            needs_copy = not _PLAIN_NAME.fullmatch(name) or not _suits_spark(parquet, self.columns)
+            if decode_pages or needs_copy:
+                for _ in parquet.iter_batches(columns=list(self.columns)):
+                    pass
         except (OSError, pa.ArrowException):
+            return _Finding("unreadable", name)
+        return _Finding("ok", self._copy_columns(parquet) if needs_copy else name, layout)
+
+    def _judge_footer(self, parquet: pq.ParquetFile) -> tuple[str, str | None]:
+        """The verdict, and the stored types of those needed columns that have any."""
+        schema, types = parquet.schema_arrow, {}
+        if not self.columns.keys() <= set(schema.names):
+            return "missing_column", None
+        if any(schema.names.count(name) > 1 for name in self.columns):
             return "unreadable", None
-        names = [name.lower() for name in parquet.schema_arrow.names]
-        groups = map(parquet.metadata.row_group, range(parquet.num_row_groups))
-        codecs = {group.column(at).compression for group in groups for at in range(len(names))}
-        if codecs & _UNSUPPORTED_CODECS or any(names.count(c.lower()) > 1 for c in self.columns):
-            return "unreadable", None
-
-        types = {}
+        if "LZO" in _codecs(parquet, self.columns):
+            return "lzo_codec", None
         for name in self.columns:
             try:
-                types[name] = _spark_type(parquet.schema_arrow.field(name).type)
+                types[name] = _spark_type(schema.field(name).type)
             except TypeError:
                 return f"bad_{name}", None
         typed = {name: kind for name, kind in types.items() if kind != "void"}
         return "ok", f"struct<{column_list(typed)}>"
+
+    def _copy_columns(self, parquet: pq.ParquetFile) -> str:
+        schema = pa.schema(map(parquet.schema_arrow.field, self.columns))
+        with self._new_copy() as (name, copy), pq.ParquetWriter(copy, schema) as writer:
+            for batch in parquet.iter_batches(columns=schema.names):
+                writer.write_batch(batch)
+        return name
+
+    @contextmanager
+    def _new_copy(self) -> Iterator[tuple[str, pa.NativeFile]]:
+        name = f"{self.aside}/{uuid.uuid4().hex}"
+        with self.store.filesystem.open_output_stream(f"{self.store.root}/{name}") as copy:
+            yield name, copy
