@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import StructType
+from pytest import MonkeyPatch
 
 from bindloom.schemas import TABLES
 
@@ -115,6 +116,19 @@ def data_files(folder: str | Path) -> list[Path]:
     return sorted(Path(folder).glob("part-*"))
 
 
+def crash_once(monkeypatch: MonkeyPatch, owner: type, method: str, afterwards: bool) -> None:
+    """Make the next call of a method fail, before or after it has done its work."""
+    original = getattr(owner, method)
+
+    def crash(*arguments: object) -> None:
+        monkeypatch.setattr(owner, method, original)
+        if afterwards:
+            original(*arguments)
+        raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(owner, method, crash)
+
+
 def executed_plan(df: DataFrame) -> str:
     """The physical plan as text, without adaptive changes."""
     return df._jdf.queryExecution().executedPlan().toString()
