@@ -15,6 +15,7 @@ from bindloom.plans.encoding.samples import write_encoded_library, write_samples
 from bindloom.plans.evaluation.report import evaluate_dataset
 from bindloom.plans.ingestion.loader import UploadLoader
 from bindloom.plans.library.training_table import Sources
+from bindloom.plans.modelling.panel import train_panel
 from bindloom.plans.modelling.retraining import retrain
 from bindloom.plans.modelling.workflow import TrainingWorkflow
 from bindloom.plans.warehouse.prepare import export_table, preprocess_dataset, split_dataset
@@ -25,7 +26,8 @@ from bindloom.sources.datasets import read_dataset, write_dataset
 from bindloom.sources.object_store import ObjectStore
 from bindloom.sources.storage import Location
 from bindloom.sources.vocabulary import Vocabulary
-from bindloom.streaming.uploads import watch_uploads
+from bindloom.streaming.job import arriving_rows
+from bindloom.streaming.uploads import load_announced_uploads, watch_uploads
 
 
 class Commands:
@@ -49,14 +51,19 @@ class Commands:
         progress: str,
         every: str | None = None,
         name: str | None = None,
+        events: str | None = None,
     ) -> None:
-        """Load and archive new uploads, once or at an interval such as '5 minutes'."""
+        """Follow the uploads or a folder of events, once or at an interval such as '5 minutes'."""
         loader = self._loader(store, table, name)
-        job = watch_uploads(loader, progress)
-        job.catch_up()
-        loader.sweep()
+        if events:
+            arriving = arriving_rows(self._spark, events, "upload_events")
+            job = load_announced_uploads(arriving, loader, progress)
+        else:
+            job = watch_uploads(loader, progress)
         if every:
             job.start(every).awaitTermination()
+        else:
+            job.catch_up()
 
     def export(self, table: str, target: str) -> None:
         """Copy a catalog table to a .parquet or .csv folder."""
@@ -96,6 +103,10 @@ class Commands:
         where = table, work, publish, test
         TrainingWorkflow(*where, target, self._settings, tokens, batch_size).run(self._spark).show()
 
+    def panel(self, source: str, folder: str) -> None:
+        """Train one model for all proteins of a dataset, and validate it on each of them."""
+        train_panel(read_dataset(self._spark, source, ASSAY_COLUMNS), folder, self._settings)
+
     def retrain(
         self,
         store: str,
@@ -155,7 +166,9 @@ class Commands:
         return read_dataset(self._spark, path, {"payload": "string"})
 
     def _loader(self, store: str, table: str, name: str | None) -> UploadLoader:
-        return UploadLoader(self._spark, self._store(store), table, self._settings.ingest, name)
+        """A ``table`` with a slash is a folder, and any other is a name in the catalog."""
+        where = self._spark, self._store(store), table, self._settings.ingest
+        return UploadLoader(*where, name) if "/" in table else UploadLoader.for_table(*where)
 
     def _vocabulary(self, path: str | None) -> Vocabulary | None:
         return Vocabulary.from_file(self._spark, path) if path else None

@@ -1,10 +1,14 @@
 """Encoding and scoring molecules as they arrive, with the very code that training uses."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindloom.models.network import Network
 from bindloom.operators.sequences import with_token_ids
+from bindloom.operators.tasks import map_batches
 from bindloom.plans.warehouse.prepare import complete_rows
 from bindloom.schemas import ASSAY_COLUMNS
 from bindloom.sources.tables import AppendTable
@@ -24,16 +28,29 @@ def encoded_assays(assays: DataFrame, vocabulary: Vocabulary, folder: str) -> St
     return committing_job(rows, folder, table, append)
 
 
+def _distinct_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch([batch[0].unique()], batch.schema) for batch in batches)
+
+
 def molecule_predictions(requests: DataFrame, network: Network, folder: str) -> StreamJob:
     """Keep one prediction per requested molecule, with its number of requests and first id.
 
-    The network runs once for each molecule that a micro-batch asks for.
+    The network runs once for a molecule, when it is first asked for. From then on the prediction
+    is kept in the molecule's state, beside its totals.
     """
     key = "molecule_smiles"
+    asked = requests.where(F.col(key).isNotNull()).select(key, "id", F.lit(1).alias("request"))
+    # A stream drops duplicates only after its shuffle, where a popular molecule would fill a task.
+    molecules = map_batches(asked.select(key), _distinct_by_batch, f"{key} string")
+    prob = network.probability(requests.sparkSession, key)
+    predictions = molecules.dropDuplicates([key]).withColumn("prob", prob)
     totals = (
-        requests.where(F.col(key).isNotNull())
+        asked.unionByName(predictions, allowMissingColumns=True)
         .groupBy(key)
-        .agg(F.count("*").alias("n_requests"), F.min("id").alias("first_id"))
+        .agg(
+            F.count("request").alias("n_requests"),
+            F.min("id").alias("first_id"),
+            F.max("prob").alias("prob"),
+        )
     )
-    prob = network.probability(requests.sparkSession, key)
-    return summarizing_job(totals, [key], folder, lambda asked: asked.withColumn("prob", prob))
+    return summarizing_job(totals, [key], folder)

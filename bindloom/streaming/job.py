@@ -13,7 +13,7 @@ from bindloom.sources.scratch import short_lived_frames
 from bindloom.sources.tables import AppendTable, KeyedTable
 
 # By default Spark passes over files that are a week older than the newest. Here none is too late.
-WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -32,7 +32,7 @@ def arriving_rows(
     conf = dict(_STATE_ON_DISK) if settings.state_on_disk else {}
     if settings.state_partitions:
         conf["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    reader = session_like(spark, conf).readStream.schema(TABLES[table]).options(**WATCH_OPTIONS)
+    reader = session_like(spark, conf).readStream.schema(TABLES[table]).options(**_WATCH_OPTIONS)
     return reader.option("maxBytesPerTrigger", settings.max_batch_bytes).parquet(folder)
 
 

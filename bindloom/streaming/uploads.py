@@ -1,20 +1,17 @@
 """Following uploads as they happen: by their arrival events, or by watching the folders."""
 
-import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindloom.functions.events import announced_file, awaits_loading
 from bindloom.operators.tasks import ship_package
-from bindloom.plans.ingestion.loader import UploadLoader
+from bindloom.plans.ingestion.loader import Load, UploadLoader
 from bindloom.settings import IngestSettings
 from bindloom.sources.object_store import FILE_KEY
-from bindloom.sources.storage import Location
-from bindloom.streaming.job import WATCH_OPTIONS, StreamJob, summarizing_job
-
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+from bindloom.sources.upload_listing import waiting_uploads
+from bindloom.streaming.job import StreamJob, summarizing_job
 
 
 def upload_work_list(
@@ -41,33 +38,33 @@ def upload_work_list(
     return summarizing_job(work_list, FILE_KEY, folder)
 
 
-def watch_uploads(
-    loader: UploadLoader, progress_dir: str, inboxes: Sequence[str] | None = None
+def _loading_job(
+    stream: DataFrame, ingest: Callable[[DataFrame], Load], loader: UploadLoader, progress_dir: str
 ) -> StreamJob:
-    """Load and archive every file that appears in the upload folder of the ``inboxes``.
+    """A replayed micro-batch needs no guard: the loader first archives what it has committed."""
+    # Files that are added from within a micro-batch would belong to this one stream.
+    ship_package(loader.spark)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: ingest(batch))
+    return StreamJob(writer.option("checkpointLocation", progress_dir), loader.table.read)
 
-    These default to all buckets but the archive. Rejected files stay, and ``loader.receipts`` says
-    why. Spark's file source reports each path only once, and passes over empty files and names
-    that start with '.' or '_'. Run ``loader.sweep`` while the stream is stopped to pick those up.
+
+def load_announced_uploads(events: DataFrame, loader: UploadLoader, progress_dir: str) -> StreamJob:
+    """Load and archive the file that each arriving event names, if it is still there.
+
+    An upload leaves its inbox with its load, so further events for it do nothing, while a new
+    upload under the same name loads in its turn. The stream keeps no state. Rejected files stay,
+    and ``loader.rejections`` says why.
     """
-    spark, settings = loader.spark, loader.settings
-    # Files that are added from within a micro-batch would belong to this one stream.
-    ship_package(spark)
-    inboxes = inboxes or loader.inboxes()
-    any_inbox = "{" + ",".join(inboxes) + "}" if inboxes else "*"
-    root = Location(spark, loader.store.uri).qualified()
-    bucket_and_name = F.split(F.substr("path", F.lit(len(root) + 2)), "/", 2)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_LISTING)
-        # The files of a micro-batch that is replayed may be in the archive by now.
-        .options(**WATCH_OPTIONS, ignoreMissingFiles=True)
-        .load(f"{root}/{any_inbox}/{posixpath.dirname(settings.upload_prefix)}")
-        .select(*[bucket_and_name[place].alias(name) for place, name in enumerate(FILE_KEY)])
-    )
+    return _loading_job(events, loader.ingest_announced, loader, progress_dir)
 
-    def ingest(batch: DataFrame, _: int) -> None:
-        loader.ingest(batch)
 
-    writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", progress_dir)
-    return StreamJob(writer, loader.table.read)
+def watch_uploads(
+    loader: UploadLoader, progress_dir: str, inboxes: Sequence[str] = ()
+) -> StreamJob:
+    """Load and archive every upload that appears in the ``inboxes``, also under a known name.
+
+    They default to all buckets but the archive. Each trigger lists their upload folders, so prefer
+    events where very many files wait. A rejected file stays, and is read again once it is replaced.
+    """
+    files = waiting_uploads(loader.spark, loader.store, loader.settings, inboxes)
+    return _loading_job(files, loader.ingest_unread, loader, progress_dir)

@@ -15,7 +15,7 @@ from bindloom.sources.vocabulary import Vocabulary
 from bindloom.streaming import features, monitors, uploads
 from bindloom.streaming.job import arriving_rows
 from tests.awkward_rows import moment
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, crash_once, rows_of
 from tests.uploads import HEADER, parquet_bytes, put, stored
 
 EARLY, LATE = moment(24), moment(25)
@@ -25,19 +25,6 @@ ASSAY_WAVES = [
 ]
 
 
-def crash_once(monkeypatch, owner, method, afterwards):
-    """Make the next call of a method fail, before or after it has done its work."""
-    original = getattr(owner, method)
-
-    def crash(*arguments):
-        monkeypatch.setattr(owner, method, original)
-        if afterwards:
-            original(*arguments)
-        raise RuntimeError("made-up crash")
-
-    monkeypatch.setattr(owner, method, crash)
-
-
 @pytest.fixture
 def replay(spark, tmp_path, monkeypatch):
     """Feed waves of rows to a job, restarting it for each and once more at the end."""
@@ -120,6 +107,27 @@ def test_molecule_predictions(spark, replay):
     )
 
 
+def test_the_network_sees_each_requested_molecule_once(spark, replay, tmp_path):
+    n_seen = spark.sparkContext.accumulator(0)
+
+    class CountingNetwork(Network):
+        def _pooler(self):
+            pool = Network._pooler(self)
+            return lambda token_ids: n_seen.add(len(token_ids)) or pool(token_ids)
+
+    tokens = vocabulary_of(spark, 1).tokens
+    network = CountingNetwork(initial_weights(NetworkSettings(), seed=1), tokens)
+    requests = [["C", "CC", "C"], ["CC", "CCC"], ["C", "CC", "CCC"]]
+    waves = [[(0, None, None, None, smiles, "HSA") for smiles in wave] for wave in requests]
+
+    def make_job(arriving, folder):
+        return features.molecule_predictions(arriving, network, folder)
+
+    rows = rows_of(replay("library_test", waves, make_job))
+    assert n_seen.value == 3 and [row[:2] for row in rows] == [("C", 3), ("CC", 3), ("CCC", 2)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/job/table/base=0/commit=2").dropna()) == rows
+
+
 @pytest.mark.parametrize("crash", ["before upsert", "after upsert"])
 def test_upload_work_list(replay, crash):
     a, b, other = (json.dumps({"bucket": "in", "name": n}) for n in ("uploads/a", "uploads/b", "c"))
@@ -184,6 +192,23 @@ def test_watched_uploads_load_once_across_a_crash(spark, tmp_path, monkeypatch,
     }
 
 
+def test_a_watch_sees_new_versions_hidden_names_and_new_buckets(spark, tmp_path):
+    store = tmp_path / "store"
+    loader = UploadLoader(spark, ObjectStore.at(str(store)), f"{tmp_path}/assays")
+    put(store, {"in/uploads/a.csv": f"{HEADER}C,HSA,1", "in/uploads/empty.csv": ""})
+    put(tmp_path, {"again.csv": f"{HEADER}C,HSA,1", "partner/uploads/.b.csv": f"{HEADER}N,HSA,0"})
+    running = uploads.watch_uploads(loader, f"{tmp_path}/progress").start("100 milliseconds")
+    try:
+        running.processAllAvailable()
+        (tmp_path / "again.csv").rename(store / "in/uploads/a.csv")
+        (tmp_path / "partner").rename(store / "partner")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(loader.table.read().select("molecule_smiles"), [("C",), ("C",), ("N",)])
+    assert_rows(loader.receipts().groupBy("verdict").count(), [("ok", 3), ("missing_column", 1)])
+
+
 def test_a_job_can_run_in_the_background(spark, tmp_path):
     small_frame(spark, ASSAY_WAVES[0], TABLES["assay_results"]).write.parquet(f"{tmp_path}/inbox")
     assays = arriving_rows(spark, f"{tmp_path}/inbox", "assay_results")
