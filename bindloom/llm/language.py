@@ -4,11 +4,16 @@ Features are the TF-IDF values of hashed n-grams. The weights are fitted by FTRL
 et al., "Ad Click Prediction: a View from the Trenches", 2013), whose L1 term sets many to exactly
 zero. Mini-batches are fixed by the texts and Spark sums their gradients, so the model does not
 depend on the size of the cluster. A temperature, chosen on texts set aside, calibrates the scores.
+
+Gradients and the optimiser's state are tables with a row per n-gram and language that was touched.
+Only the weights that are not zero reach the driver and the tasks.
 """
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +26,17 @@ from bindloom.llm.batches import per_text, summed, text_or_empty
 from bindloom.llm.columns import with_fields
 from bindloom.operators.joins import Lookup
 from bindloom.operators.parallel import cached
+from bindloom.operators.tasks import map_batches
+from bindloom.sources.scratch import materialize, short_lived_frames
 
 UNDETERMINED = "und"
 
 _LETTER = regex.compile(r"\p{L}")
 _MIXER = np.uint32(0x9E3779B1)
 _TEXTS_PER_TASK = 1500
+_TEXTS_PER_GRADIENT = 256
+_CELL = ("row", "language")
+_STATE = ("pull", "root_of_squares", "weight")
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 
@@ -65,6 +75,30 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
 
 
+class SparseWeights(NamedTuple):
+    """``languages`` and ``values`` of the weights that are not zero, and each row's ``bounds``."""
+
+    bounds: np.ndarray
+    languages: np.ndarray = np.empty(0, np.int32)
+    values: np.ndarray = np.empty(0)
+
+    @classmethod
+    def of(cls, cells: DataFrame, n_rows: int) -> "SparseWeights":
+        """Collect them from a table of ``row``, ``language`` and ``weight``."""
+        kept = cells.where(F.col("weight") != 0).select(*_CELL, "weight").toArrow()
+        ordered = kept.sort_by([(name, "ascending") for name in _CELL])
+        rows, languages, values = (column.to_numpy() for column in ordered.columns)
+        return cls(np.searchsorted(rows, np.arange(n_rows + 1)), languages, values)
+
+    def times(self, rows: np.ndarray, features: np.ndarray, n_languages: int) -> np.ndarray:
+        """The sum of the ``rows``, each multiplied by its feature."""
+        starts = self.bounds.take(rows)
+        counts = self.bounds.take(rows + 1) - starts
+        cells = np.repeat(starts + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
+        terms = self.values.take(cells) * np.repeat(features, counts)
+        return np.bincount(self.languages.take(cells), terms, n_languages)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted model. ``weights`` has a row for each of ``slots`` and a last one for the bias."""
@@ -73,7 +107,7 @@ class LanguageModel:
     languages: list[str]
     slots: np.ndarray
     idf: np.ndarray
-    weights: np.ndarray
+    weights: SparseWeights
     temperature: float = 1.0
 
     @functools.cached_property
@@ -92,15 +126,28 @@ class LanguageModel:
         return np.append(rows, len(self.slots)), np.append(values, 1)
 
     def _logits(self, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return values @ self.weights.take(rows, axis=0)
+        return self.weights.times(rows, values, len(self.languages))
 
-    def add_gradient(self, gradient: np.ndarray, examples: pa.RecordBatch) -> None:
-        """Add the gradient of the examples' log loss."""
-        for text, language in zip(examples["text"], examples["lang"].to_pylist()):
-            rows, values = self._features(text.as_py())
+    def _gradient(self, examples: pa.RecordBatch) -> pa.RecordBatch:
+        features = [self._features(text.as_py()) for text in examples["text"]]
+        touched = np.unique(np.concatenate([rows for rows, _ in features])).astype(np.int32)
+        gradient = np.zeros((len(touched), len(self.languages)))
+        for (rows, values), language in zip(features, examples["lang"].to_pylist()):
             errors = np.exp(_log_softmax(self._logits(rows, values)))
             errors[self.languages.index(language)] -= 1
-            gradient[rows] += np.outer(values, errors)
+            gradient[np.searchsorted(touched, rows)] += np.outer(values, errors)
+        places, languages = np.indices(gradient.shape, np.int32).reshape(2, -1)
+        return pa.record_batch([touched[places], languages, gradient.ravel()], [*_CELL, "gradient"])
+
+    def gradients(self, examples: DataFrame) -> DataFrame:
+        """Terms of the ``gradient`` of the examples' log loss, for the rows that they touch."""
+
+        def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _TEXTS_PER_GRADIENT):
+                    yield self._gradient(batch.slice(start, _TEXTS_PER_GRADIENT))
+
+        return map_batches(examples, terms, "row int, language int, gradient double")
 
     def add_losses(self, losses: np.ndarray, examples: pa.RecordBatch) -> None:
         """Add, for every temperature: the examples, their loss and their loss on random labels."""
@@ -135,11 +182,11 @@ def _untrained(labelled: DataFrame, sizes: DataFrame, training: LanguageTraining
         for text in batch["text"]:
             frequencies[training.ngram_counts(text.as_py())[0]] += 1
 
-    n_texts = dict(sizes.collect())
+    n_texts = dict(sizes.select("lang", "n_texts").collect())
     frequencies = summed(labelled.select("text"), add_documents, 2**training.hash_bits)
     slots = np.flatnonzero(frequencies).astype(np.int32)
     idf = 1 + np.log((1 + sum(n_texts.values())) / (1 + frequencies[slots]))
-    weights = np.zeros((len(slots) + 1, len(n_texts)))
+    weights = SparseWeights(np.zeros(len(slots) + 2, int))
     return LanguageModel(training, sorted(n_texts), slots, idf, weights)
 
 
@@ -147,27 +194,35 @@ def _sample(labelled: DataFrame, sizes: Lookup, training: LanguageTraining) -> D
     """The bounded sample, with each text's ``share``: a mini-batch, or the last to calibrate."""
     draw = F.pmod(row_hash(training.seed, "text"), F.lit(2**53)) / 2**53
     # Thinning by hash comes first, so that no task ranks more than about the bound.
-    is_drawn = draw * F.col("count") < training.texts_per_language
+    is_drawn = draw * F.col("n_distinct") < training.texts_per_language
     drawn = sizes.attach(labelled, ["lang"]).where(is_drawn).select("text", "lang").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")) - 1
     ranked = drawn.withColumn("rank", rank).where(F.col("rank") < training.texts_per_language)
     shared = ranked.withColumn("share", F.col("rank") % (training.batches + 1))
-    n_texts = sum(min(size, training.texts_per_language) for _, size in sizes.table.collect())
+    n_texts = sum(min(row.n_distinct, training.texts_per_language) for row in sizes.table.collect())
     return shared.repartition(math.ceil(n_texts / _TEXTS_PER_TASK), "lang", "rank").drop("rank")
 
 
+def _updated(terms: DataFrame, training: LanguageTraining) -> DataFrame:
+    """The state of each cell after a step, from its old state and the terms of its gradient."""
+    pull, root_of_squares, weight, gradient = (F.sum(name) for name in (*_STATE, "gradient"))
+    grown = F.hypot(root_of_squares, gradient)
+    pull += gradient - (grown - root_of_squares) / training.learning_rate * weight
+    stiffness = (training.smoothing + grown) / training.learning_rate + training.l2
+    shrunk = F.signum(pull) * F.greatest(F.abs(pull) - training.l1, F.lit(0.0))
+    state = zip(_STATE, (pull, grown, -shrunk / stiffness))
+    return terms.groupBy(*_CELL).agg(*[value.alias(name) for name, value in state])
+
+
 def _follow_the_leader(model: LanguageModel, sample: DataFrame) -> LanguageModel:
-    training = model.training
-    pull, root_of_squares = np.zeros_like(model.weights), np.zeros_like(model.weights)
+    training, state = model.training, None
     for step in range(training.epochs * training.batches):
         batch = sample.where(F.col("share") == step % training.batches)
-        gradient = summed(batch, model.add_gradient, *model.weights.shape)
-        growth = np.hypot(root_of_squares, gradient) - root_of_squares
-        root_of_squares += growth
-        pull += gradient - growth / training.learning_rate * model.weights
-        stiffness = (training.smoothing + root_of_squares) / training.learning_rate + training.l2
-        shrunk = np.sign(pull) * np.maximum(np.abs(pull) - training.l1, 0)
-        model = replace(model, weights=-shrunk / stiffness)
+        terms = model.gradients(batch).withColumns(dict.fromkeys(_STATE, F.lit(0.0)))
+        if state is not None:
+            terms = terms.unionByName(state.withColumn("gradient", F.lit(0.0)))
+        state = materialize(_updated(terms, training))
+        model = replace(model, weights=SparseWeights.of(state, len(model.slots) + 1))
     return model
 
 
@@ -183,12 +238,18 @@ def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
 def fit_language_model(
     docs: DataFrame, training: LanguageTraining = LanguageTraining()
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter."""
+    """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
+
+    A repeated text counts each time in the document frequencies, and once in all else. Other
+    columns are ignored, and an empty table gives a model without languages.
+    """
     labelled = docs.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern))
-    sizes = Lookup(labelled.groupBy("lang").count())
+    n_distinct = F.count_distinct(F.xxhash64("text")).alias("n_distinct")
+    sizes = Lookup(labelled.groupBy("lang").agg(F.count("*").alias("n_texts"), n_distinct))
     model = _untrained(labelled, sizes.table, training)
     if not model.languages:
         return model
-    with cached(_sample(labelled, sizes, training)) as sample:
+    drawn = _sample(labelled, sizes, training)
+    with short_lived_frames(docs.sparkSession), cached(drawn) as sample:
         return _calibrated(_follow_the_leader(model, sample), sample)
