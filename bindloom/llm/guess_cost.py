@@ -6,31 +6,36 @@ dynamic programme take time in proportion to the length, so values are never cut
 """
 
 import functools
+import json
 import math
+import os
 import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from itertools import chain, groupby, pairwise
+from pathlib import Path
 from typing import NamedTuple
 
 import ahocorasick
 
-# Common passwords, placeholder words and everyday words, the likeliest guess first.
-_WORDS = """
-    password 123456 secret token key admin test example changeme your my the here api none null
-    true false default root user pass qwerty letmein welcome login guest dummy sample placeholder
-    redacted hidden required optional string value insert enter change me todo new old empty
-    undefined unknown invalid incorrect expired missing access private public auth bearer client
-    config env name demo temp foo bar baz abc abc123 iloveyou monkey dragon master hello freedom
-    whatever trustno1 sunshine princess football baseball soccer hockey shadow superman batman
-    starwars michael jordan jennifer jessica daniel thomas robert charlie andrew ashley hunter
-    ranger buster tigger pepper ginger cookie cheese coffee summer winter spring autumn january
-    february march april may june july august september october november december monday friday
-    sunday love god money life home house family friend angel flower orange apple banana purple
-    yellow silver golden black white green blue red dog cat horse tiger lion bear fish bird star
-    moon sun fire water computer internet server database system service company office world
-    correct battery staple super magic happy lucky king queen boss baby open sesame and for not you
+# Its whole words are a ranked list of some 30,000 English words and names.
+DEFAULT_VOCABULARY = "word_bpe_49k.json"
+
+# Words that stand where a secret would, in examples, templates and messages.
+PLACEHOLDERS = """
+    password secret token key example your my the here api none null true false user pass dummy
+    sample placeholder redacted hidden required optional string value insert enter change me todo
+    new old empty undefined unknown invalid incorrect expired missing access private public auth
+    bearer client config env name foo bar baz
+""".split()
+# Passwords without digits that many people choose or leave as they were delivered.
+COMMON_PASSWORDS = """
+    qwerty admin letmein iloveyou welcome monkey dragon changeme root login guest test master hello
+    freedom whatever sunshine princess football baseball soccer hockey shadow superman batman
+    starwars michael jordan jennifer jessica charlie ashley hunter ranger buster tigger pepper
+    ginger cookie cheese abcdef administrator postgres raspberry toor
 """.split()
 
 # Characters that stand in for letters. '1', '!' and 'l' all read as 'i', in the words as well.
@@ -69,6 +74,8 @@ _DATES = [
 # The shortest and the longest unit that repeats, as 'a' and 'aab' in 'aabaab'.
 _REPEATS = [re.compile(rf"({unit})\1++", re.DOTALL) for unit in (".{1,32}?", ".{1,32}")]
 
+# A word spelt backwards is tried this much later than the word itself.
+_REVERSAL_FACTOR = 8
 # What it costs to guess which kind of pattern comes next.
 _PATTERN_BITS = 1.0
 _CHARACTER_BITS = dict.fromkeys(string.digits, math.log2(10)) | dict.fromkeys(
@@ -86,18 +93,44 @@ class Segment(NamedTuple):
     bits: float
 
 
-@functools.cache
-def _dictionary() -> ahocorasick.Automaton:
+@dataclass(frozen=True)
+class Dictionary:
+    """The lower-case ``words`` that a guesser tries after the built-in ones, likeliest first."""
+
+    words: tuple[str, ...] = field(default=(), repr=False)
+
+    @classmethod
+    def from_vocabulary(cls, path: str | None = None) -> "Dictionary":
+        """The whole words of a BPE tokenizer with word ends, whose ids follow their frequency.
+
+        The default is ``DEFAULT_VOCABULARY`` in the folder $TOKENIZER_DIR.
+        """
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        model = json.loads(file.read_bytes())["model"]
+        ids, end = model["vocab"], model["end_of_word_suffix"]
+        endings = (token for token in sorted(ids, key=ids.get) if token.endswith(end))
+        words = (token.removesuffix(end) for token in endings)
+        return cls(tuple(word for word in words if re.fullmatch("[a-z]{3,}", word)))
+
+    @functools.cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds the rank and spelling of each word, forwards or backwards, in a folded value."""
+        return _automaton(self.words)
+
+
+@functools.lru_cache(maxsize=2)
+def _automaton(words: tuple[str, ...]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    spellings = enumerate([*_WORDS, *(word[::-1] for word in _WORDS)], start=2)
-    for rank, word in reversed(list(spellings)):
-        automaton.add_word(word.translate(_FOLDED), (rank, word))
+    for rank, word in enumerate([*PLACEHOLDERS, *COMMON_PASSWORDS, *words], start=2):
+        for guesses, spelling in ((rank, word), (_REVERSAL_FACTOR * rank, word[::-1])):
+            folded = spelling.translate(_FOLDED)
+            automaton.add_word(folded, min((guesses, spelling), automaton.get(folded, (math.inf,))))
     automaton.make_automaton()
     return automaton
 
 
-def _words(value: str) -> Iterator[Segment]:
-    for last, (rank, word) in _dictionary().iter(value.translate(_FOLDED)):
+def _words(value: str, dictionary: Dictionary) -> Iterator[Segment]:
+    for last, (rank, word) in dictionary.automaton.iter(value.translate(_FOLDED)):
         start = last + 1 - len(word)
         written = value[start : last + 1]
         n_capitals = 1 if written.isupper() else sum(map(str.isupper, written))
@@ -111,9 +144,9 @@ def _dates(value: str) -> Iterator[Segment]:
             yield Segment(*match.span(1), "date", bits)
 
 
-def _repeats(value: str) -> Iterator[Segment]:
+def _repeats(value: str, dictionary: Dictionary) -> Iterator[Segment]:
     for match in chain.from_iterable(repeat.finditer(value) for repeat in _REPEATS):
-        unit_bits = sum(segment.bits for segment in cheapest_segmentation(match[1]))
+        unit_bits = sum(segment.bits for segment in cheapest_segmentation(match[1], dictionary))
         yield Segment(*match.span(), "repeat", unit_bits + math.log2(len(match[0]) / len(match[1])))
 
 
@@ -137,9 +170,10 @@ def _walks(value: str) -> Iterator[Segment]:
         start += len(steps)
 
 
-def known_patterns(value: str) -> Iterator[Segment]:
+def known_patterns(value: str, dictionary: Dictionary = Dictionary()) -> Iterator[Segment]:
     """Every word, date, repeat and keyboard walk in a value."""
-    for found in chain(_words(value), _dates(value), _repeats(value), _walks(value)):
+    words, repeats = _words(value, dictionary), _repeats(value, dictionary)
+    for found in chain(words, _dates(value), repeats, _walks(value)):
         yield found._replace(bits=found.bits + _PATTERN_BITS)
 
 
@@ -148,10 +182,10 @@ def unknown_bits(character: str) -> float:
     return _CHARACTER_BITS.get(character, _OTHER_CHARACTER_BITS)
 
 
-def cheapest_segmentation(value: str) -> list[Segment]:
+def cheapest_segmentation(value: str, dictionary: Dictionary = Dictionary()) -> list[Segment]:
     """The ``known_patterns`` and brute-force spans that spell a value at the lowest cost."""
     ending_at = defaultdict(list)
-    for found in known_patterns(value):
+    for found in known_patterns(value, dictionary):
         ending_at[found.end].append(found)
 
     # For each prefix: its lowest cost, and the last segment of the way to it.

@@ -2,25 +2,34 @@
 
 Three shapes always count: a long value assigned to a secret's name, an access key id and a long
 hexadecimal run. Beyond them, each value that stands where a credential belongs is priced by the
-guesses that it would take, which tells real passwords from placeholders and prose.
+guesses that it would take, which tells real secrets from prose. A cheap value still counts if it is
+named a password and is made the way people make them.
 """
 
 import functools
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindloom.llm.batches import per_text
-from bindloom.llm.guess_cost import cheapest_segmentation
+from bindloom.llm.guess_cost import (
+    COMMON_PASSWORDS,
+    PLACEHOLDERS,
+    Dictionary,
+    Segment,
+    cheapest_segmentation,
+)
 
 SHAPE_KINDS = ("assign", "access", "hex")
 # About 10^8 guesses, beyond which an attack on a live service stops being practical.
 MIN_BITS = 26.0
-# A value that is named a password counts from far fewer guesses, since people choose weak ones.
-MIN_PASSWORD_BITS = 11.0
+_SHORTEST_PASSWORD = 4
+# Parting words by one of these costs no guesses.
+_SEPARATORS = ("_", "-", " ")
 
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -49,7 +58,19 @@ _CONTEXTS = [
     ]
 ]
 # A variable, a template slot or a call stands for a secret that is kept elsewhere.
-_INDIRECT = re.compile(r"\$[A-Z_]+$|[$%]?[{(<\[]|[A-Za-z_][\w.]*[(\[](?:\w*[)\]])?$")
+_SLOT_NAME = r"""[\w .:/|$'"-]{0,200}"""
+_INDIRECT = re.compile(
+    rf"""
+    [$%\#]?(?: \{{+{_SLOT_NAME}\}}+ | \({_SLOT_NAME}\)s? | <{_SLOT_NAME}> | \[{_SLOT_NAME}\] )
+    | [A-Za-z_][\w.]*+ (?: [(\[]{_SLOT_NAME}[)\],] | [(\[] )
+    | [a-z_]++(?:\.[A-Za-z_]++)++
+    | \$[A-Z_]++
+    """,
+    re.VERBOSE,
+)
+_PLACEHOLDER = re.compile(
+    rf"(?:{'|'.join(sorted(PLACEHOLDERS, key=len, reverse=True))}|[-x*•#_. <>])*+", re.IGNORECASE
+)
 
 _SPANS = "array<struct<kind: string, start: int, end: int, value_start: int, guess_bits: double>>"
 
@@ -74,65 +95,89 @@ def _shapes(text: str, lowered: bytes) -> Iterator[Span]:
             yield Span(kind, *match.span(), match.start())
 
 
-def _is_weak_password(value: str, bits: float) -> bool:
-    """Cheap values without a digit are prose or placeholders, such as 'required' or '********'."""
-    return bits >= MIN_PASSWORD_BITS and any(map(str.isdigit, value))
-
-
-def _credentials(text: str, lowered: bytes, min_bits: float) -> Iterator[Span]:
-    for cue, is_password, context in _CONTEXTS:
-        for match in context.finditer(text) if cue in lowered else ():
-            value, (start, end) = match[match.lastindex], match.span(match.lastindex)
-            if _INDIRECT.match(value):
-                continue
-            # Placeholders part their words, as in 'your_token_here', which costs no guesses.
-            bits = sum(
-                segment.bits
-                for segment in cheapest_segmentation(value)
-                if value[segment.start : segment.end] not in ("_", "-", " ")
-            )
-            if bits >= min_bits:
-                yield Span("credential", start, end, start, bits)
-            elif is_password and _is_weak_password(value, bits):
-                yield Span("weak", start, end, start, bits)
-
-
-def _spans(text: str, min_bits: float) -> list[Span]:
-    lowered = text.encode().lower()
-    spans = [*_shapes(text, lowered), *sorted(set(_credentials(text, lowered, min_bits)))]
-    return sorted(spans, key=lambda span: span.start)
-
-
-def _redacted(text: str, min_bits: float, mask: str) -> str | None:
-    parts, done = [], 0
-    for start, end in sorted((span.value_start, span.end) for span in _spans(text, min_bits)):
-        if start > done or not parts:
-            parts += [text[done:start], mask]
-        done = max(done, end)
-    return "".join([*parts, text[done:]]) if parts else None
-
-
-def scan_secrets(docs: DataFrame, min_bits: float = MIN_BITS) -> DataFrame:
+def _is_weak_password(value: str, segments: list[Segment]) -> bool:
+    """Whether a cheap value is a well-known password or has what prose lacks."""
+
+    def is_contrived(segment: Segment) -> bool:
+        is_disguised = not value[segment.start : segment.end].isalpha()
+        return segment.pattern == "walk" or (segment.pattern == "word" and is_disguised)
+
+    is_common = value.lower().rstrip("!") in COMMON_PASSWORDS
+    is_made_up = any(map(str.isdigit, value)) or any(map(is_contrived, segments))
+    return len(value) >= _SHORTEST_PASSWORD and (is_common or is_made_up)
+
+
+def _looks_like_a_word(value: str) -> bool:
+    return value.isalpha() and value[1:].islower()
+
+
+@dataclass(frozen=True)
+class _Scanner:
+    min_bits: float
+    dictionary: Dictionary
+
+    def _judged(self, text: str, start: int, end: int, is_password: bool) -> Span | None:
+        value, reference = text[start:end], _INDIRECT.match(text, start)
+        if (reference and reference.end() >= end) or _PLACEHOLDER.fullmatch(value):
+            return None
+        segments = cheapest_segmentation(value, self.dictionary)
+        bits = sum(own.bits for own in segments if value[own.start : own.end] not in _SEPARATORS)
+        # Keys and tokens are made by machines. A word there is one that the dictionary lacks.
+        may_be_prose = not is_password and _looks_like_a_word(value)
+        if bits >= (2 if may_be_prose else 1) * self.min_bits:
+            return Span("credential", start, end, start, bits)
+        if is_password and _is_weak_password(value, segments):
+            return Span("weak", start, end, start, bits)
+        return None
+
+    def spans(self, text: str) -> list[Span]:
+        lowered = text.encode().lower()
+        judged = {
+            self._judged(text, *match.span(match.lastindex), is_password)
+            for cue, is_password, context in _CONTEXTS
+            if cue in lowered
+            for match in context.finditer(text)
+        }
+        spans = [*_shapes(text, lowered), *sorted(judged - {None})]
+        return sorted(spans, key=lambda span: span.start)
+
+    def redacted(self, mask: str, text: str) -> str | None:
+        parts, done = [], 0
+        for start, end in sorted((span.value_start, span.end) for span in self.spans(text)):
+            if start > done or not parts:
+                parts += [text[done:start], mask]
+            done = max(done, end)
+        return "".join([*parts, text[done:]]) if parts else None
+
+
+def scan_secrets(
+    docs: DataFrame, min_bits: float = MIN_BITS, dictionary: Dictionary | None = None
+) -> DataFrame:
     """Add ``secrets``: every ``Span`` of the whole text, in code points with exclusive ends.
 
     The kinds are those of ``SHAPE_KINDS``, 'credential' for a value of ``min_bits`` or more, and
     'weak' for a cheaper password. Spans are ordered by start and then by kind as named here, and
-    those of different kinds may overlap. Each row is scanned on its own, repeated or not; a null
-    or empty text has none.
+    those of different kinds may overlap. The ``dictionary`` is by default an English one, see
+    ``Dictionary.from_vocabulary``. Each row is scanned on its own, repeated or not; a null or empty
+    text has no secrets.
 
     A column of that name is replaced, and an empty table stays empty.
     """
-    scan = functools.partial(_spans, min_bits=min_bits)
-    return docs.withColumn("secrets", per_text(docs.sparkSession, scan, _SPANS))
+    scanner = _Scanner(min_bits, dictionary or Dictionary.from_vocabulary())
+    return docs.withColumn("secrets", per_text(docs.sparkSession, scanner.spans, _SPANS))
 
 
 def redact_secrets(
-    docs: DataFrame, min_bits: float = MIN_BITS, mask: str = "[SECRET]"
+    docs: DataFrame,
+    min_bits: float = MIN_BITS,
+    mask: str = "[SECRET]",
+    dictionary: Dictionary | None = None,
 ) -> DataFrame:
     """Put ``mask`` in place of each value that ``scan_secrets`` finds, once where they overlap.
 
-    Every row stays, and a text without secrets, null or not, is unchanged.
+    Every row stays with all its columns, whatever their names, and an empty table stays empty. A
+    text without secrets, null or not, is unchanged.
     """
-    redact = functools.partial(_redacted, min_bits=min_bits, mask=mask)
-    redacted = per_text(docs.sparkSession, redact, "string")
+    scanner = _Scanner(min_bits, dictionary or Dictionary.from_vocabulary())
+    redacted = per_text(docs.sparkSession, functools.partial(scanner.redacted, mask), "string")
     return docs.withColumn("text", F.coalesce(redacted, "text"))
