@@ -157,7 +157,10 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 def clean_documents(
     docs: DataFrame, rules: LineRules = LineRules(), host: str = "source"
 ) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all columns and without the removed lines."""
+    """The rows that ``judge_documents`` keeps, without the removed lines.
+
+    Repeated rows stay repeated, all columns stay whatever their names, and so does an empty table.
+    """
     name = unused_name(docs)
     changes = materialize_alone(docs.sparkSession, lambda: _changes(_verdicts(docs, rules, host)))
     change, text = F.col(name), F.col("text")

@@ -251,7 +251,8 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. A
     text that is null or has no word links with nothing. Nor does a row without an id, which is
-    kept and has no component. Rows that repeat an id are one document and share its verdict.
+    kept and has no component. Repeated rows share their verdict. Different texts under one id
+    share their links to near copies, while an exact copy of an earlier text is judged on its own.
     Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
@@ -275,7 +276,10 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicate_classes`` keeps, with all columns. Repeated rows stay once."""
+    """The rows that ``near_duplicate_classes`` keeps, with all columns. Repeated rows stay once.
+
+    An id names one document: if it has several texts and any of them is a copy, they all go.
+    """
     copy_id = unused_name(docs)
     classes = materialize_alone(docs.sparkSession, lambda: near_duplicate_classes(docs, minhash))
     copies = classes.where(~F.col("kept")).select(F.col("doc_id").alias(copy_id))

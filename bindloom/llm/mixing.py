@@ -156,8 +156,14 @@ def mixing_schedule(
 def mix_sources(
     docs: DataFrame, mixing: Mixing = Mixing(), n_tokens: Column | None = None
 ) -> DataFrame:
-    """Every row of ``docs``, with its own columns, as often as ``mixing_schedule`` reads it."""
+    """Every row of ``docs`` as often as ``mixing_schedule`` reads it, in the order of the mixture.
+
+    Each partition holds a random share of the documents, sorted by ``position``. Any stretch of any
+    file that is written from it therefore meets the weights, and repeats lie an epoch apart. Rows
+    keep their own columns, whatever their names, and an empty table stays empty.
+    """
     name, document = unused_name(docs), F.struct("doc_id", "source")
     schedule = materialize_alone(docs.sparkSession, lambda: mixing_schedule(docs, mixing, n_tokens))
-    readings = schedule.select(document.alias(name))
-    return docs.join(beside_texts(readings), document == F.col(name)).drop(name)
+    readings = schedule.select(F.struct("position", document.alias("document")).alias(name))
+    read = docs.join(beside_texts(readings), document == F.col(name)["document"])
+    return read.sortWithinPartitions(F.col(name)["position"]).drop(name)

@@ -1,5 +1,6 @@
 """The pipeline, and what every stage and operator does with odd and empty tables."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,23 @@ def test_the_decisions_of_all_stages_reach_the_tokens(spark, tmp_path):
     assert [row.decoded_text for row in by_id(decoded)] == expected
 
 
+def test_every_stretch_of_the_tokens_meets_the_weights_of_the_mixture(spark, tmp_path):
+    rows = [(n, prose(n, 10), "large" if n < 900 else "small") for n in range(1000)]
+    docs = rows_frame(spark, rows)
+    for name, stage in corpus_pipeline.STAGES[-2:]:
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    read = docs.toPandas()
+    is_small = (read.source == "small").to_numpy()
+    assert all(abs(stretch.mean() - 0.4) < 0.02 for stretch in np.array_split(is_small, 10))
+    assert read.doc_id[is_small][:100].nunique() == 100
+
+
+def test_an_id_goes_with_all_its_texts_if_one_is_a_copy(spark):
+    rows = [(1, prose(1), "web"), (2, prose(1), "web"), (2, prose(2), "web"), (3, prose(3), "web")]
+    assert [row.doc_id for row in by_id(drop_near_duplicates(rows_frame(spark, rows)))] == [1, 3]
+
+
 @pytest.mark.parametrize(
     ("name", "n_rows"),
     [
@@ -89,6 +107,7 @@ def test_scorers_replace_clashing_columns_and_keep_every_row(odd_documents):
         queries.quality_scores,
         queries.source_mixture,
         queries.quality_verdicts,
+        queries.packed_pieces,
     ],
 )
 def test_reports_on_empty_tables(spark, tmp_path, report):
