@@ -15,7 +15,7 @@ from bindloom.llm.mixing import mix_sources
 from bindloom.llm.secret_scan import redact_secrets
 from bindloom.operators.parallel import widen
 from bindloom.sources.datasets import table_path
-from bindloom.sources.scratch import materialize
+from bindloom.sources.scratch import materialize_alone
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -42,13 +42,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones. Texts without words go."""
+    """Thin out large sources and repeat small ones. Texts without words go.
+
+    Each file holds its rows in the order of the mixture, which encoding keeps.
+    """
     return mix_sources(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``source``, ``token_ids`` and ``n_tokens`` of every row; a null text has none."""
-    encoded = BytePairEncoding.from_ranks().encode(widen(docs))
+    encoded = BytePairEncoding.from_ranks().encode(docs)
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "source", "token_ids", n_tokens)
 
@@ -63,8 +66,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, handing over as Parquet in scratch space."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to a folder's ``documents``, handing over as Parquet in scratch space.
+
+    A stage's output is freed as soon as the next stage has written its own.
+    """
+
+    def output_of(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return spark.read.parquet(table_path(sf_dir, "documents"))
+        _, stage = STAGES[n_stages - 1]
+        return materialize_alone(spark, lambda: stage(spark, output_of(n_stages - 1), sf_dir))
+
+    return output_of(len(STAGES))
