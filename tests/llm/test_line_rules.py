@@ -69,3 +69,25 @@ def test_the_limit_grows_with_the_host_up_to_a_ceiling(spark, highest_limit, n_c
     docs = documents(spark, [f"{note}\n{prose(seed)}" for seed, note in enumerate(notes)])
     verdicts = judge_documents(docs, LineRules(host_share=0.1, highest_limit=highest_limit))
     assert verdicts.where("size(removed_lines) > 0").count() == n_changed
+
+
+def test_the_verdicts_follow_plain_line_counts_per_host(spark):
+    def normalised_lines(text):
+        bare = re.sub(r"[!-/:-@\[-`{-~]", "", re.sub("[0-9]", "0", text.casefold()))
+        return [" ".join(WORD.findall(line)) for line in bare.split("\n")]
+
+    docs = pq.read_table(f"{sample_dir('sf0.01')}/documents.parquet").sort_by("doc_id").to_pylist()
+    texts = {(doc["source"], doc["text"]) for doc in docs}
+    sizes = Counter(host for host, _ in texts)
+    uses = Counter((host, line) for host, text in texts for line in set(normalised_lines(text)))
+    verdicts = by_id(quality_verdicts(spark, sample_dir("sf0.01")))
+    for doc, verdict in zip(docs, verdicts, strict=True):
+        host, lines = doc["source"], normalised_lines(doc["text"])
+        limit = min(max(sizes[host] / 100, 5), 1000)
+        removed = [at for at, line in enumerate(lines) if line and uses[host, line] > limit]
+        n_words = [len(WORD.findall(line)) for line in doc["text"].split("\n")]
+        n_left = sum(n_words) - sum(n_words[at] for at in removed)
+        depleted = bool(removed) and n_left < max(20, sum(n_words) / 4)
+        assert (verdict.removed_lines, verdict.n_words_left) == (removed, n_left)
+        assert verdict.kept == (not verdict.base_failed and not depleted)
+    assert sum(bool(verdict.removed_lines) for verdict in verdicts) > 50

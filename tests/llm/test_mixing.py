@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bindloom.functions.scalars import row_hash
 from bindloom.llm.mixing import Mixing, mix_sources, mixing_schedule, source_weights
+from bindloom.llm.queries import source_mixture
 from bindloom.sources.datasets import small_frame
-from tests.llm.corpus import rows_frame
+from tests.llm.corpus import data_folder, rows_frame
 from tests.support import assert_rows, executed_plan, rows_of
 
 TOKENS = {"big": 90_000, "mid": 9000, None: 1000}
@@ -67,6 +69,36 @@ def test_each_source_is_read_in_whole_permuted_epochs_up_to_its_quota(spark, set
     assert_rows(mixing_schedule(docs.repartition(13), mixing), rows)
 
 
+def test_the_report_equals_a_plain_schedule(spark, tmp_path):
+    sources = ["big"] * 400 + ["mid"] * 120 + ["small"] * 40
+    lengths = [100 + 37 * n % 700 for n in range(len(sources))]
+    docs = rows_frame(spark, [(n, "w " * lengths[n], source) for n, source in enumerate(sources)])
+    tokens = Counter()
+    for source, length in zip(sources, lengths):
+        tokens[source] += length
+    low, high, sizes = 0, 1, np.array(list(tokens.values()))
+    for _ in range(20):
+        middle = (low + high) / 2
+        is_flat = entropy(sizes**middle / sum(sizes**middle)) >= 0.98
+        low, high = (middle, high) if is_flat else (low, middle)
+
+    draws = dict(docs.select("doc_id", row_hash(42, "doc_id")).collect())
+    turns = [((s, block), epoch) for s in tokens for block in range(3) for epoch in range(4)]
+    turns = small_frame(spark, turns, "block struct<source: string, number: bigint>, epoch int")
+    order = dict(turns.select(F.struct("block.*", "epoch"), row_hash(42, *turns.columns)).collect())
+    expected = []
+    for source, weight in zip(tokens, sizes**low / sum(sizes**low)):
+        quota, spent, n_blocks = round(weight * sum(lengths)), 0, -(-tokens[source] // 2**16)
+        own = [(n, epoch) for n in draws if sources[n] == source for epoch in range(4)]
+        own.sort(key=lambda r: (r[1], order[source, draws[r[0]] % n_blocks, r[1]], draws[r[0]]))
+        for n, epoch in own:
+            if spent + lengths[n] / 2 <= quota:
+                expected.append((n, source, lengths[n], weight, epoch, spent / quota))
+            spent += lengths[n]
+    assert 0 < low < 1 and {row[4] for row in expected} == {0, 1, 2, 3}
+    assert_rows(source_mixture(spark, data_folder(tmp_path, documents=docs)), expected)
+
+
 def test_rows_are_repeated_with_their_columns(spark):
     read = [(1, "a b", "x"), (1, "a b", "x"), (None, "a b c d", None)]
     docs = rows_frame(spark, [*read, (2, None, "x"), (3, " ", "y")])
