@@ -92,7 +92,7 @@ class TrainingSettings:
     focal_gamma: float = FOCAL_GAMMA
     adam_epsilon: float = 1e-7
     weight_decay: float = 0.1
-    examples_per_task: int = 2**17
+    examples_per_task: int = 2**19
 
     def __post_init__(self) -> None:
         if not 0 <= self.first_epoch < self.epochs:
