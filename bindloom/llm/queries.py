@@ -4,6 +4,10 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +23,11 @@ from bindloom.llm.periodic_runs import find_periodic_runs
 from bindloom.llm.quality_model import fit_quality_model, with_statistics
 from bindloom.llm.range_join import near_duplicate_vectors
 from bindloom.llm.secret_scan import SHAPE_KINDS, scan_secrets
-from bindloom.llm.whitening import fit_whitening, has_finite_embedding
+from bindloom.llm.whitening import Whitening, fit_whitening, has_finite_embedding
 from bindloom.llm.word_tokens import WordTokenizer
+from bindloom.models.arrays import to_matrix
 from bindloom.operators.parallel import widen
+from bindloom.operators.tasks import batch_function
 from bindloom.sources.datasets import table_path
 from bindloom.sources.scratch import materialize
 
@@ -156,6 +162,14 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def _deviations(fit: Whitening, vectors: pa.ListArray) -> pa.Array:
+    """Sums that wrap round are exact if their result fits, which floating point can tell."""
+    matrix, wrapped_total = to_matrix(vectors), [int(entry) % 2**64 for entry in fit.total]
+    gaps = fit.n_vectors * matrix - np.array(wrapped_total, np.uint64).view(np.int64)
+    estimates = np.square(float(fit.n_vectors) * matrix - fit.total).sum(axis=1)
+    return pa.array(np.square(gaps).sum(axis=1), mask=estimates > 2.0**63 * (1 - 1e-9))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four leading whitened components of each embedding, taken in whole 256ths.
 
@@ -164,20 +178,17 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = _read(spark, data_dir, "embeddings", "vec_id", "embedding").where(has_finite_embedding())
     steps = F.transform("embedding", lambda entry: F.floor(_GRID_STEPS * entry.cast("double")))
-    on_grid = rows.withColumn("embedding", steps)
-    fit = fit_whitening(on_grid)
+    fit = fit_whitening(rows.withColumn("embedding", steps))
 
-    n, zero = (F.lit(number).cast("bigint") for number in (fit.n_vectors, 0))
-    total = constant([int(entry) for entry in fit.total], "array<bigint>")
-    gaps = F.zip_with("embedding", total, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
-    deviation = F.aggregate(gaps, zero, lambda so_far, g: F.try_add(so_far, F.try_multiply(g, g)))
+    on_grid = rows.where(F.size("embedding") == len(fit.total)).withColumn("embedding", steps)
+    deviation = batch_function(spark, partial(_deviations, fit), "bigint")("embedding")
     return (
         fit.apply(on_grid.withColumn("deviation", deviation))
         .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),
-            n.alias("n"),
+            F.lit(fit.n_vectors).cast("bigint").alias("n"),
             "deviation",
             "whitened",
             F.get(constant(fit.explained.tolist(), "array<double>"), "place").alias("explained"),

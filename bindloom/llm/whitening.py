@@ -5,6 +5,7 @@ block of trial vectors, and Spark adds up these products in a tree. What reaches
 therefore grows with the dimension, not with its square or with the rows.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -27,9 +28,9 @@ _NEGLIGIBLE = 2.0**-40
 
 def has_finite_embedding() -> Column:
     """Whether ``embedding`` has entries, none of them null, NaN or infinite."""
-    vector = F.col("embedding").cast("array<double>")
-    is_finite = F.forall(vector, lambda entry: F.abs(entry) < float("inf"))
-    return ((F.size(vector) > 0) & is_finite).eqNullSafe(True)
+    # NaN counts as the largest number, and a vain search among nulls gives null.
+    is_finite = (F.array_max("embedding") < math.inf) & ~F.array_contains("embedding", -math.inf)
+    return is_finite.eqNullSafe(True)
 
 
 @dataclass(frozen=True)
