@@ -63,7 +63,8 @@ _INDIRECT = re.compile(
     rf"""
     [$%\#]?(?: \{{+{_SLOT_NAME}\}}+ | \({_SLOT_NAME}\)s? | <{_SLOT_NAME}> | \[{_SLOT_NAME}\] )
     | [A-Za-z_][\w.]*+ (?: [(\[]{_SLOT_NAME}[)\],] | [(\[] )
-    | [a-z_]++(?:\.[A-Za-z_]++)++
+    | (?<!["'])[a-z_]++(?:\.[A-Za-z_]++)++
+    | (?<==\x20)[a-z]++(?:_[a-z]++)++
     | \$[A-Z_]++
     """,
     re.VERBOSE,
@@ -107,6 +108,12 @@ def _is_weak_password(value: str, segments: list[Segment]) -> bool:
     return len(value) >= _SHORTEST_PASSWORD and (is_common or is_made_up)
 
 
+def _stands_in(text: str, start: int, end: int) -> bool:
+    """Whether a value only points to a secret, or marks its place."""
+    reference = _INDIRECT.match(text, start)
+    return bool((reference and reference.end() >= end) or _PLACEHOLDER.fullmatch(text, start, end))
+
+
 def _looks_like_a_word(value: str) -> bool:
     return value.isalpha() and value[1:].islower()
 
@@ -117,9 +124,9 @@ class _Scanner:
     dictionary: Dictionary
 
     def _judged(self, text: str, start: int, end: int, is_password: bool) -> Span | None:
-        value, reference = text[start:end], _INDIRECT.match(text, start)
-        if (reference and reference.end() >= end) or _PLACEHOLDER.fullmatch(value):
+        if _stands_in(text, start, end):
             return None
+        value = text[start:end]
         segments = cheapest_segmentation(value, self.dictionary)
         bits = sum(own.bits for own in segments if value[own.start : own.end] not in _SEPARATORS)
         # Keys and tokens are made by machines. A word there is one that the dictionary lacks.
@@ -144,6 +151,8 @@ class _Scanner:
     def redacted(self, mask: str, text: str) -> str | None:
         parts, done = [], 0
         for start, end in sorted((span.value_start, span.end) for span in self.spans(text)):
+            if _stands_in(text, start, end):
+                continue
             if start > done or not parts:
                 parts += [text[done:start], mask]
             done = max(done, end)
@@ -175,8 +184,9 @@ def redact_secrets(
 ) -> DataFrame:
     """Put ``mask`` in place of each value that ``scan_secrets`` finds, once where they overlap.
 
-    Every row stays with all its columns, whatever their names, and an empty table stays empty. A
-    text without secrets, null or not, is unchanged.
+    A placeholder or a variable stays even if it has the shape of an assigned secret. Every row
+    stays with all its columns, whatever their names, and an empty table stays empty. A text without
+    secrets, null or not, is unchanged.
     """
     scanner = _Scanner(min_bits, dictionary or Dictionary.from_vocabulary())
     redacted = per_text(docs.sparkSession, functools.partial(scanner.redacted, mask), "string")
