@@ -6,21 +6,30 @@ files leave it: the offset is a checksum of the waiting versions, and a micro-ba
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+import bindloom
 from bindloom.operators.tasks import ship_package
 from bindloom.settings import IngestSettings
 from bindloom.sources.object_store import VERSIONED_FILE, ObjectStore
 
+_FORMAT = "bindloom_uploads"
 
-class _ListingReader(DataSourceStreamReader):
-    def __init__(self, store: str, inboxes: str, archive: str, prefix: str):
-        self._store, self._archive, self._prefix = ObjectStore.at(store), archive, prefix
+
+class ListingReader(DataSourceStreamReader):
+    """Gives each folder that holds waiting files to a task of its own."""
+
+    def __init__(self, options: Mapping[str, str]):
+        self._store, inboxes = ObjectStore.at(options["store"]), options["inboxes"]
         self._inboxes = inboxes.split("/") if inboxes else None
+        self._archive, self._prefix = options["archive"], options["prefix"]
 
     def _waiting(self) -> Iterator[tuple]:
         for bucket in self._inboxes or self._store.buckets():
@@ -43,16 +52,28 @@ class _ListingReader(DataSourceStreamReader):
         return ((bucket, name, version) for bucket, name, version in entries if version)
 
 
-class _WaitingUploads(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "bindloom_uploads"
+def _register_source(spark: SparkSession) -> None:
+    """Spark plans a stream in a further process beside the driver, which sees no shipped files.
+
+    The class is nested so that it gets there by value, and it then finds this package by its path.
+    """
+    package_home = str(Path(bindloom.__file__).absolute().parents[1])
+
+    class WaitingUploads(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return _FORMAT
+
+        def schema(self) -> str:
+            return VERSIONED_FILE
 
-    def schema(self) -> str:
-        return VERSIONED_FILE
+        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+            if package_home not in sys.path:
+                sys.path.append(package_home)
+            return import_module(__name__).ListingReader(self.options)
 
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _ListingReader(*map(self.options.get, ("store", "inboxes", "archive", "prefix")))
+    ship_package(spark)
+    spark.dataSource.register(WaitingUploads)
 
 
 def waiting_uploads(
@@ -62,9 +83,8 @@ def waiting_uploads(
 
     The inboxes default to all buckets but the archive, including those that appear later.
     """
-    ship_package(spark)
-    spark.dataSource.register(_WaitingUploads)
-    return spark.readStream.format(_WaitingUploads.name()).load(
+    _register_source(spark)
+    return spark.readStream.format(_FORMAT).load(
         store=store.uri,
         inboxes="/".join(inboxes),
         archive=settings.archive_bucket,
