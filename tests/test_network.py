@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bindloom.models import fingerprint_model, network, phases
+from bindloom.models import network, phases
 from bindloom.models.network import Network
 from bindloom.models.optimize import Focal
+from bindloom.models.protein_head import N_SLOTS, Head
 from bindloom.operators.random_order import DRAW
 from bindloom.plans.modelling import scoring
-from bindloom.settings import NetworkSettings
+from bindloom.settings import NetworkSettings, TrainingSettings
 from bindloom.sources.datasets import small_frame
 from tests import plain_network
 from tests.awkward_rows import MOLECULES
@@ -83,6 +84,16 @@ def test_a_checkpoint_must_fit():
         replace(good, weights=weights)
 
 
+def head_loss(focal, weights, batch, rng, gradients):
+    """A protein's head in the form of the network's objectives."""
+    row = dict.fromkeys(["weights", "mean", "square"], weights["head"])
+    row |= {"slots": np.arange(N_SLOTS), "steps": 0, "train_loss": 0, "val_loss": 0}
+    settings = TrainingSettings(focal_alpha=focal.alpha, focal_gamma=focal.gamma)
+    sums = Head(pa.Table.from_pylist([row]), settings).measure(pa.table(batch))
+    gradients["head"] = sums[:N_SLOTS]
+    return sums[N_SLOTS:]
+
+
 @pytest.mark.parametrize("focal", [Focal(), Focal(alpha=1, gamma=0), Focal(gamma=0.5)])
 @pytest.mark.parametrize("name", [*phases.PHASES, "fingerprint model"])
 def test_gradients_equal_finite_differences(name, focal):
@@ -98,14 +109,8 @@ def test_gradients_equal_finite_differences(name, focal):
             DRAW: [1, 2],
         }
     else:
-        objective = partial(fingerprint_model.binding_loss, focal)
-        shapes = {"common": (2048,), "own": (64,), "bias": (1,)}
-        examples = {
-            "molecule_smiles": ["CCO", "NC"],
-            "protein": [-(3**39), 5**27],
-            "n_binders": [2, 0],
-            "n_others": [1, 3],
-        }
+        objective, shapes = partial(head_loss, focal), {"head": (N_SLOTS,)}
+        examples = {"molecule_smiles": ["CCO", "NC"], "n_binders": [2, 0], "n_others": [1, 3]}
 
     def loss(weights, gradients):
         return objective(weights, pa.record_batch(examples), np.random.default_rng(1), gradients)[0]
