@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindloom.functions.labels import is_measurement
+from bindloom.models import panel as panel_module
 from bindloom.models.fingerprint_model import FingerprintModel
 from bindloom.models.panel import count_pairs, train_heads
 from bindloom.models.protein_head import BIT_VALUE, N_SLOTS, fingerprint_bits
@@ -155,6 +156,25 @@ def test_three_thousand_proteins_each_get_a_head_of_their_own(spark, tmp_path):
     assert len(aurocs) == 3000 and min(aurocs) > 0.72 and np.mean(aurocs) > 0.95
 
 
+def test_a_large_protein_that_only_validates_is_never_gathered(spark, tmp_path, monkeypatch):
+    gathered, cached = [], panel_module.cached
+
+    def watched(rows):
+        gathered.extend(rows.groupBy("protein_name").count().collect())
+        return cached(rows)
+
+    examples = count_pairs(uneven_panel(spark).where(is_measurement()))
+    newcomer = spark.range(5000).selectExpr("string(id)", "'newcomer'", "1L", "0L")
+    schedule = replace(TWO_EPOCHS, examples_per_task=1000)
+    alone = train_heads(examples, examples, schedule, f"{tmp_path}/alone")
+    monkeypatch.setattr(panel_module, "cached", watched)
+    beside = train_heads(examples, examples.union(newcomer), schedule, f"{tmp_path}/beside")
+
+    assert max(count for _, count in gathered) <= 1000
+    losses = [[epoch.val_loss for epoch in run.history] for run in (alone, beside)]
+    assert losses[1] == pytest.approx(losses[0])
+
+
 def test_proteins_without_a_head_get_the_mean_of_the_panel(spark, tmp_path):
     rows = uneven_panel(spark).where(is_measurement())
     unseen = rows.withColumn("protein_name", F.lit("unseen"))
