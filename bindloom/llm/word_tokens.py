@@ -1,64 +1,149 @@
-"""Token ids from a byte-level tokenizer that lower-cases and drops white space.
+"""Token ids from a byte-level tokenizer that lower-cases, drops white space and marks word ends.
 
 Such a tokenizer encodes every word on its own. Words repeat heavily, so only the distinct ones that
-a worker has not met yet reach the tokenizers library. Normalising and splitting take most of its
-time, and a word of plain letters needs neither, so that goes straight to the library's model.
+a worker does not remember reach the tokenizers library. Normalising and splitting take most of its
+time, and words of plain letters need neither, so those go straight to the library's model together.
 """
 
+import codecs
 import functools
 import os
-import re
-from array import array
 from dataclasses import dataclass, field
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from bindloom.llm.bpe import spelt
-from bindloom.llm.words import Words
+from bindloom.llm.words import Words, bounds_of
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_LENGTH = 32
-# Latin-1 letters, and perhaps a punctuation mark.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+# A worker's memory has 2 ** _SLOT_BITS slots, each for a word and then its ids.
+_SLOT_BITS = 21
+_SLOT_BYTES, _WORD_BYTES = 56, 24
+# Odd constants of SplitMix64, one for every eight bytes of a word.
+_HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_WORDS_PER_CALL = 256
+# Latin-1 letters, and the ASCII punctuation that makes neither contractions nor special tokens.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{}~"
+# A plain word falls into bare ones and punctuation.
+_BARE_WORD, _PLAIN_WORD = "^[a-zß-öø-ÿ]+$", f"^[{_MARKS}]*[{_LETTERS}][{_LETTERS}{_MARKS}]*$"
+_SPELLING = spelt(bytes(range(256)))
 _SAMPLE = " Two  Wörds,\n\tand more. "
 
 
-class _Encoder(dict[bytes, bytes]):
-    """The ids of each word. A worker keeps those that it has met from task to task."""
+def _packed(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The bytes of each word's ids, for words that have ``counts`` of the ``ids``."""
+    ids = ids.astype(np.uint32)
+    buffers = [None, pa.py_buffer(bounds_of(counts * ids.itemsize)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
+class _Memory:
+    """The ids of short words, in fixed space. A word has one slot, and drives out the last there.
+
+    Words are padded with spaces. Ids are stored plus one, so that zeros can pad them.
+    """
+
+    def __init__(self, n_ids: int):
+        self._slots = np.zeros((2**_SLOT_BITS, _SLOT_BYTES), np.uint8)
+        self._shift, self._id_type = np.uint64(64 - _SLOT_BITS), np.min_scalar_type(n_ids)
+
+    @staticmethod
+    def keys(words: pa.Array) -> np.ndarray:
+        """A row of bytes per word. It ends in a space unless the word is too long to remember."""
+        padded = pc.ascii_rpad(words, _WORD_BYTES).cast(pa.binary())
+        content = pc.binary_slice(padded, 0, _WORD_BYTES).buffers()[2]
+        return np.frombuffer(content, np.uint8, len(words) * _WORD_BYTES).reshape(-1, _WORD_BYTES)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys.view(np.uint64) @ _HASH_FACTORS
+        return ((mixed ^ mixed >> np.uint64(32)) * _HASH_FACTORS[0] >> self._shift).astype(np.intp)
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in a row, and how many each has: none if it is not remembered."""
+        slots = self._slots.take(self._places(keys), axis=0)
+        is_own = (slots[:, :_WORD_BYTES].view(np.uint64) == keys.view(np.uint64)).all(axis=1)
+        stored = slots[:, _WORD_BYTES:].view(self._id_type) * is_own[:, None]
+        return stored[stored > 0] - 1, np.count_nonzero(stored, axis=1)
+
+    def remember(self, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Store those words that fit in a slot with their ids."""
+        room = (_SLOT_BYTES - _WORD_BYTES) // self._id_type.itemsize
+        fits = (keys[:, -1] == ord(" ")) & (counts <= room)
+        stored = np.zeros((fits.sum(), room), self._id_type)
+        stored[np.arange(room) < counts[fits, None]] = ids[np.repeat(fits, counts)] + 1
+        places, first = np.unique(self._places(keys[fits]), return_index=True)
+        self._slots[places] = np.hstack([keys[fits], stored.view(np.uint8)])[first]
+
+
+class _Encoder:
+    """A tokenizer and its memory, which a worker keeps from task to task."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._merge = self.tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(text := word.decode())):
-            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        elif (letters := plain[1].lower()) != text:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            tokens = self._merge(text if text.isascii() else spelt(word))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        if len(word) <= _REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._bare = Tokenizer(self._whole.model)
+        self._bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(spelt(b" "))
+        self._suffix = getattr(self._whole.model, "end_of_word_suffix", None) or ""
+
+        vocabulary = self._whole.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[*vocabulary.values()]] = [t.endswith(self._suffix) for t in vocabulary]
+        self._memory = _Memory(len(self._ends_word))
+
+    def agrees_on(self, text: str) -> bool:
+        """Whether going word by word gives the ids that the library gives the whole text."""
+        whole = self._whole.encode(text, add_special_tokens=False).ids
+        return bool(self._suffix) and self(pa.array([text]))[0].tolist() == whole
+
+    def _encode_any(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._whole.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(word.ids for word in encoded), np.uint32)
+        return ids, np.fromiter(map(len, encoded), np.intp)
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self(pc.replace_substring_regex(pc.utf8_lower(words), f"[{_MARKS}]+", r" \0 "))
+
+    def _encode_bare(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        calls = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words)).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(calls, words.cast(pa.binary())), b" ")
+        lines = (codecs.charmap_decode(line, "strict", _SPELLING)[0] for line in joined.to_pylist())
+        by_line = (self._bare.encode_batch_fast([line])[0].ids for line in lines)
+        ids = np.fromiter(chain.from_iterable(by_line), np.uint32)
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        keys = _Memory.keys(words)
+        ids, counts = self._memory.recall(keys)
+        found, places, new = [_packed(ids, counts)], np.arange(len(words)), np.where(counts == 0)[0]
+        is_bare, is_plain = (
+            np.asarray(pc.match_substring_regex(words.take(new), pattern))
+            for pattern in (_BARE_WORD, _PLAIN_WORD)
+        )
+        shares = {
+            self._encode_bare: new[is_bare],
+            self._encode_plain: new[is_plain & ~is_bare],
+            self._encode_any: new[~is_plain],
+        }
+        for encode, own in shares.items():
+            if len(own):
+                ids, counts = encode(words.take(own))
+                self._memory.remember(keys[own], ids, counts)
+                places[own] = sum(map(len, found)) + np.arange(len(own))
+                found.append(_packed(ids, counts))
+        return pa.concat_arrays(found).take(places)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # Frequent words turn up early, so the latest are the ones to forget.
-        for _ in range(len(self) - _REMEMBERED_WORDS):
-            self.popitem()
         words = Words.of(texts)
-        distinct = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        by_word = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(words.ids)
+        by_word = self._packed_ids(words.distinct).take(words.ids)
         by_text = pc.binary_join(pa.ListArray.from_arrays(words.bounds, by_word), b"")
         ids = np.frombuffer(b"".join(by_text.to_pylist()), np.uintc)
         return ids, pc.binary_length(by_text).to_numpy() // ids.itemsize
@@ -81,9 +166,9 @@ class WordTokenizer:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         definition = file.read_text("utf-8")
         encoder = _encoder(definition)
-        word_by_word, _ = encoder(pa.array([_SAMPLE]))
-        if word_by_word.tolist() != encoder.tokenizer.encode(_SAMPLE, add_special_tokens=False).ids:
-            raise ValueError(f"{file} is no byte-level tokenizer that lower-cases and drops spaces")
+        if not encoder.agrees_on(_SAMPLE):
+            kind = "byte-level tokenizer that lower-cases, marks word ends and drops spaces"
+            raise ValueError(f"{file} is no {kind}")
         return cls(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
