@@ -16,6 +16,7 @@ from bindloom.plans.evaluation.report import evaluate_dataset
 from bindloom.plans.ingestion.loader import UploadLoader
 from bindloom.plans.library.training_table import Sources
 from bindloom.plans.modelling.panel import train_panel
+from bindloom.plans.modelling.rare_proteins import extend_model
 from bindloom.plans.modelling.retraining import retrain
 from bindloom.plans.modelling.workflow import TrainingWorkflow
 from bindloom.plans.warehouse.prepare import export_table, preprocess_dataset, split_dataset
@@ -107,6 +108,11 @@ class Commands:
         """Train one model for all proteins of a dataset, and validate it on each of them."""
         train_panel(read_dataset(self._spark, source, ASSAY_COLUMNS), folder, self._settings)
 
+    def extend(self, model: str, source: str, folder: str) -> None:
+        """Let a dataset's rare and new proteins borrow from a saved model's best known ones."""
+        assays = read_dataset(self._spark, source, ASSAY_COLUMNS)
+        extend_model(FingerprintModel.load(self._spark, model), assays, folder, self._settings)
+
     def retrain(
         self,
         store: str,

@@ -2,12 +2,15 @@
 
 import math
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 
 from bindloom.functions.losses import FOCAL_ALPHA, FOCAL_GAMMA
 from bindloom.schemas import ASSAY_COLUMNS, SEQUENCE_LENGTH, VOCABULARY_SIZE
 
+# Each borrower keeps a sum for every pair of donors.
+_MAX_DONORS = 16
+
 
 @dataclass(frozen=True)
 class IngestSettings:
@@ -113,6 +116,27 @@ class TrainingSettings:
         return self.steps_per_epoch or 1 + math.ceil(max(n_rows, 1) ** 0.25)
 
 
+@dataclass(frozen=True)
+class BorrowingSettings:
+    """Whom rare proteins borrow from: the named ``donors``, or the ``n_donors`` best measured.
+
+    To be chosen, a donor needs about ``donor_evidence`` rows of its rarer class.
+    ``amount_variance`` is how large a donor's part in a borrower's log odds is expected to be,
+    squared. The smaller it is, the more evidence a loan needs.
+    """
+
+    donors: Sequence[str] = field(default_factory=list)
+    n_donors: int = 8
+    donor_evidence: float = 50.0
+    amount_variance: float = 1.0
+
+    def __post_init__(self) -> None:
+        if self.n_donors < 1 or max(self.n_donors, len(self.donors)) > _MAX_DONORS:
+            raise ValueError(f"there must be 1 to {_MAX_DONORS} donors")
+        if min(self.donor_evidence, self.amount_variance) <= 0:
+            raise ValueError("donor_evidence and amount_variance must be positive")
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """How a stream keeps its state. Its first run fixes both choices for good.
@@ -134,6 +158,7 @@ class Settings:
     split: SplitSettings = SplitSettings(stratify_by="protein_name")
     network: NetworkSettings = NetworkSettings()
     training: TrainingSettings = TrainingSettings()
+    borrowing: BorrowingSettings = field(default_factory=BorrowingSettings)
 
     @classmethod
     def from_toml(cls, text: str) -> "Settings":
