@@ -1,9 +1,10 @@
 """Encoding and scoring molecules as they arrive, with the very code that training uses."""
 
+import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindloom.models.network import Network
@@ -11,6 +12,7 @@ from bindloom.operators.sequences import with_token_ids
 from bindloom.operators.tasks import map_batches
 from bindloom.plans.warehouse.prepare import complete_rows
 from bindloom.schemas import ASSAY_COLUMNS
+from bindloom.sources.storage import Location, write_json
 from bindloom.sources.tables import AppendTable
 from bindloom.sources.vocabulary import Vocabulary
 from bindloom.streaming.job import StreamJob, committing_job, summarizing_job
@@ -32,25 +34,41 @@ def _distinct_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     return (pa.record_batch([batch[0].unique()], batch.schema) for batch in batches)
 
 
+def _model_number(spark: SparkSession, folder: str, network: Network) -> int:
+    """The network's place among those that ``folder/<n>.json`` record; a change takes the next."""
+    record = {"digest": network.digest()}
+    last = sum(name.endswith(".json") for name in Location(spark, folder).names())
+    if last and json.loads(Location(spark, f"{folder}/{last}.json").read_bytes()) == record:
+        return last
+    write_json(spark, f"{folder}/{last + 1}.json", record)
+    return last + 1
+
+
 def molecule_predictions(requests: DataFrame, network: Network, folder: str) -> StreamJob:
     """Keep one prediction per requested molecule, with its number of requests and first id.
 
     The network runs once for a molecule, when it is first asked for. From then on the prediction
     is kept in the molecule's state, beside its totals.
+
+    The job may be restarted with another network. The totals then go on, and each molecule is
+    scored once more at its next request. A row's ``model_no``, from 1, says which of the networks
+    in ``folder/models`` gave its prediction.
     """
-    key = "molecule_smiles"
+    spark, key = requests.sparkSession, "molecule_smiles"
     asked = requests.where(F.col(key).isNotNull()).select(key, "id", F.lit(1).alias("request"))
     # A stream drops duplicates only after its shuffle, where a popular molecule would fill a task.
     molecules = map_batches(asked.select(key), _distinct_by_batch, f"{key} string")
-    prob = network.probability(requests.sparkSession, key)
-    predictions = molecules.dropDuplicates([key]).withColumn("prob", prob)
+    model_no = F.lit(_model_number(spark, f"{folder}/models", network))
+    unscored = molecules.withColumn("model_no", model_no).dropDuplicates([key, "model_no"])
+    predictions = unscored.withColumn("prob", network.probability(spark, key))
     totals = (
         asked.unionByName(predictions, allowMissingColumns=True)
         .groupBy(key)
         .agg(
             F.count("request").alias("n_requests"),
             F.min("id").alias("first_id"),
-            F.max("prob").alias("prob"),
+            F.max_by("prob", "model_no").alias("prob"),
+            F.max("model_no").alias("model_no"),
         )
     )
     return summarizing_job(totals, [key], folder)

@@ -103,10 +103,28 @@ def test_molecule_predictions(spark, replay):
     scores = dict(rows_of(network.score_pairs(molecules)))
     assert_rows(
         replay("library_test", waves, make_job, crash="after upsert"),
-        [("CCO", 3, 1, scores["CCO"]), ("CN", 1, 2, scores["CN"]), ("", 2, 7, None)],
+        [("CCO", 3, 1, scores["CCO"], 1), ("CN", 1, 2, scores["CN"], 1), ("", 2, 7, None, 1)],
     )
 
 
+def test_a_new_network_takes_over_the_predictions_and_keeps_the_totals(spark, tmp_path):
+    tokens = vocabulary_of(spark, 1).tokens
+    old, new = (Network(initial_weights(NetworkSettings(), seed), tokens) for seed in (1, 2))
+    waves = [(old, ["C", "CC", "CCC"]), (new, ["CC", "CCC", "CC"]), (old, ["CCC"])]
+    for number, (network, molecules) in enumerate(waves):
+        rows = [(number, None, None, None, smiles, "HSA") for smiles in molecules]
+        small_frame(spark, rows, TABLES["library_test"]).write.parquet(f"{tmp_path}/inbox/{number}")
+        arriving = arriving_rows(spark, f"{tmp_path}/inbox", "library_test", StreamSettings(2))
+        job = features.molecule_predictions(arriving, network, f"{tmp_path}/job")
+        job.catch_up()
+
+    molecules = small_frame(spark, zip(waves[0][1]), "smiles string")
+    c, cc, ccc = molecules.select([n.probability(spark, "smiles") for n in (old, new)]).collect()
+    assert cc[0] != pytest.approx(cc[1])
+    expected = [("C", 1, 0, c[0], 1), ("CC", 3, 0, cc[1], 2), ("CCC", 3, 0, ccc[0], 3)]
+    assert_rows(job.result(), expected)
+
+
 def test_the_network_sees_each_requested_molecule_once(spark, replay, tmp_path):
     n_seen = spark.sparkContext.accumulator(0)
 
