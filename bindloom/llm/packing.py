@@ -2,11 +2,13 @@
 
 See Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Pieces are dealt by hash into
 pools of bounded size. Each pool has the corpus's own mix of lengths and is packed in one task (see
-``bins``), which wastes about one sequence per pool against packing everything together. Packing
-looks only at lengths, so no token passes through a pool.
+``bins``). That gathers its free space in a few sequences. These stay open, and the search goes on
+among the open sequences of ever more pools until one pool is left. Packing looks only at lengths,
+so no token passes through a pool.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindloom.llm.batches import sliced_function, text_or_empty
-from bindloom.llm.bins import best_fit_decreasing, improve_by_swaps
+from bindloom.llm.bins import Bin, best_fit_decreasing, improve_by_swaps
 from bindloom.llm.word_tokens import WordTokenizer
 from bindloom.llm.words import bounds_of
 from bindloom.operators.joins import salted_join
@@ -29,6 +31,8 @@ from bindloom.sources.scratch import materialize
 TOKEN_TYPE = np.dtype("<u4")
 
 _PLACE = ("sequence_id", "offset")
+_PIECE = ("row", "length", DRAW, "pool")
+_POOLS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -56,17 +60,36 @@ class Packing:
         return pa.array(pieces, pa.list_(pa.binary()))
 
     def place(self, pool: pa.Table) -> pa.Table:
-        """Each ``row`` of a pool with its ``sequence_id`` and ``offset``."""
-        pool = pool.sort_by([("length", "ascending"), (DRAW, "ascending")])
+        """Each piece of a pool with its place, and whether its sequence ``is_open``."""
         first_try = best_fit_decreasing(pool["length"].to_numpy().tolist(), self.sequence_length)
-        bins = improve_by_swaps(first_try, self.sequence_length)
+        first_id = pool["pool"][0].as_py() << 32
+        return self._improved(pool, first_try, first_id + np.arange(len(first_try)))
+
+    def merge(self, pool: pa.Table) -> pa.Table:
+        """``place`` for the open sequences of several pools, which never become more."""
+        pool = pool.sort_by([(name, "ascending") for name in _PLACE])
+        ids, starts = np.unique(pool["sequence_id"].to_numpy(), return_index=True)
+        sequences = np.split(pool["length"].to_numpy(), starts[1:])
+        return self._improved(pool, [lengths.tolist() for lengths in sequences], ids)
 
+    def _improved(self, pool: pa.Table, first_try: list[Bin], ids: np.ndarray) -> pa.Table:
+        bins = improve_by_swaps(first_try, self.sequence_length)
         lengths, counts = np.array([*chain.from_iterable(bins)]), np.array([*map(len, bins)])
         starts, bin_nos = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(bins)), counts)
         offsets = starts - starts[bounds_of(counts)[bin_nos]]
         # The k-th shortest piece takes the k-th shortest place.
-        order, first_id = np.argsort(lengths, kind="stable"), pool["pool"][0].as_py() << 32
-        return pa.table([pool["row"], first_id + bin_nos[order], offsets[order]], ["row", *_PLACE])
+        pieces = pool.select(_PIECE).sort_by([("length", "ascending"), (DRAW, "ascending")])
+        order = np.argsort(lengths, kind="stable")
+        places = [ids[bin_nos[order]], offsets[order], self._stay_open(bins)[bin_nos[order]]]
+        return pa.table([*pieces.columns, *places], [*_PIECE, *_PLACE, "is_open"])
+
+    def _stay_open(self, bins: list[Bin]) -> np.ndarray:
+        """Which bins are the emptiest, as many as keep a merged pool at the size of any other."""
+        fills, counts = np.array([*map(sum, bins)]), np.array([*map(len, bins)])
+        emptiest_first, pieces_before = np.argsort(fills, kind="stable"), np.empty_like(counts)
+        pieces_before[emptiest_first] = bounds_of(counts[emptiest_first])[:-1]
+        has_turn = pieces_before * _POOLS_PER_MERGE < self.pool_pieces
+        return has_turn & (fills < self.sequence_length)
 
 
 def cut_documents(
@@ -97,6 +120,26 @@ def cut_documents(
     )
 
 
+def _in_pools(pieces: DataFrame, n_pools: int, place: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Fold the numbers in ``pool`` to ``n_pools``, and ``place`` the pieces of each."""
+    places = {name: F.lit(0).cast("bigint") for name in _PLACE} | {"is_open": F.lit(False)}
+    pooled = pieces.withColumn("pool", F.pmod("pool", F.lit(n_pools)).cast("int"))
+    return (
+        pooled.repartitionById(min(n_pools, shuffle_width(pieces.sparkSession)), "pool")
+        .groupBy("pool")
+        .applyInArrow(lambda pool: place(pool), pooled.select(*_PIECE).withColumns(places).schema)
+    )
+
+
+def _merged(placed: DataFrame, n_pools: int, packing: Packing) -> DataFrame:
+    """The places after the open sequences of all pools have met, a few pools at a time."""
+    if n_pools == 1:
+        return placed
+    placed, n_merged = materialize(placed), math.ceil(n_pools / _POOLS_PER_MERGE)
+    still_open = _in_pools(placed.where("is_open"), n_merged, packing.merge)
+    return placed.where(~F.col("is_open")).union(_merged(still_open, n_merged, packing))
+
+
 def place_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """Give each row with a ``length`` a ``sequence_id`` and an ``offset`` there, gapless from 0.
 
@@ -113,15 +156,9 @@ def place_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     rows = materialize(rows)
 
     n_pools = max(1, math.ceil(rows.count() / packing.pool_pieces))
-    placed = rows.select("row", *[F.lit(0).cast("bigint").alias(name) for name in _PLACE]).schema
-    return (
-        with_draw(rows, packing.seed)
-        .withColumn("pool", F.pmod(DRAW, F.lit(n_pools)).cast("int"))
-        .repartitionById(min(n_pools, shuffle_width(spark)), "pool")
-        .groupBy("pool")
-        .applyInArrow(lambda pool: packing.place(pool), placed)
-        .select("row.*", *_PLACE)
-    )
+    drawn = with_draw(rows, packing.seed).withColumn("pool", F.col(DRAW))
+    placed = _in_pools(drawn, n_pools, packing.place)
+    return _merged(placed, n_pools, packing).select("row.*", *_PLACE)
 
 
 def pack_documents(
