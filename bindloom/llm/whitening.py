@@ -24,6 +24,8 @@ from bindloom.sources.scratch import materialize, short_lived_frames
 
 # A smaller variance, as a share of the largest, cannot be told from rounding.
 _NEGLIGIBLE = 2.0**-40
+_BLOCK_TYPES = ("int8", "int16", "float32", "float64")
+_ENTRIES_AT_A_TIME = 2**16
 
 
 def has_finite_embedding() -> Column:
@@ -75,10 +77,27 @@ class Whitening:
         return rows.withColumn("whitened", whiten(F.when(fits, F.col("embedding"))))
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The matrix in the smallest type that holds it exactly, since every pass has to read it."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        return next(cast for cast in map(matrix.astype, _BLOCK_TYPES) if (cast == matrix).all())
+
+
 def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for vectors in slices(batch["embedding"]):
-            yield pa.record_batch({"block": [to_matrix(vectors).astype(float).tobytes()]})
+            matrix = _narrowed(to_matrix(vectors).astype(float))
+            yield pa.record_batch({"block": [matrix.tobytes()], "type": [matrix.dtype.name]})
+
+
+def _matrices(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[np.ndarray]:
+    """The vectors of blocks as doubles, few enough at a time to stay in the processor's cache."""
+    step = dimension * math.ceil(_ENTRIES_AT_A_TIME / dimension)
+    for batch in batches:
+        for block, kind in zip(batch["block"], batch["type"].to_pylist()):
+            entries = np.frombuffer(block.as_buffer(), kind)
+            for start in range(0, len(entries), step):
+                yield entries[start : start + step].astype(float).reshape(-1, dimension)
 
 
 def _fit(
@@ -86,8 +105,7 @@ def _fit(
 ) -> Whitening:
     def sum_of(term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-            for block in (block for batch in batches for block in batch["block"]):
-                yield {"sum": term(np.frombuffer(block.as_buffer()).reshape(-1, dimension))}
+            return ({"sum": term(vectors)} for vectors in _matrices(batches, dimension))
 
         return blocks.sum(terms)["sum"]
 
@@ -132,6 +150,6 @@ def fit_whitening(
         if not commonest:
             return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
         fitting = vectors.where(F.size("embedding") == commonest.dimension)
-        with cached(map_batches(fitting, _as_blocks, "block binary")) as blocks:
+        with cached(map_batches(fitting, _as_blocks, "block binary, type string")) as blocks:
             shards = Shards(blocks, blocks.rdd.getNumPartitions())
             return _fit(shards, *commonest, n_components, solver)
