@@ -194,3 +194,31 @@ def test_proteins_without_a_head_get_the_mean_of_the_panel(spark, tmp_path):
     assert model.score_molecules(pairs, "molecule_smiles", names).first().probs == pytest.approx(
         expected
     )
+
+
+def test_an_update_of_large_proteins_is_one_job_without_stored_frames(spark, tmp_path):
+    context, examples = spark.sparkContext, count_pairs(uneven_panel(spark).where(is_measurement()))
+
+    def n_jobs(n_updates):
+        folder = f"{tmp_path}/{n_updates}"
+        schedule = TrainingSettings(epochs=1, steps_per_epoch=n_updates, examples_per_task=10)
+        context.setLocalProperty("spark.jobGroup.id", folder)
+        try:
+            train_heads(examples, examples, schedule, folder)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(folder))
+
+    assert n_jobs(8) - n_jobs(2) == 6
+
+
+def test_cohorts_of_large_proteins_do_not_change_the_heads(spark, tmp_path, monkeypatch):
+    examples = count_pairs(uneven_panel(spark).where(is_measurement()))
+    monkeypatch.setattr(panel_module, "_HEADS_PER_COHORT", 1)
+
+    def heads(limit):
+        schedule = TrainingSettings(epochs=1, steps_per_epoch=3, examples_per_task=limit)
+        run = train_heads(examples, examples, schedule, f"{tmp_path}/{limit}")
+        return np.concatenate([row.weights for row in run.weights.sort("protein_name").collect()])
+
+    assert heads(10) == pytest.approx(heads(1000), abs=1e-9)
