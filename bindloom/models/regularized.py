@@ -1,10 +1,13 @@
 """Logistic regressions on fingerprints, for several proteins and L2 penalties at once.
 
 Every candidate is minimised by L-BFGS (Liu and Nocedal, 1989), and all advance together: one pass
-over the examples sums the losses and gradients of them all.
+over the examples sums the losses and gradients of them all. The examples are packed once into
+small bit matrices, so that a pass is little more than two matrix products for each.
 """
 
 from collections.abc import Generator, Iterator, Sequence
+from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,10 +15,13 @@ import pyarrow as pa
 
 from bindloom.models.optimize import sigmoid
 from bindloom.models.shards import Shards
+from bindloom.operators.parallel import cached
+from bindloom.operators.tasks import map_batches
 from bindloom.schemas import FINGERPRINT_BITS
 from bindloom.sources.tensors import Tensors
 
 _ROWS_PER_PRODUCT = 256
+_BLOCK = "used binary, bits binary, counts binary"
 _REMEMBERED_STEPS = 40
 # A fit ends when its next step promises less than this share of the objective.
 _TOLERANCE = 1e-4
@@ -53,48 +59,64 @@ def _minimize(point: np.ndarray) -> Generator[np.ndarray, tuple[float, np.ndarra
         point, value, gradient = point + direction, next_value, next_gradient
 
 
-def _measure(shards: Shards, weights: np.ndarray) -> Tensors:
+def _block(rows: pa.RecordBatch, n_proteins: int) -> dict[str, bytes]:
+    """The ``used`` columns, a row of ``bits`` per run of equal fingerprints, and its ``counts``.
+
+    The counts are by protein, label and side of the split. The last column is the intercept.
+    """
+    fingerprints = rows["fp_bits"]
+    positions = fingerprints.flatten().to_numpy()
+    is_used = np.append(np.bincount(positions, minlength=FINGERPRINT_BITS) > 0, True)
+    owners = np.repeat(np.arange(len(rows)), fingerprints.value_lengths())
+    bits = np.zeros((len(rows), is_used.sum()), bool)
+    bits[owners, np.cumsum(is_used).take(positions) - 1] = bits[:, -1] = True
+    packed = np.packbits(bits, axis=1)
+
+    is_new = np.append(True, (packed[1:] != packed[:-1]).any(axis=1))
+    cell = (np.asarray(rows[name]).astype(int) for name in ("protein_no", "binds", "is_val"))
+    counts = np.zeros((n_proteins, 2, 2, is_new.sum()))
+    np.add.at(counts, (*cell, np.cumsum(is_new) - 1), np.asarray(rows["count"]))
+    used = np.flatnonzero(is_used).astype(np.int16)
+    return {"used": used.tobytes(), "bits": packed[is_new].tobytes(), "counts": counts.tobytes()}
+
+
+def _blocks(n_proteins: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in filter(len, chunks):
+        starts = range(0, len(chunk), _ROWS_PER_PRODUCT)
+        blocks = [_block(chunk.slice(start, _ROWS_PER_PRODUCT), n_proteins) for start in starts]
+        yield pa.RecordBatch.from_pylist(blocks)
+
+
+def _measure(blocks: Shards, weights: np.ndarray) -> Tensors:
     """Per protein: the mean ``bits`` and ``gradient`` in training, and both mean ``losses``."""
+    n_proteins, n_penalties, n_weights = weights.shape
 
     def partial_sums(chunks: Iterator[pa.RecordBatch]) -> Iterator[Tensors]:
-        n_rows, losses = np.zeros((len(weights), 1, 2)), np.zeros((*weights.shape[:2], 2))
-        bit_sums, gradient = np.zeros_like(weights[:, :1]), np.zeros_like(weights)
-        for protein, rows in _by_protein(chunks):
-            used, bits = _used_bits(rows["fp_bits"])
-            columns = (np.asarray(rows[name])[:, None] for name in ("binds", "is_val", "count"))
-            binds, is_val, count = columns
-            sides, logits = count * (is_val == [False, True]), bits @ weights[protein][:, used].T
-            n_rows[protein] += sides.sum(axis=0)
-            losses[protein] += np.logaddexp(0, (1 - 2 * binds) * logits).T @ sides
-            bit_sums[protein][:, used] += sides[:, 0] @ bits
-            gradient[protein][:, used] += (sides[:, :1] * (sigmoid(logits) - binds)).T @ bits
+        n_rows, losses = np.zeros((n_proteins, 1, 2)), np.zeros((n_proteins, n_penalties, 2))
+        by_bit = weights.reshape(-1, n_weights).T.copy()
+        totals = np.zeros((n_weights, n_proteins * (1 + n_penalties)))
+        for block in (block for chunk in chunks for block in chunk.to_pylist()):
+            used = np.frombuffer(block["used"], np.int16).astype(np.intp)
+            counts = np.frombuffer(block["counts"]).reshape(n_proteins, 2, 2, -1)
+            packed = np.frombuffer(block["bits"], np.uint8).reshape(counts.shape[-1], -1)
+            bits = np.unpackbits(packed, axis=1, count=len(used)).astype(float)
+            logits = (bits @ by_bit.take(used, 0)).T.copy().reshape(n_proteins, n_penalties, -1)
+            others, binders = counts[:, 0], counts[:, 1]
+            sides, shared = others + binders, np.log1p(np.exp(-np.abs(logits)))
+            n_rows[:, 0] += sides.sum(axis=2)
+            losses += (shared + np.maximum(logits, 0)) @ others.mT
+            losses += (shared - np.minimum(logits, 0)) @ binders.mT
+            slopes = sides[:, :1] * sigmoid(logits) - binders[:, :1]
+            totals[used] += bits.T @ np.hstack([sides[:, :1], slopes]).reshape(-1, len(bits)).T
+        bit_sums, gradient = np.hsplit(totals.T.reshape(n_proteins, -1, n_weights), [1])
         yield {"n_rows": n_rows, "losses": losses, "bits": bit_sums, "gradient": gradient}
 
-    sums = shards.sum(partial_sums)
+    sums = blocks.sum(partial_sums)
     n_rows = np.maximum(sums["n_rows"], 1)
     means = {name: sums[name] / n_rows[..., :1] for name in ("bits", "gradient")}
     return {**means, "losses": sums["losses"] / n_rows}
 
 
-def _used_bits(fingerprints: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bits that any of the rows sets, then the intercept; and a column for each of these."""
-    positions = fingerprints.flatten().to_numpy()
-    is_used = np.append(np.bincount(positions, minlength=FINGERPRINT_BITS) > 0, True)
-    rows = np.repeat(np.arange(len(fingerprints)), fingerprints.value_lengths())
-    bits = np.zeros((len(fingerprints), is_used.sum()))
-    bits[rows, np.cumsum(is_used).take(positions) - 1] = bits[:, -1] = 1
-    return np.flatnonzero(is_used), bits
-
-
-def _by_protein(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for chunk in chunks:
-        proteins = chunk["protein_no"].to_numpy()
-        for protein in np.unique(proteins):
-            own = chunk.filter(proteins == protein)
-            for start in range(0, len(own), _ROWS_PER_PRODUCT):
-                yield protein, own.slice(start, _ROWS_PER_PRODUCT)
-
-
 def fit_candidates(
     shards: Shards, n_proteins: int, penalties: Sequence[float]
 ) -> list[list[Candidate]]:
@@ -102,7 +124,13 @@ def fit_candidates(
 
     Each example has ``protein_no``, ``fp_bits``, ``binds``, the flag ``is_val`` and the ``count``
     of its rows. The search runs on centred bits, which has the same minimum and finds it sooner.
+    Neighbouring examples with one fingerprint cost as much as one.
     """
+    with cached(map_batches(shards.examples, partial(_blocks, n_proteins), _BLOCK)) as blocks:
+        return _search(replace(shards, examples=blocks), n_proteins, penalties)
+
+
+def _search(blocks: Shards, n_proteins: int, penalties: Sequence[float]) -> list[list[Candidate]]:
     points = np.zeros((n_proteins, len(penalties), FINGERPRINT_BITS + 1))
     is_bit = np.arange(FINGERPRINT_BITS + 1) < FINGERPRINT_BITS
     strengths = np.outer(penalties, is_bit)
@@ -113,7 +141,7 @@ def fit_candidates(
     centres = 0
     while searches:
         weights = points - ~is_bit * (points * centres).sum(axis=2, keepdims=True)
-        measured = _measure(shards, weights)
+        measured = _measure(blocks, weights)
         centres, slopes = measured["bits"] * is_bit, measured["gradient"]
         values = measured["losses"][..., 0] + (strengths * points**2).sum(axis=2) / 2
         gradients = slopes - centres * slopes[..., -1:] + strengths * points

@@ -9,7 +9,7 @@ from bindloom.functions.scalars import ratio
 from bindloom.models.regularized import fit_candidates
 from bindloom.models.shards import Shards
 from bindloom.operators.molecules import with_ngram_fingerprint
-from bindloom.operators.parallel import cached, keep_spread, task_count
+from bindloom.operators.parallel import keep_spread, task_count
 from bindloom.operators.random_order import with_draw
 from bindloom.operators.split import mark_share
 from bindloom.schemas import ASSAY_COLUMNS, TARGETS
@@ -34,7 +34,8 @@ def _weighted_examples(measurements: DataFrame, val_share: float, seed: int) ->
     cells = F.collect_list(F.struct(*_CELL, "count")).alias("cells")
     molecules = keep_spread(counted.groupBy("molecule_smiles").agg(cells), "molecule_smiles")
     fingerprints = with_ngram_fingerprint(molecules, "molecule_smiles")
-    return materialize(fingerprints.select("fp_bits", F.inline("cells")))
+    stored = materialize(fingerprints.select("fp_bits", "cells"))
+    return stored.select("fp_bits", F.inline("cells"))
 
 
 def _baselines(examples: DataFrame) -> DataFrame:
@@ -75,8 +76,8 @@ def select_model_by_validation(
     measurements = assays.where(is_measurement() & F.col("protein_name").isin(*TARGETS))
     examples = _weighted_examples(measurements, val_share, seed)
     protein_no = F.array_position(F.lit(list(TARGETS)), F.col("protein_name")) - 1
-    with cached(examples.withColumn("protein_no", protein_no).drop("protein_name")) as numbered:
-        fits = fit_candidates(Shards(numbered, task_count(examples)), len(TARGETS), PENALTIES)
+    numbered = examples.withColumn("protein_no", protein_no).drop("protein_name")
+    fits = fit_candidates(Shards(numbered, task_count(examples)), len(TARGETS), PENALTIES)
 
     rows = []
     for protein, n_train, n_val, baseline in _baselines(examples).collect():
