@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from bindloom.functions.labels import is_measurement
 from bindloom.models import panel as panel_module
+from bindloom.models import piles as piles_module
 from bindloom.models.fingerprint_model import FingerprintModel
 from bindloom.models.panel import count_pairs, train_heads
-from bindloom.models.protein_head import BIT_VALUE, N_SLOTS, fingerprint_bits
+from bindloom.models.protein_head import BIT_VALUE, N_SLOTS, fingerprint_bits, sums_by
 from bindloom.plans.modelling.panel import train_panel
 from bindloom.settings import Settings, TrainingSettings
 from bindloom.sources.datasets import read_table, small_frame
@@ -222,3 +223,58 @@ def test_cohorts_of_large_proteins_do_not_change_the_heads(spark, tmp_path, monk
         return np.concatenate([row.weights for row in run.weights.sort("protein_name").collect()])
 
     assert heads(10) == pytest.approx(heads(1000), abs=1e-9)
+
+
+def test_the_rows_of_large_proteins_are_read_once_for_all_epochs(spark, tmp_path, monkeypatch):
+    examples = count_pairs(uneven_panel(spark).where(is_measurement()))
+    examples = examples.where("protein_name = 'common'")
+    n_read, map_batches = spark.sparkContext.accumulator(0), piles_module.map_batches
+
+    def counted(chunk):
+        n_read.add(len(chunk) if "molecule_smiles" in chunk.schema.names else 0)
+        return chunk
+
+    def watched(rows, function, schema):
+        return map_batches(rows, lambda chunks: function(map(counted, chunks)), schema)
+
+    monkeypatch.setattr(piles_module, "map_batches", watched)
+    train_heads(examples, examples, replace(TWO_EPOCHS, examples_per_task=100), str(tmp_path))
+    assert n_read.value == 2 * examples.count()
+
+
+def test_packing_again_in_a_long_run_does_not_change_the_losses(spark, tmp_path, monkeypatch):
+    examples = count_pairs(uneven_panel(spark).where(is_measurement()))
+    monkeypatch.setattr(panel_module, "_EPOCHS_PER_PACKING", 2)
+
+    def losses(limit):
+        schedule = replace(TWO_EPOCHS, first_epoch=1, epochs=3, examples_per_task=limit)
+        run = train_heads(examples, examples, schedule, f"{tmp_path}/{limit}")
+        return np.array(run.history)
+
+    assert losses(10) == pytest.approx(losses(1000), abs=1e-12)
+
+
+@pytest.mark.parametrize("n_molecules", [5, 1100])
+def test_sums_by_byte_equal_those_of_plain_fingerprints(n_molecules):
+    def plain_bits(molecule):
+        text, bits = (molecule or "").encode(), set()
+        for start in range(len(text)):
+            value = 0
+            for code in (text + b"   ")[start : start + 4]:
+                value = (value + code) * 2_654_435_761 % 2**32
+                bits.add(value >> 21)
+        return sorted(bits)
+
+    rng = np.random.default_rng(0)
+    molecules = ["".join(rng.choice(list("CNOc1()=β "), n % 70)) for n in range(n_molecules)]
+    molecules += [None, "C" * 3000, ""]
+    labels, weights = rng.integers(0, 2, len(molecules)), rng.normal(size=N_SLOTS)
+    columns = {"molecule_smiles": molecules, "n_binders": labels, "n_others": 1 - labels}
+    chunk = pa.record_batch({**columns, "run": np.zeros_like(labels)})
+    ((_, sums),) = sums_by("run", [chunk[:2], chunk[2:]], lambda _: weights, TrainingSettings())
+
+    assert fingerprint_bits(pa.array(molecules)).to_pylist() == [*map(plain_bits, molecules)]
+    x = features(molecules)
+    losses = focal_losses(x @ weights + 1e-30j, labels)
+    assert sums == pytest.approx([*losses.imag * 1e30 @ x, losses.real.sum(), len(x)], abs=1e-9)
+    assert not sums[:N_SLOTS][~x.any(axis=0)].any()
