@@ -23,7 +23,7 @@ from bindloom.functions.scalars import constant, ratio
 from bindloom.models.arrays import to_lists, to_matrix
 from bindloom.models.fingerprint_model import FingerprintModel
 from bindloom.models.panel import flat_bias, protein_say
-from bindloom.models.protein_head import BIAS, BIT_VALUE, fingerprint_bits
+from bindloom.models.protein_head import BIAS, bit_scores
 from bindloom.operators.tasks import batch_function
 from bindloom.settings import BorrowingSettings, Settings
 from bindloom.sources.datasets import small_frame
@@ -58,10 +58,7 @@ def _donor_heads(
 
 
 def _donor_scores(donors: np.ndarray, molecules: pa.Array) -> pa.ListArray:
-    fingerprints = fingerprint_bits(molecules)
-    rows, bits = fingerprints.value_parent_indices().to_numpy(), fingerprints.flatten().to_numpy()
-    totals = [np.bincount(rows, head.take(bits), len(molecules)) for head in donors]
-    return to_lists(BIT_VALUE * np.column_stack(totals))
+    return to_lists(bit_scores(donors, np.arange(len(donors)), molecules))
 
 
 def _moments(n_donors: int) -> Column:
