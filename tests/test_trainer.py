@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bindloom.models.shards import Batches, Shards
 from bindloom.models.trainer import Checkpoints, Epoch, best_epoch, train, write_training_metrics
@@ -100,3 +101,13 @@ def test_the_tasks_of_a_step_get_equally_many_batches(spark):
         n_batches = [count for _, count in files.collect()]
         assert sum(n_batches) == 200 and len(n_batches) == min(step.count, 200)
         assert max(n_batches) - min(n_batches) <= 1
+
+
+def test_a_step_keeps_every_core_busy_at_any_shuffle_width(spark, set_conf):
+    cores = spark.sparkContext.defaultParallelism
+    set_conf("spark.sql.shuffle.partitions", str(cores + 1))
+    # Spark takes the few rows that pass a filter to be as large as all of them.
+    examples = spark.range(cores * 10**6).where("id % 1000 = 0")
+    for step in Batches.of(examples, ["id"], seed=0, batch_size=50, n_steps=2).steps:
+        tasks = step.examples.groupBy(F.spark_partition_id()).count()
+        assert [n_batches for _, n_batches in tasks.collect()] == [10] * cores
